@@ -176,3 +176,264 @@ def employment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship job: the cultural employment panel, written partitioned by year."""
     from tessella.session import scratch_location
     return publish_panel(spark, *read_microdata(spark, data_dir), scratch_location(spark, "employment_panel"))
+
+
+# ---------------------------------------------------------------- extracts
+
+EXTRACT_COLUMNS = ["year", "state", "municipality", "subclass", "class_code", "division", "occupation", "family",
+                   "subgroup", "major_group", "is_cut_a", "is_cut_b", "pay", "age", "admission_month",
+                   "hired_in_year"]
+ESTABLISHMENT_COLUMNS = ["year", "state", "municipality", "subclass", "class_code", "jobs_active", "jobs_clt",
+                         "jobs_statutory", "indicador_simples", "indicador_atividade_ano", "indicador_rais_negativa"]
+HEAD_COUNTS = {"jobs_active": "quantidade_vinculos_ativos", "jobs_clt": "quantidade_vinculos_clt",
+               "jobs_statutory": "quantidade_vinculos_estatutarios"}
+
+
+def admission_month(raw) -> "F.Column":
+    """Admission month read as a number and truncated; -1 when unreadable or NULL."""
+    return truncated_int(raw, -1, "int")
+
+
+def build_job_extract(jobs: DataFrame, industries: DataFrame, occupations: DataFrame) -> DataFrame:
+    """Jobs in cut A or cut B (each row once), with code levels, flags and coerced measures."""
+    jobs = project_contract(jobs, JOB_COLUMNS, FORBIDDEN_IDENTIFIERS)
+    j = flag_cuts(with_codes(jobs), industries, occupations).where(F.col("is_cut_a") | F.col("is_cut_b"))
+    month = admission_month("mes_admissao")
+    return j.select(F.col("ano").cast("int").alias("year"), F.col("sigla_uf").alias("state"),
+                    F.col("id_municipio").alias("municipality"), "subclass", "class_code", "division",
+                    "occupation", "family", "subgroup", "major_group", "is_cut_a", "is_cut_b",
+                    F.col("valor_remuneracao_media").alias("pay"), F.col("idade").cast("int").alias("age"),
+                    month.alias("admission_month"), month.between(1, 12).alias("hired_in_year"))
+
+
+def build_establishment_extract(establishments: DataFrame, industries: DataFrame) -> DataFrame:
+    """Establishments of cultural classes with head counts made integers (unreadable -> 0)."""
+    e = with_codes(establishments, occupation=None)
+    e = e.join(bounded_broadcast(direct_classes(industries).select("class_code")), "class_code", "left_semi")
+    return e.select(F.col("ano").cast("int").alias("year"), F.col("sigla_uf").alias("state"),
+                    F.col("id_municipio").alias("municipality"), "subclass", "class_code",
+                    *[truncated_int(src, 0, "bigint").alias(name) for name, src in HEAD_COUNTS.items()],
+                    F.col("indicador_simples").cast("int"), F.col("indicador_atividade_ano").cast("int"),
+                    F.col("indicador_rais_negativa").cast("int"))
+
+
+def _write_and_read(spark: SparkSession, df: DataFrame, target: str, columns: list[str]) -> DataFrame:
+    from tessella.sinks.parquet import write_partitioned
+    write_partitioned(df, target, ["year"])
+    back = spark.read.parquet(target)
+    return back.select(*[F.col(c).cast(df.schema[c].dataType) for c in columns])
+
+
+def cultural_jobs_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-partitioned extract of cultural jobs, read back from storage."""
+    from tessella.session import scratch_location
+    jobs, _, industries, occupations = read_microdata(spark, data_dir)
+    return _write_and_read(spark, build_job_extract(jobs, industries, occupations),
+                           scratch_location(spark, "cultural_jobs"), EXTRACT_COLUMNS)
+
+
+def cultural_establishments_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-partitioned extract of cultural establishments, read back from storage."""
+    from tessella.session import scratch_location
+    _, est, industries, _ = read_microdata(spark, data_dir)
+    return _write_and_read(spark, build_establishment_extract(est, industries),
+                           scratch_location(spark, "cultural_establishments"), ESTABLISHMENT_COLUMNS)
+
+
+# ------------------------------------------------------------ incremental build
+
+def refresh_panel_years(spark: SparkSession, jobs: DataFrame, establishments: DataFrame, industries: DataFrame,
+                        occupations: DataFrame, target: str, refresh: bool = False,
+                        row_limit: int | None = None) -> list[int]:
+    """Rebuild only the unfinished years of the panel and both extracts under ``target``.
+
+    A year is finished when all three outputs are committed for it; each
+    output records its finished years in a marker table written after its
+    data, because a year may legitimately have no rows in one output. Unfinished
+    years (or all years with ``refresh``) are rebuilt and replace exactly their
+    own partitions through dynamic overwrite; finished years are neither read
+    (the year filter prunes them from the scan) nor rewritten. The extracts
+    are written before the panel, so a stop part-way leaves the year
+    unfinished and a restart repeats it. A ``row_limit`` trial never writes to
+    ``target``: it returns nothing and writes nothing.
+    """
+    from tessella.sinks.parquet import mark_finished, replace_partitions, unfinished_values
+    if row_limit is not None:
+        return []
+    outputs = {name: f"{target.rstrip('/')}/{name}" for name in ("jobs_extract", "establishments_extract", "panel")}
+    markers = {name: f"{target.rstrip('/')}/_finished_{name}" for name in outputs}
+    years = [r[0] for r in jobs.select(F.col("ano").cast("int")).distinct().collect()]
+    todo = unfinished_values(spark, list(markers.values()), "year", years, refresh)
+    if not todo:
+        return []
+    j = jobs.where(F.col("ano").isin(todo))
+    e = establishments.where(F.col("ano").isin(todo))
+    replace_partitions(build_job_extract(j, industries, occupations), outputs["jobs_extract"], ["year"])
+    replace_partitions(build_establishment_extract(e, industries), outputs["establishments_extract"], ["year"])
+    panel = build_panel(j, e, industries, occupations)
+    replace_partitions(panel, outputs["panel"], ["year"], cluster=True)
+    for path in markers.values():
+        mark_finished(spark, path, "year", todo)
+    return todo
+
+
+def panel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from an empty target, run again (which must skip every year), read the panel back."""
+    from tessella.session import scratch_location
+    inputs = read_microdata(spark, data_dir)
+    target = scratch_location(spark, "panel_build")
+    refresh_panel_years(spark, *inputs, target, row_limit=100)
+    refresh_panel_years(spark, *inputs, target)
+    again = refresh_panel_years(spark, *inputs, target)
+    if again:
+        raise RuntimeError(f"second run rebuilt years {again}")
+    back = spark.read.parquet(f"{target}/panel")
+    return back.select(F.col("year").cast("int"), "state", "municipality", "class_code", "n_jobs")
+
+
+# ------------------------------------------------------------- quality figures
+
+def jobs_column_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required and forbidden columns of the job file, checked from its schema."""
+    from tessella.operators.filters import contract_report
+    return contract_report(read_table(spark, data_dir, "jobs_raw"), JOB_COLUMNS, FORBIDDEN_IDENTIFIERS)
+
+
+def cut_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: rows in each cut and both, NULL rates of the raw join keys, warning, states."""
+    jobs, _, industries, occupations = read_microdata(spark, data_dir)
+    j = flag_cuts(with_codes(jobs), industries, occupations)
+    out = j.groupBy(F.col("ano").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("is_cut_a").alias("n_cut_a"),
+        F.count_if("is_cut_b").alias("n_cut_b"), F.count_if(F.col("is_cut_a") & F.col("is_cut_b")).alias("n_both"),
+        F.avg(F.col("id_municipio").isNull().cast("double")).alias("null_rate_municipality"),
+        F.avg(F.col("cnae_2_subclasse").isNull().cast("double")).alias("null_rate_subclass"),
+        F.avg(F.col("cbo_2002").isNull().cast("double")).alias("null_rate_occupation"),
+        F.sort_array(F.collect_set("sigla_uf")).alias("states"))
+    warn = F.greatest("null_rate_municipality", "null_rate_subclass", "null_rate_occupation") > 0.01
+    return out.withColumn("warn", warn).select("year", "n_rows", "n_cut_a", "n_cut_b", "n_both",
+                                               "null_rate_municipality", "null_rate_subclass",
+                                               "null_rate_occupation", "warn", "states")
+
+
+def unknown_state_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: jobs whose state is unknown, their share, and whether an adjusted series is needed."""
+    from tessella.operators.filters import unknown_report
+    jobs = read_table(spark, data_dir, "jobs_raw").withColumn("year", F.col("ano").cast("int"))
+    return unknown_report(jobs, "sigla_uf", [UNKNOWN_STATE], "year").select(
+        "year", "n_rows", "n_dropped", "pct_dropped", "needs_adjusted_series")
+
+
+def panel_neighbour_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years whose cut-A employment in a state falls far below the neighbouring years."""
+    from tessella.operators.windows import neighbour_anomaly
+    jobs, _, industries, _ = read_microdata(spark, data_dir)
+    j = flag_cuts(with_codes(jobs, occupation=None), industries, None).where(F.col("is_cut_a"))
+    series = j.groupBy(F.col("sigla_uf").alias("state"), F.col("ano").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("jobs"))
+    return neighbour_anomaly(series, ["state"], "year", "jobs").select(
+        "state", "year", "jobs", F.col("prev_value").alias("prev_jobs"), F.col("next_value").alias("next_jobs"),
+        "flagged")
+
+
+def pay_medians_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact medians of pay, December pay, hours and age per year and state."""
+    jobs = read_table(spark, data_dir, "jobs_raw").select(
+        F.col("ano").cast("int").alias("year"), F.col("sigla_uf").alias("state"), "valor_remuneracao_media",
+        "valor_remuneracao_dezembro", "quantidade_horas_contratadas", "idade")
+    return group_medians(jobs, ["year", "state"], {
+        "median_pay": "valor_remuneracao_media", "median_pay_december": "valor_remuneracao_dezembro",
+        "median_hours": "quantidade_horas_contratadas", "median_age": "idade"})
+
+
+def workforce_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of women, Black or mixed-race workers, standard contracts, intermittent and part-time work."""
+    from tessella.operators.aggregates import group_shares
+    jobs = read_table(spark, data_dir, "jobs_raw").withColumns(
+        {"year": F.col("ano").cast("int"), "state": F.col("sigla_uf")})
+    return group_shares(jobs, ["year", "state"], {
+        "share_women": ("sexo", WOMEN_CODES), "share_black_mixed": ("raca_cor", BLACK_OR_MIXED_CODES),
+        "share_standard_contract": ("tipo_vinculo", STANDARD_CONTRACT_CODES)},
+        {"share_intermittent": "indicador_trabalho_intermitente", "share_part_time": "indicador_trabalho_parcial"})
+
+
+def repeated_row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct job records occur once, twice, ... per year (repeats are kept, only measured)."""
+    from tessella.operators.quality import multiplicity_profile
+    jobs = project_contract(read_table(spark, data_dir, "jobs_raw"), JOB_COLUMNS)
+    out = multiplicity_profile(jobs, JOB_COLUMNS, ["ano"])
+    return out.select(F.col("ano").cast("int").alias("year"), F.col("multiplicity").cast("long"),
+                      "n_records", F.col("n_rows").cast("long"))
+
+
+def code_hierarchy_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw industry and occupation code seen, padded, with its ancestor levels and row count."""
+    jobs = read_table(spark, data_dir, "jobs_raw")
+    stacked = jobs.select(F.inline(F.array(
+        F.struct(F.lit("industry").alias("system"), F.col("cnae_2_subclasse").alias("raw_code")),
+        F.struct(F.lit("occupation").alias("system"), F.col("cbo_2002").alias("raw_code")))))
+    counts = stacked.where(F.col("raw_code").isNotNull()).groupBy("system", "raw_code").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    ind = F.col("system") == "industry"
+    padded = F.when(ind, pad_code("raw_code", INDUSTRY_WIDTH)).otherwise(pad_code("raw_code", OCCUPATION_WIDTH))
+    out = counts.withColumn("padded", padded)
+    return out.select("system", "raw_code", "padded",
+                      F.when(ind, code_prefix("padded", CLASS_LEN)).otherwise(code_prefix("padded", FAMILY_LEN))
+                      .alias("level1"),
+                      code_prefix("padded", 2).alias("level2"),
+                      F.when(~ind, code_prefix("padded", MAJOR_GROUP_LEN)).alias("level3"), "n_rows")
+
+
+def admission_month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw admission-month value, coerced, with its hired-in-year label and row count."""
+    jobs = read_table(spark, data_dir, "jobs_raw")
+    counts = jobs.groupBy(F.col("mes_admissao").alias("raw_value")).agg(F.count(F.lit(1)).alias("n_rows"))
+    month = admission_month("raw_value")
+    return counts.select("raw_value", month.alias("month"), month.between(1, 12).alias("hired_in_year"), "n_rows")
+
+
+def establishment_head_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishments and active, standard and statutory jobs per year and state."""
+    from tessella.functions.numbers import PLAIN_NUMBER
+    est = read_table(spark, data_dir, "establishments_raw")
+    bad = F.lit(False)
+    for src in HEAD_COUNTS.values():
+        bad = bad | (F.col(src).isNotNull() & ~F.coalesce(F.trim(F.col(src)).rlike(PLAIN_NUMBER), F.lit(False)))
+    return est.groupBy(F.col("ano").cast("int").alias("year"), F.col("sigla_uf").alias("state")).agg(
+        F.count(F.lit(1)).alias("n_establishments"),
+        F.count_if(F.col("indicador_rais_negativa") == 1).alias("n_negative"),
+        *[F.sum(truncated_int(src, 0, "bigint")).alias(name) for name, src in HEAD_COUNTS.items()],
+        F.count_if(bad).alias("n_bad_counts"))
+
+
+def municipality_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One state per municipality code (the most frequent known one), with row count and year span."""
+    jobs = read_table(spark, data_dir, "jobs_raw").where(F.col("id_municipio").isNotNull())
+    pairs = jobs.groupBy("id_municipio", "sigla_uf").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("ano").alias("_first"), F.max("ano").alias("_last"))
+    known = F.col("sigla_uf") != UNKNOWN_STATE
+    return pairs.groupBy(F.col("id_municipio").alias("municipality")).agg(
+        F.min_by(F.when(known, F.col("sigla_uf")), F.when(known, F.struct(-F.col("_n"), F.col("sigla_uf"))))
+        .alias("state"),
+        F.count(F.when(known, F.lit(1))).alias("n_states"), F.sum("_n").alias("n_rows"),
+        F.min("_first").cast("int").alias("first_year"), F.max("_last").cast("int").alias("last_year"))
+
+
+def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, total and mean of average pay per year and overall (year NULL)."""
+    from tessella.operators.aggregates import period_totals as totals
+    jobs = read_table(spark, data_dir, "jobs_raw").withColumn("year", F.col("ano").cast("int"))
+    return totals(jobs, "year", "valor_remuneracao_media")
+
+
+# Categorical columns profiled by value.
+CATEGORICAL_COLUMNS = ["sexo", "raca_cor", "tipo_vinculo", "grau_instrucao_apos_2005", "nacionalidade",
+                       "tipo_estabelecimento"]
+
+
+def categorical_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every value of the categorical columns per year, with distinct and NULL counts."""
+    from tessella.operators.aggregates import value_counts
+    jobs = read_table(spark, data_dir, "jobs_raw").withColumn("year", F.col("ano").cast("int"))
+    out = value_counts(jobs, CATEGORICAL_COLUMNS, ["year"])
+    return out.select("column", "year", "value", "n_rows", "n_distinct", F.col("n_null").cast("long"))

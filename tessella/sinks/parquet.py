@@ -88,6 +88,14 @@ def unfinished_values(spark: SparkSession, targets: list[str], column: str, cand
     return sorted(v for v in candidates if str(v) not in done)
 
 
+def mark_finished(spark: SparkSession, path: str, column: str, values: list) -> None:
+    """Record ``values`` as finished in a marker table (one folder per value)."""
+    if not values:
+        return
+    marks = spark.createDataFrame([(v,) for v in values], f"{column} {'int' if isinstance(values[0], int) else 'string'}")
+    write_partitioned(marks.withColumn("finished", F.lit(True)), path, [column], cluster=True)
+
+
 def replace_partitions(df: DataFrame, path: str, by: list[str], **kw) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched."""
     write_partitioned(df, path, by, mode="overwrite", **kw)
