@@ -136,8 +136,8 @@ def derive_component(df: DataFrame, keys: list[str], member: str, total: str, kn
     NULL when either side is absent or NULL; the published rows are untouched.
     """
     grid = df.select(*keys).distinct()
-    t = df.where(F.col(member) == total).groupBy(*keys).agg(F.first(value, ignorenulls=True).alias("_t"))
-    k = df.where(F.col(member) == known).groupBy(*keys).agg(F.first(value, ignorenulls=True).alias("_k"))
+    t = df.where(F.col(member) == total).groupBy(*keys).agg(F.max(value).alias("_t"))
+    k = df.where(F.col(member) == known).groupBy(*keys).agg(F.max(value).alias("_k"))
     out = grid.join(t, keys, "left").join(k, keys, "left")
     return out.select(*keys, F.lit(label).alias(member),
                       F.round(F.col("_t") - F.col("_k"), digits).alias(value),
