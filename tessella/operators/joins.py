@@ -17,10 +17,14 @@ from pyspark.sql.window import Window
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows (counting stops one row past the bound)."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``dim`` if it has at most ``max_rows`` rows, else leave it to a shuffle join."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:

@@ -20,7 +20,7 @@ from tessella.functions.codes import code_prefix, pad_code
 from tessella.functions.numbers import truncated_int
 from tessella.operators.aggregates import group_medians, share_of
 from tessella.operators.filters import project_contract
-from tessella.operators.joins import attach_counts, bounded_broadcast, null_safe_join
+from tessella.operators.joins import attach_counts, bounded_broadcast, fits_broadcast, null_safe_join
 from tessella.operators.quality import check_unique, report_from_rules, require_passed
 from tessella.session import read_table
 
@@ -83,42 +83,54 @@ def with_codes(df: DataFrame, industry: str = "cnae_2_subclasse", occupation: st
     return out
 
 
-def flag_cuts(df: DataFrame, industries: DataFrame, occupations: DataFrame | None) -> DataFrame:
-    """Add never-NULL ``is_cut_a`` / ``is_cut_b`` and the class ``domain`` by broadcast lookups."""
-    out = df.join(bounded_broadcast(direct_classes(industries)), "class_code", "left")
-    out = out.withColumn("is_cut_a", F.coalesce("is_cut_a", F.lit(False)))
+def flag_cuts(df: DataFrame, industries: DataFrame, occupations: DataFrame | None,
+              classes: DataFrame | None = None, families: DataFrame | None = None) -> DataFrame:
+    """Add never-NULL ``is_cut_a`` / ``is_cut_b`` by broadcast lookups of the (size-checked) code lists.
+
+    ``classes`` and ``families`` may be passed when the caller already checked them.
+    """
+    classes = classes if classes is not None else bounded_broadcast(direct_classes(industries).select("class_code", "is_cut_a"))
+    out = df.join(classes, "class_code", "left").withColumn("is_cut_a", F.coalesce("is_cut_a", F.lit(False)))
     if occupations is not None:
-        out = out.join(bounded_broadcast(cultural_families(occupations)), "family", "left")
-        out = out.withColumn("is_cut_b", F.coalesce("is_cut_b", F.lit(False)))
+        families = families if families is not None else bounded_broadcast(cultural_families(occupations))
+        out = out.join(families, "family", "left").withColumn("is_cut_b", F.coalesce("is_cut_b", F.lit(False)))
     return out
 
 
-def cut_a_establishments(establishments: DataFrame, industries: DataFrame) -> DataFrame:
+def cut_a_establishments(establishments: DataFrame, industries: DataFrame,
+                         classes: DataFrame | None = None) -> DataFrame:
     """Establishment rows of cultural classes, keyed like the panel."""
     e = with_codes(establishments, occupation=None)
-    e = e.join(bounded_broadcast(direct_classes(industries).select("class_code")), "class_code", "left_semi")
+    classes = classes if classes is not None else bounded_broadcast(direct_classes(industries).select("class_code", "is_cut_a"))
+    e = e.join(classes.select("class_code"), "class_code", "left_semi")
     return e.select(F.col("ano").cast("int").alias("year"), F.col("sigla_uf").alias("state"),
                     F.col("id_municipio").alias("municipality"), "class_code")
 
 
 def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFrame,
                 occupations: DataFrame) -> DataFrame:
-    """The employment panel as a lazy plan (no write).
-
-    One aggregate carries counts, shares and medians; establishments are
-    counted per key before the null-safe join, so the join sees one row per
-    key on each side.
+    """The employment panel as a plan (no write).
+
+    Counts and shares are one algebraic aggregate with map-side partial
+    aggregation; it is checkpointed so that the hot-group check and the final
+    join reuse it. Exact medians are a second aggregate (split for hot groups,
+    see ``group_medians``). Establishments are counted per key before the
+    null-safe join, and the class domain is looked up after aggregation, so
+    every join sees one row per key on each side.
     """
     jobs = project_contract(jobs, JOB_COLUMNS, FORBIDDEN_IDENTIFIERS)
-    j = flag_cuts(with_codes(jobs), industries, occupations).where(F.col("is_cut_a"))
+    dim = direct_classes(industries)
+    small = fits_broadcast(dim)
+    classes = F.broadcast(dim.select("class_code", "is_cut_a")) if small else dim.select("class_code", "is_cut_a")
+    families = bounded_broadcast(cultural_families(occupations))
+    j = flag_cuts(with_codes(jobs), industries, occupations, classes, families).where(F.col("is_cut_a"))
     j = j.select(F.col("ano").cast("int").alias("year"), F.col("sigla_uf").alias("state"),
-                 F.col("id_municipio").alias("municipality"), "class_code", "domain", "is_cut_b",
+                 F.col("id_municipio").alias("municipality"), "class_code", "is_cut_b",
                  "valor_remuneracao_media", "valor_remuneracao_dezembro", "quantidade_horas_contratadas",
                  "idade", "sexo", "raca_cor", "tipo_vinculo", "indicador_trabalho_intermitente",
                  "indicador_trabalho_parcial")
     counts = [
         F.count(F.lit(1)).alias("n_jobs"), F.count_if(F.col("is_cut_b")).alias("n_jobs_cut_b"),
-        F.first("domain", ignorenulls=True).alias("domain"),
         share_of("sexo", WOMEN_CODES).alias("share_women"),
         share_of("raca_cor", BLACK_OR_MIXED_CODES).alias("share_black_mixed"),
         share_of("tipo_vinculo", STANDARD_CONTRACT_CODES).alias("share_standard_contract"),
@@ -127,10 +139,13 @@ def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFram
     ]
     medians = {"median_pay": "valor_remuneracao_media", "median_pay_december": "valor_remuneracao_dezembro",
                "median_hours": "quantidade_horas_contratadas", "median_age": "idade"}
-    main = j.groupBy(*PANEL_KEYS).agg(*counts)
+    main = j.groupBy(*PANEL_KEYS).agg(*counts).checkpoint(eager=True)
     med = group_medians(j, PANEL_KEYS, medians, sizes=main.select(*PANEL_KEYS, F.col("n_jobs").alias("_rows")))
     panel = null_safe_join(main, med, PANEL_KEYS, "left")
-    panel = attach_counts(panel, cut_a_establishments(establishments, industries), PANEL_KEYS, "n_establishments")
+    panel = attach_counts(panel, cut_a_establishments(establishments, industries, classes), PANEL_KEYS,
+                          "n_establishments")
+    domains = dim.select("class_code", "domain")
+    panel = panel.join(F.broadcast(domains) if small else domains, "class_code", "left")
     panel = panel.withColumn("division", code_prefix("class_code", DIVISION_LEN))
     return panel.select(*PANEL_COLUMNS)
 
@@ -163,7 +178,7 @@ def publish_panel(spark: SparkSession, jobs: DataFrame, establishments: DataFram
     write reuse one computation and a lost executor does not replay the scan.
     """
     panel = build_panel(jobs, establishments, industries, occupations).checkpoint(eager=True)
-    n_cut_a = flag_cuts(with_codes(jobs), industries, None).where(F.col("is_cut_a")).count()
+    n_cut_a = flag_cuts(with_codes(jobs, occupation=None), industries, None).where(F.col("is_cut_a")).count()
     require_passed(panel_quality_report(panel, n_cut_a), "panel checks")
     from tessella.sinks.parquet import write_partitioned
     write_partitioned(panel, target, ["year"], cluster=True)
