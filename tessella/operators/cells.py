@@ -145,3 +145,48 @@ def extract_record(cells: DataFrame, addresses: dict[str, tuple[int, int]]) -> D
     aggs = [F.max(F.when((F.col("row_index") == r) & (F.col("col_index") == c), F.col("text"))).alias(n)
             for n, (r, c) in addresses.items()]
     return cells.groupBy(*SHEET_KEY).agg(*aggs)
+
+
+def unpivot_flow_rows(cells: DataFrame, header_row: int, label_prefixes: dict[str, str], product_cell: tuple[int, int],
+                      period_suffixes: dict[str, str] | None = None, first_col: int = 2) -> DataFrame:
+    """Flow rows found by label prefix, one output row per header year.
+
+    In each sheet, the year labels of ``header_row`` (from ``first_col``) give
+    the columns; rows below whose lower-cased column-1 label starts with a
+    prefix of ``label_prefixes`` (prefix -> flow) are flow rows. The verbatim
+    label and the product name in ``product_cell`` are kept. A blank value
+    cell still gives its row.
+    """
+    from tessella.functions.periods import period_label
+    hdr = cells.where((F.col("row_index") == header_row) & (F.col("col_index") >= first_col))
+    hdr = hdr.select(*SHEET_KEY, "col_index", period_label("text", period_suffixes).alias("p")).where(
+        F.col("p.year").isNotNull()).select(*SHEET_KEY, "col_index", F.col("p.year").alias("year"),
+                                             F.col("p.status").alias("status"))
+    label = F.lower(F.trim(F.col("text")))
+    flow = F.lit(None).cast("string")
+    for prefix, name in label_prefixes.items():
+        flow = F.when(label.startswith(prefix.lower()), F.lit(name)).otherwise(flow)
+    rows = cells.where((F.col("col_index") == 1) & (F.col("row_index") > header_row) & (F.col("kind") == "string"))
+    rows = rows.select(*SHEET_KEY, "row_index", F.col("text").alias("label"), flow.alias("flow")).where(
+        F.col("flow").isNotNull())
+    product = cells.where((F.col("row_index") == product_cell[0]) & (F.col("col_index") == product_cell[1])).select(
+        *SHEET_KEY, F.trim("text").alias("product"))
+    grid = null_safe_join(rows, hdr, SHEET_KEY, "inner")
+    vals = cells.select(*SHEET_KEY, "row_index", "col_index", numeric_value().alias("value"))
+    out = null_safe_join(grid, vals, [*SHEET_KEY, "row_index", "col_index"], "left")
+    return null_safe_join(out, product, SHEET_KEY, "left")
+
+
+def value_grade_pairs(cells: DataFrame, first_row: int, value_cols: list[int]) -> DataFrame:
+    """Each value cell beside the grade written in the next column (``col + 1``).
+
+    Rows start at ``first_row``; the label is column 1. A value cell that is
+    text (such as ``-``) gives a NULL value with its grade.
+    """
+    labels = cells.where(F.col("col_index") == 1).select(*SHEET_KEY, "row_index", F.col("text").alias("label"))
+    v = cells.where((F.col("row_index") >= first_row) & F.col("col_index").isin(value_cols)).select(
+        *SHEET_KEY, "row_index", "col_index", numeric_value().alias("value"), F.col("text").alias("value_text"))
+    g = cells.select(*SHEET_KEY, "row_index", (F.col("col_index") - 1).alias("col_index"),
+                     F.trim("text").alias("grade"))
+    out = null_safe_join(v, g, [*SHEET_KEY, "row_index", "col_index"], "left")
+    return null_safe_join(out, labels, [*SHEET_KEY, "row_index"], "left")

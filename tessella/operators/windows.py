@@ -87,18 +87,19 @@ def indent_hierarchy(rows: DataFrame, sheet: list[str], order: str, indent: str,
 
 
 def section_fill(rows: DataFrame, sheet: list[str], order: str, label: str, headers: dict[str, str],
-                 members: list[str], total_label: str = "Total") -> DataFrame:
-    """A header row opens a flow section and is that flow's total; listed members
-    below inherit the flow; other rows are dropped."""
+                 members: list[str] | None = None, total_label: str = "Total", out: str = "sector") -> DataFrame:
+    """A header row opens a flow section and is that flow's total; member rows
+    below inherit the flow; other rows are dropped. ``members=None`` keeps
+    every labelled row of a section."""
     clean = F.trim(F.col(label))
     flow_here = F.lit(None).cast("string")
     for text, flow in headers.items():
         flow_here = F.when(clean == text, F.lit(flow)).otherwise(flow_here)
-    out = rows.withColumn("_hdr", flow_here)
-    out = out.withColumn("flow", F.last("_hdr", ignorenulls=True).over(_running(sheet, order)))
-    is_member = clean.isin(list(members))
-    out = out.where(F.col("flow").isNotNull() & (F.col("_hdr").isNotNull() | is_member))
-    return out.withColumn("member", F.when(F.col("_hdr").isNotNull(), F.lit(total_label)).otherwise(clean)).drop("_hdr")
+    result = rows.withColumn("_hdr", flow_here)
+    result = result.withColumn("flow", F.last("_hdr", ignorenulls=True).over(_running(sheet, order)))
+    is_member = F.lit(True) if members is None else clean.isin(list(members))
+    result = result.where(F.col("flow").isNotNull() & (F.col("_hdr").isNotNull() | is_member))
+    return result.withColumn(out, F.when(F.col("_hdr").isNotNull(), F.lit(total_label)).otherwise(clean)).drop("_hdr")
 
 
 def block_cutoff(rows: DataFrame, sheet: list[str], order: str, stop: Column, start: int | None = None) -> DataFrame:
