@@ -53,21 +53,24 @@ def unpivot_measures(df: DataFrame, ids: list[str], column_map: dict[str, str],
     return wide.unpivot(ids, list(cols), flow, value)
 
 
+def split_lines(files: DataFrame, text: str = "value") -> DataFrame:
+    """``(record_id, source_file, line_no, line)`` from whole-file texts with a ``source_file`` column."""
+    parts = files.select("source_file", F.split(F.col(text), r"\r?\n").alias("_parts"))
+    lines = parts.select("source_file", F.size("_parts").alias("_n"), F.posexplode("_parts").alias("_pos", "line"))
+    # A final newline ends the last line; it does not open an empty one.
+    lines = lines.where(~((F.col("line") == "") & (F.col("_pos") == F.col("_n") - 1)))
+    lines = lines.withColumn("line_no", (F.col("_pos") + 1).cast("long"))
+    return lines.select(F.xxhash64("source_file", "line_no").alias("record_id"), "source_file", "line_no", "line")
+
+
 def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(record_id, source_file, line_no, line)`` for every line of every JSON-lines file.
 
     Each file is read whole by one task so that line numbers are exact; files
-    are spread over tasks. ``record_id`` is unique (a hash of file and line).
+    are spread over tasks. ``record_id`` is a 64-bit hash of file and line.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("source_file"), "value"))
-    parts = files.select("source_file", F.split(F.col("value"), r"\r?\n").alias("_parts"))
-    lines = parts.select("source_file", F.size("_parts").alias("_n"),
-                         F.posexplode("_parts").alias("_pos", "line"))
-    lines = lines.withColumn("line_no", (F.col("_pos") + 1).cast("long"))
-    # A final newline ends the last line; it does not open an empty one.
-    lines = lines.where(~((F.col("line") == "") & (F.col("_pos") == F.col("_n") - 1)))
-    return lines.select(F.xxhash64("source_file", "line_no").alias("record_id"), "source_file", "line_no", "line")
+    files = spark.read.text(path, wholetext=True).withColumn("source_file", F.col("_metadata.file_name"))
+    return split_lines(files)
 
 
 def read_saved_series(spark: SparkSession, path: str, names: DataFrame | None = None) -> DataFrame:
