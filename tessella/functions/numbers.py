@@ -64,3 +64,14 @@ def truncated_int(text, default=None, dtype: str = "int") -> Column:
     if default is None:
         return as_int
     return F.coalesce(as_int, F.lit(default).cast(dtype))
+
+
+def ratio(numerator, denominator, scale: float = 1.0, digits: int = 3) -> Column:
+    """``round(scale * numerator / denominator, digits)``; NULL for a missing part or a zero denominator."""
+    n, d = _col(numerator), _col(denominator)
+    return F.round(F.lit(scale) * F.try_divide(n, F.when(d != 0, d)), digits)
+
+
+def complement_share(share, whole: float = 100.0) -> Column:
+    """The complementary share ``whole - share`` (NULL stays NULL)."""
+    return F.lit(whole) - _col(share)
