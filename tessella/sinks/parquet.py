@@ -32,15 +32,21 @@ def write_parquet(df: DataFrame, path: str, order: list[str] | None = None, code
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], codec: str = "zstd",
                       mode: str = "overwrite", max_records: int = MAX_RECORDS_PER_FILE,
-                      cluster: bool = False) -> None:
+                      cluster: bool | str = False) -> None:
     """Write ``df`` split into ``by=value`` folders, replacing only those partitions.
 
-    ``cluster=True`` first shuffles rows by the partition columns so that each
-    partition is written by few tasks (right for small aggregated tables). For
-    large extracts leave it off: every task writes its own rows, sorted by the
-    partition columns, and ``maxRecordsPerFile`` bounds file size.
+    ``cluster=True`` first hashes rows to one task per partition value (right
+    for small aggregated tables such as panels). ``cluster="range"``
+    range-partitions on the partition columns: a large partition value is
+    split over several tasks by sampling while each task still writes few
+    folders (right for large fact tables). With ``cluster=False`` every task
+    writes its own rows, sorted by the partition columns. In every case
+    ``maxRecordsPerFile`` bounds file size.
     """
-    out = df.repartition(*by) if cluster else df
+    if cluster == "range":
+        out = df.repartitionByRange(*by)
+    else:
+        out = df.repartition(*by) if cluster else df
     out = out.sortWithinPartitions(*by)
     _writer(out, mode, codec, max_records).partitionBy(*by).parquet(path)
 

@@ -23,6 +23,11 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_matches_sql(df, sql_file(series.__file__, f"{name}.sql"), odd)
 
 
+def test_constant_prices_match_sql(spark, sf001):
+    df = series.panel_constant_prices(spark, sf001)
+    assert_matches_sql(df, sql_file(series.__file__, "panel_constant_prices.sql"), sf001)
+
+
 def test_chain_index_by_hand(spark):
     from tessella.operators.windows import chain_index
     df = spark.createDataFrame([(1, 1, 10.0), (1, 2, 20.0), (1, 3, -10.0), (2, 1, 5.0), (2, 2, None), (2, 3, 1.0)],
