@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tessella.operators.joins import null_safe_join
 
@@ -58,11 +57,13 @@ def row_images(cells: DataFrame, skip_prefixes: list[str]) -> DataFrame:
     The list has the sheet's width; rows whose leftmost cell is a string
     starting (after leading spaces) with a banner prefix are dropped.
     """
-    width = F.max("col_index").over(Window.partitionBy(*SHEET_KEY))
-    c = cells.withColumn("_width", width)
-    rows = c.groupBy(*SHEET_KEY, "row_index").agg(
+    rows = cells.groupBy(*SHEET_KEY, "row_index").agg(
         F.map_from_entries(F.collect_list(F.struct("col_index", "text"))).alias("_m"),
-        F.min(F.struct("col_index", "kind", "text")).alias("_first"), F.max("_width").alias("_width"))
+        F.min(F.struct("col_index", "kind", "text")).alias("_first"), F.max("col_index").alias("_row_width"))
+    # The sheet width comes from the per-row widths (one small row per sheet), so
+    # no task ever holds all cells of a large sheet.
+    widths = rows.groupBy(*SHEET_KEY).agg(F.max("_row_width").alias("_width"))
+    rows = null_safe_join(rows, widths, SHEET_KEY, "inner")
     lead = F.ltrim(F.col("_first.text"))
     banner = F.lit(False)
     for p in skip_prefixes:

@@ -22,7 +22,7 @@ from tessella.operators.aggregates import group_medians, share_of
 from tessella.operators.filters import project_contract
 from tessella.operators.joins import attach_counts, bounded_broadcast, fits_broadcast, null_safe_join
 from tessella.operators.quality import check_unique, report_from_rules, require_passed
-from tessella.session import read_table
+from tessella.session import read_table, reliable_checkpoint
 
 # The 31 columns a job file must carry, in the order they are published.
 JOB_COLUMNS = [
@@ -139,7 +139,7 @@ def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFram
     ]
     medians = {"median_pay": "valor_remuneracao_media", "median_pay_december": "valor_remuneracao_dezembro",
                "median_hours": "quantidade_horas_contratadas", "median_age": "idade"}
-    main = j.groupBy(*PANEL_KEYS).agg(*counts).checkpoint(eager=True)
+    main = reliable_checkpoint(j.groupBy(*PANEL_KEYS).agg(*counts))
     med = group_medians(j, PANEL_KEYS, medians, sizes=main.select(*PANEL_KEYS, F.col("n_jobs").alias("_rows")))
     panel = null_safe_join(main, med, PANEL_KEYS, "left")
     panel = attach_counts(panel, cut_a_establishments(establishments, industries, classes), PANEL_KEYS,
@@ -177,7 +177,7 @@ def publish_panel(spark: SparkSession, jobs: DataFrame, establishments: DataFram
     The panel is checkpointed to the shared folder so that the checks and the
     write reuse one computation and a lost executor does not replay the scan.
     """
-    panel = build_panel(jobs, establishments, industries, occupations).checkpoint(eager=True)
+    panel = reliable_checkpoint(build_panel(jobs, establishments, industries, occupations))
     n_cut_a = flag_cuts(with_codes(jobs, occupation=None), industries, None).where(F.col("is_cut_a")).count()
     require_passed(panel_quality_report(panel, n_cut_a), "panel checks")
     from tessella.sinks.parquet import write_partitioned
@@ -234,7 +234,7 @@ def build_establishment_extract(establishments: DataFrame, industries: DataFrame
 
 def _write_and_read(spark: SparkSession, df: DataFrame, target: str, columns: list[str]) -> DataFrame:
     from tessella.sinks.parquet import write_partitioned
-    write_partitioned(df, target, ["year"])
+    write_partitioned(df, target, ["year"], cluster="balanced")
     back = spark.read.parquet(target)
     return back.select(*[F.col(c).cast(df.schema[c].dataType) for c in columns])
 
@@ -283,8 +283,10 @@ def refresh_panel_years(spark: SparkSession, jobs: DataFrame, establishments: Da
         return []
     j = jobs.where(F.col("ano").isin(todo))
     e = establishments.where(F.col("ano").isin(todo))
-    replace_partitions(build_job_extract(j, industries, occupations), outputs["jobs_extract"], ["year"])
-    replace_partitions(build_establishment_extract(e, industries), outputs["establishments_extract"], ["year"])
+    replace_partitions(build_job_extract(j, industries, occupations), outputs["jobs_extract"], ["year"],
+                       cluster="balanced")
+    replace_partitions(build_establishment_extract(e, industries), outputs["establishments_extract"], ["year"],
+                       cluster="balanced")
     panel = build_panel(j, e, industries, occupations)
     replace_partitions(panel, outputs["panel"], ["year"], cluster=True)
     for path in markers.values():

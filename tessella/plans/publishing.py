@@ -52,7 +52,7 @@ def provenance_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_location(spark, "published")
     tables = []
     trade = read_table(spark, data_dir, "trade_flows")
-    write_partitioned(trade, f"{root}/trade_flows", ["year"], cluster="range")
+    write_partitioned(trade, f"{root}/trade_flows", ["year"], cluster="balanced")
     tables.append(("trade_flows", ["year", "economy", "partner", "flow", "product"], "year",
                    spark.read.parquet(f"{root}/trade_flows").select(*TRADE_COLUMNS)))
     write_parquet(area_blocks(read_table(spark, data_dir, "sheet_cells")).drop("parent_row"), f"{root}/area_blocks")

@@ -134,8 +134,9 @@ def cpi_factors(tidy: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     A missing base year fails the job.
     """
     cpi = tidy.where(F.col("series_code") == CPI_SERIES)
-    means = index_annual_means(cpi).drop("series_code")
-    return rebase_factors(means, "year", "index_mean", base_year, strict=True).select("year", "index_mean", "factor")
+    means = index_annual_means(cpi)
+    return rebase_factors(means, "year", "index_mean", base_year, by=["series_code"], strict=True).select(
+        "year", "index_mean", "factor")
 
 
 def cpi_deflators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def trade_year_export(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessella.sinks.parquet import write_partitioned
     trade = read_table(spark, data_dir, "trade_flows")
     target = scratch_location(spark, "trade_by_year")
-    write_partitioned(trade, target, ["year"], cluster="range")
+    write_partitioned(trade, target, ["year"], cluster="balanced")
     back = spark.read.parquet(target)
     for row in back.groupBy("year").count().orderBy("year").collect():
         log.info("trade year %s: %s rows", row["year"], row["count"])

@@ -36,17 +36,20 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], codec: str = "zst
     """Write ``df`` split into ``by=value`` folders, replacing only those partitions.
 
     ``cluster=True`` first hashes rows to one task per partition value (right
-    for small aggregated tables such as panels). ``cluster="range"``
-    range-partitions on the partition columns: a large partition value is
-    split over several tasks by sampling while each task still writes few
-    folders (right for large fact tables). With ``cluster=False`` every task
-    writes its own rows, sorted by the partition columns. In every case
-    ``maxRecordsPerFile`` bounds file size.
+    for small aggregated tables such as panels). ``cluster="balanced"``
+    rebalances on the partition columns: rows of one value are gathered into
+    few tasks, and adaptive execution splits a value that is too large for one
+    task and merges small ones, so a hot year neither lands in a single task nor
+    scatters into one small file per input task (right for large fact tables).
+    With ``cluster=False`` every task writes its own rows, sorted by the
+    partition columns. In every case ``maxRecordsPerFile`` bounds file size.
     """
-    if cluster == "range":
-        out = df.repartitionByRange(*by)
+    if cluster == "balanced":
+        out = df.hint("rebalance", *by)
+    elif cluster:
+        out = df.repartition(*by)
     else:
-        out = df.repartition(*by) if cluster else df
+        out = df
     out = out.sortWithinPartitions(*by)
     _writer(out, mode, codec, max_records).partitionBy(*by).parquet(path)
 

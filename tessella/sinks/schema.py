@@ -45,17 +45,17 @@ def store_with_schema_check(spark: SparkSession, incoming: DataFrame, root: str,
     """
     vs = versions(spark, root)
     if not vs:
-        write_partitioned(incoming, f"{root}/version=1", by)
+        write_partitioned(incoming, f"{root}/version=1", by, cluster="balanced")
         return {"action": "created", "version": 1, "added": [], "removed": []}
     stored = spark.read.parquet(f"{root}/version={vs[-1]}")
     added, removed = column_drift(stored.columns, incoming.columns)
     if not added and not removed:
-        write_partitioned(incoming.select(*stored.columns), f"{root}/version={vs[-1]}", by)
+        write_partitioned(incoming.select(*stored.columns), f"{root}/version={vs[-1]}", by, cluster="balanced")
         return {"action": "replaced_partitions", "version": vs[-1], "added": [], "removed": []}
     if on_drift != "evolve":
         raise SchemaDriftError(f"columns added: {added}; columns removed: {removed}")
     keys = incoming.select(*by).distinct()
     kept = stored.join(keys, by, "left_anti")
     evolved = kept.unionByName(incoming, allowMissingColumns=True)
-    write_partitioned(evolved, f"{root}/version={vs[-1] + 1}", by)
+    write_partitioned(evolved, f"{root}/version={vs[-1] + 1}", by, cluster="balanced")
     return {"action": "evolved", "version": vs[-1] + 1, "added": added, "removed": removed}

@@ -15,6 +15,12 @@ def test_matches_sql(spark, sf001, name):
     assert_matches_sql(df, sql_file(publishing.__file__, f"{name}.sql"), sf001)
 
 
+@pytest.mark.parametrize("name", CHECKED)
+def test_matches_sql_on_odd_rows(spark, odd, name):
+    df = getattr(publishing, name)(spark, odd)
+    assert_matches_sql(df, sql_file(publishing.__file__, f"{name}.sql"), odd)
+
+
 def test_rerun_check_sees_a_defect(spark):
     from tessella.operators.quality import check_rerun
     a = spark.createDataFrame([(1, 1.0), (1, 1.0), (2, None)], "k int, v double")
