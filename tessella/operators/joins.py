@@ -13,18 +13,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Largest number of rows a dimension may have to be broadcast.
+# Largest dimension that may be broadcast: rows, and bytes of its rows written as JSON.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``dim`` has at most ``max_rows`` rows (counting stops one row past the bound)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows whose JSON text takes at most ``max_bytes``.
+
+    One small job measures both; it reads at most ``max_rows + 1`` rows, so a
+    large input is rejected without being read in full.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in dim.columns])
+    probe = dim.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"),
+                                        F.coalesce(F.sum(F.octet_length(F.to_json(row))), F.lit(0)).alias("b")).first()
+    return probe["n"] <= max_rows and probe["b"] <= max_bytes
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``dim`` if it has at most ``max_rows`` rows, else leave it to a shuffle join."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``dim`` if it fits the row and byte bounds, else leave it to a shuffle join."""
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows, max_bytes) else dim
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:

@@ -111,12 +111,15 @@ def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFram
                 occupations: DataFrame) -> DataFrame:
     """The employment panel as a plan (no write).
 
-    Counts and shares are one algebraic aggregate with map-side partial
-    aggregation; it is checkpointed so that the hot-group check and the final
-    join reuse it. Exact medians are a second aggregate (split for hot groups,
-    see ``group_medians``). Establishments are counted per key before the
-    null-safe join, and the class domain is looked up after aggregation, so
-    every join sees one row per key on each side.
+    The cut-A rows, projected to the columns the panel uses, are checkpointed
+    first: they are a small share of all jobs, and both aggregates read them
+    instead of scanning the job table twice. Counts and shares are one
+    algebraic aggregate with map-side partial aggregation; it is checkpointed
+    so that the hot-group check and the final join reuse it. Exact medians are
+    a second aggregate (split for hot groups, see ``group_medians``).
+    Establishments are counted per key before the null-safe join, and the
+    class domain is looked up after aggregation, so every join sees one row
+    per key on each side.
     """
     jobs = project_contract(jobs, JOB_COLUMNS, FORBIDDEN_IDENTIFIERS)
     dim = direct_classes(industries)
@@ -129,6 +132,7 @@ def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFram
                  "valor_remuneracao_media", "valor_remuneracao_dezembro", "quantidade_horas_contratadas",
                  "idade", "sexo", "raca_cor", "tipo_vinculo", "indicador_trabalho_intermitente",
                  "indicador_trabalho_parcial")
+    j = reliable_checkpoint(j)
     counts = [
         F.count(F.lit(1)).alias("n_jobs"), F.count_if(F.col("is_cut_b")).alias("n_jobs_cut_b"),
         share_of("sexo", WOMEN_CODES).alias("share_women"),

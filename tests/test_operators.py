@@ -106,3 +106,16 @@ def test_ratios(spark):
     df = spark.createDataFrame([(13.43, 24.13), (1.0, 0.0), (None, 2.0)], "a double, b double")
     got = [tuple(r) for r in df.select(ratio("a", "b", 100.0), complement_share("a")).collect()]
     assert got[0] == (55.657, pytest.approx(86.57)) and got[1][0] is None and got[2] == (None, None)
+
+
+def test_broadcast_bound_counts_rows_and_bytes(spark):
+    from tessella.operators.joins import bounded_broadcast, fits_broadcast
+    small = spark.createDataFrame([("a", 1), ("b", None)], "k string, v int")
+    wide = spark.createDataFrame([("k", "x" * 5000)], "k string, note string")
+    assert fits_broadcast(small)
+    assert fits_broadcast(spark.range(0))
+    assert not fits_broadcast(spark.range(11), max_rows=10)
+    assert not fits_broadcast(wide, max_bytes=1000)
+    facts = spark.createDataFrame([("a",), ("c",), (None,)], "k string")
+    joined = facts.join(bounded_broadcast(wide, max_bytes=1000), "k", "left")
+    assert joined.count() == 3
