@@ -53,9 +53,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 def lookup_enrich(df: DataFrame, dim: DataFrame, on: list[str] | str, columns: list[str],
                   fallback: dict[str, Column] | None = None) -> DataFrame:
-    """Many-to-one left lookup. ``dim`` must be unique on ``on``; a miss gives NULL or the fallback."""
+    """Many-to-one left lookup; a miss gives NULL or the fallback.
+
+    ``dim`` should be unique on ``on``; a key listed twice keeps its smallest
+    row, so the facts are never multiplied and the choice never depends on
+    row order.
+    """
     on = [on] if isinstance(on, str) else on
-    d = bounded_broadcast(dim.select(*on, *columns).dropDuplicates(on))
+    one = dim.groupBy(*on).agg(F.min(F.struct(*columns)).alias("_d")).select(*on, *[F.col(f"_d.{c}") for c in columns])
+    d = bounded_broadcast(one)
     out = df.join(d, on, "left")
     for name, expr in (fallback or {}).items():
         out = out.withColumn(name, F.coalesce(F.col(name), expr))

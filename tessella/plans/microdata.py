@@ -58,10 +58,14 @@ PANEL_COLUMNS = [
 
 
 def direct_classes(industries: DataFrame) -> DataFrame:
-    """Cultural industry classes: ``class_code, domain, is_cut_a``."""
+    """Cultural industry classes: ``class_code, domain, is_cut_a``.
+
+    One row per class; should a class be listed twice, its alphabetically
+    first domain is kept, so the result never depends on row order.
+    """
     return (industries.where(F.col("relacao_cultura") == "direct")
-            .select(F.col("cnae_2_subclasse").alias("class_code"), F.col("siic_dominio").alias("domain"))
-            .dropDuplicates(["class_code"]).withColumn("is_cut_a", F.lit(True)))
+            .groupBy(F.col("cnae_2_subclasse").alias("class_code")).agg(F.min("siic_dominio").alias("domain"))
+            .withColumn("is_cut_a", F.lit(True)))
 
 
 def cultural_families(occupations: DataFrame) -> DataFrame:

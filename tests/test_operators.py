@@ -119,3 +119,12 @@ def test_broadcast_bound_counts_rows_and_bytes(spark):
     facts = spark.createDataFrame([("a",), ("c",), (None,)], "k string")
     joined = facts.join(bounded_broadcast(wide, max_bytes=1000), "k", "left")
     assert joined.count() == 3
+
+
+def test_lookup_enrich_never_multiplies_rows(spark):
+    from tessella.operators.joins import lookup_enrich
+    facts = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v int")
+    dim = spark.createDataFrame([("a", "z"), ("a", "y"), ("c", "x")], "k string, label string")
+    got = sorted(tuple(r) for r in lookup_enrich(facts, dim, "k", ["label"],
+                                                 fallback={"label": F.lit("?")}).select("v", "label").collect())
+    assert got == [(1, "y"), (2, "y"), (3, "?"), (4, "?")]
