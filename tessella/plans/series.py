@@ -56,9 +56,10 @@ def tidy_series(points: DataFrame, strict: bool = True, check: bool = True) -> D
                  .where(F.col("n_points") == F.col("n_dropped")).collect()]
         if empty:
             raise EmptySeriesError(f"series without rows: {sorted(empty)}")
-    latest = kept.groupBy("series_code", "date").agg(F.max_by(F.struct(
-        F.col("captured_on"), F.col("series_name"), decimal_comma_number("valor").alias("value")),
-        "captured_on").alias("r"))
+    # The largest (capture date, name, value) wins: the latest capture, and a
+    # fixed choice should two spellings of one date share a capture date.
+    latest = kept.groupBy("series_code", "date").agg(F.max(F.struct(
+        F.col("captured_on"), F.col("series_name"), decimal_comma_number("valor").alias("value"))).alias("r"))
     unit = F.when(F.col("r.series_name").contains("USD million"), F.lit("usd_million")).otherwise(F.lit("pct_change"))
     return latest.select("series_code", F.col("r.series_name").alias("series_name"), unit.alias("unit"), "date",
                          F.year("date").alias("year"), F.month("date").alias("month"),
