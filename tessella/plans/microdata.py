@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessella.functions.codes import code_prefix, pad_code
 from tessella.functions.numbers import truncated_int
 from tessella.operators.aggregates import group_medians, share_of
-from tessella.operators.filters import project_contract
+from tessella.operators.filters import project_contract, require_columns
 from tessella.operators.joins import attach_counts, bounded_broadcast, fits_broadcast, null_safe_join
 from tessella.operators.quality import check_unique, report_from_rules, require_passed
 from tessella.session import read_table, reliable_checkpoint
@@ -49,6 +49,11 @@ OCCUPATION_WIDTH, FAMILY_LEN, SUBGROUP_LEN, MAJOR_GROUP_LEN = 6, 4, 2, 1
 
 UNKNOWN_STATE = "IGNORADO"
 
+# Columns the panel reads from the establishment file and the two code lists.
+ESTABLISHMENT_KEYS = ["ano", "sigla_uf", "id_municipio", "cnae_2_subclasse"]
+INDUSTRY_LIST_COLUMNS = ["cnae_2_subclasse", "relacao_cultura", "siic_dominio"]
+OCCUPATION_LIST_COLUMNS = ["cbo_familia"]
+
 PANEL_KEYS = ["year", "state", "municipality", "class_code"]
 PANEL_COLUMNS = [
     "year", "state", "municipality", "class_code", "division", "domain", "n_establishments", "n_jobs",
@@ -125,6 +130,9 @@ def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFram
     class domain is looked up after aggregation, so every join sees one row
     per key on each side.
     """
+    require_columns({"jobs_raw": (jobs, JOB_COLUMNS), "establishments_raw": (establishments, ESTABLISHMENT_KEYS),
+                     "industry_codes": (industries, INDUSTRY_LIST_COLUMNS),
+                     "occupation_codes": (occupations, OCCUPATION_LIST_COLUMNS)})
     jobs = project_contract(jobs, JOB_COLUMNS, FORBIDDEN_IDENTIFIERS)
     dim = direct_classes(industries)
     small = fits_broadcast(dim)

@@ -39,6 +39,14 @@ def test_missing_columns_named_at_once(spark, sf001):
         project_contract(jobs, micro.JOB_COLUMNS)
 
 
+def test_panel_names_missing_columns_of_every_input(spark, sf0001):
+    from tessella.operators.filters import MissingColumnsError
+    jobs, est, ind, occ = micro.read_microdata(spark, sf0001)
+    with pytest.raises(MissingColumnsError,
+                       match="jobs_raw.idade, establishments_raw.id_municipio, occupation_codes.cbo_familia"):
+        micro.build_panel(jobs.drop("idade"), est.drop("id_municipio"), ind, occ.drop("cbo_familia"))
+
+
 def test_refresh_skips_finished_years(spark, sf0001):
     from pyspark.sql import functions as F
     from tessella.session import scratch_location
