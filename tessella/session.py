@@ -40,9 +40,46 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Input bytes (as stored) per initial shuffle partition, and the widest shuffle allowed.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+
+def widen_shuffles_for(spark: SparkSession, path: str,
+                       bytes_per_partition: int = INPUT_BYTES_PER_SHUFFLE_PARTITION) -> int:
+    """Raise the initial shuffle width so that an input of this size splits into small partitions.
+
+    Adaptive execution merges small shuffle partitions after the fact but
+    never splits a large one (skewed joins aside), so the initial number must
+    follow the largest input: one partition per ``bytes_per_partition`` stored
+    (64 MB by default), never lowered.
+    The size comes from the file system's summary of ``path`` (metadata only).
+    Returns the initial number in force.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    current = int(spark.conf.get(key, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = (spark.conf.get("spark.sql.adaptive.enabled", "true") == "true"
+                and spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled", "true") == "true")
+    if not adaptive:
+        return current
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return current
+    size = fs.getContentSummary(hpath).getLength()
+    wanted = min(MAX_SHUFFLE_PARTITIONS, -(-size // bytes_per_partition))
+    if wanted > current:
+        spark.conf.set(key, str(wanted))
+        return wanted
+    return current
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one input table stored as ``<root>/<name>.parquet``, sizing shuffles for it."""
+    path = table_path(root, name)
+    widen_shuffles_for(spark, path)
+    return spark.read.parquet(path)
 
 
 def shared_root(spark: SparkSession) -> str:
