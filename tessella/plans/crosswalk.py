@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessella.operators.crosswalk import explode_bundles, spine_coverage as coverage, spine_domains
 from tessella.operators.quality import check_unique, report_from_rules
-from tessella.session import read_table, reliable_checkpoint
+from tessella.session import materialize, read_table
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def crosswalk_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessella.session import scratch_location
     from tessella.sinks.parquet import write_parquet
     cw = read_crosswalk(spark, data_dir)
-    report = reliable_checkpoint(crosswalk_report(cw))
+    report = materialize(crosswalk_report(cw), "crosswalk_report")
     if report.where(~F.col("passed")).limit(1).count() == 0:
         write_parquet(cw, scratch_location(spark, "crosswalk"), order=["source_schema", "source_code"])
     else:

@@ -22,7 +22,7 @@ from tessella.operators.aggregates import group_medians, share_of
 from tessella.operators.filters import project_contract, require_columns
 from tessella.operators.joins import attach_counts, bounded_broadcast, fits_broadcast, null_safe_join
 from tessella.operators.quality import check_unique, report_from_rules, require_passed
-from tessella.session import read_table, reliable_checkpoint
+from tessella.session import materialize, read_table
 
 # The 31 columns a job file must carry, in the order they are published.
 JOB_COLUMNS = [
@@ -120,10 +120,10 @@ def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFram
                 occupations: DataFrame) -> DataFrame:
     """The employment panel as a plan (no write).
 
-    The cut-A rows, projected to the columns the panel uses, are checkpointed
-    first: they are a small share of all jobs, and both aggregates read them
+    The cut-A rows, projected to the columns the panel uses, are stored in the
+    shared folder first: they are a small share of all jobs, and both aggregates read them
     instead of scanning the job table twice. Counts and shares are one
-    algebraic aggregate with map-side partial aggregation; it is checkpointed
+    algebraic aggregate with map-side partial aggregation; it is stored too
     so that the hot-group check and the final join reuse it. Exact medians are
     a second aggregate (split for hot groups, see ``group_medians``).
     Establishments are counted per key before the null-safe join, and the
@@ -144,7 +144,7 @@ def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFram
                  "valor_remuneracao_media", "valor_remuneracao_dezembro", "quantidade_horas_contratadas",
                  "idade", "sexo", "raca_cor", "tipo_vinculo", "indicador_trabalho_intermitente",
                  "indicador_trabalho_parcial")
-    j = reliable_checkpoint(j)
+    j = materialize(j, "panel_cut_a_rows")
     counts = [
         F.count(F.lit(1)).alias("n_jobs"), F.count_if(F.col("is_cut_b")).alias("n_jobs_cut_b"),
         share_of("sexo", WOMEN_CODES).alias("share_women"),
@@ -155,7 +155,7 @@ def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFram
     ]
     medians = {"median_pay": "valor_remuneracao_media", "median_pay_december": "valor_remuneracao_dezembro",
                "median_hours": "quantidade_horas_contratadas", "median_age": "idade"}
-    main = reliable_checkpoint(j.groupBy(*PANEL_KEYS).agg(*counts))
+    main = materialize(j.groupBy(*PANEL_KEYS).agg(*counts), "panel_counts")
     med = group_medians(j, PANEL_KEYS, medians, sizes=main.select(*PANEL_KEYS, F.col("n_jobs").alias("_rows")))
     panel = null_safe_join(main, med, PANEL_KEYS, "left")
     panel = attach_counts(panel, cut_a_establishments(establishments, industries, classes), PANEL_KEYS,
@@ -190,10 +190,10 @@ def publish_panel(spark: SparkSession, jobs: DataFrame, establishments: DataFram
                   occupations: DataFrame, target: str) -> DataFrame:
     """Build, check, write partitioned by year, and read the panel back.
 
-    The panel is checkpointed to the shared folder so that the checks and the
+    The panel is stored in the shared folder so that the checks and the
     write reuse one computation and a lost executor does not replay the scan.
     """
-    panel = reliable_checkpoint(build_panel(jobs, establishments, industries, occupations))
+    panel = materialize(build_panel(jobs, establishments, industries, occupations), "panel_checked")
     n_cut_a = flag_cuts(with_codes(jobs, occupation=None), industries, None).where(F.col("is_cut_a")).count()
     require_passed(panel_quality_report(panel, n_cut_a), "panel checks")
     from tessella.sinks.parquet import write_partitioned

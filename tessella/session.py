@@ -100,18 +100,17 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared folder and read it back.
 
-    Reliable checkpoints survive lost executors (unlike local ones); the
-    folder is resolved by :func:`shared_root` first, so a session whose
-    ``spark.checkpoint.dir`` was set after start-up still checkpoints there.
+    This cuts the lineage like a reliable checkpoint and survives lost
+    executors, but computes ``df`` once (an eager ``checkpoint()`` computes it
+    twice unless it is also cached), and later readers get column pruning and
+    filter pushdown on the stored table.
     """
-    spark = df.sparkSession
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = scratch_location(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scratch_location(spark: SparkSession, name: str) -> str:
