@@ -110,7 +110,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_location(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def scratch_location(spark: SparkSession, name: str) -> str:
