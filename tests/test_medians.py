@@ -21,3 +21,33 @@ def test_ranked_equals_in_memory(spark):
     assert "c" not in ranked
     split = {r["k"]: r["m"] for r in group_medians(df, ["k"], {"m": "v"}, hot_rows=100).collect()}
     assert split == exact
+
+
+def _brute_medians(rows):
+    import statistics
+    groups = {}
+    for k, v in rows:
+        groups.setdefault(k, []).append(v)
+    out = {}
+    for k, vs in groups.items():
+        vals = [v for v in vs if v is not None]
+        out[k] = statistics.median(vals) if vals else None
+    return out
+
+
+def test_split_medians_match_brute_force(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    keys = st.sampled_from(["a", "b", "c", None])
+    values = st.one_of(st.none(), st.integers(-50, 50).map(float))
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(keys, values), min_size=1, max_size=60))
+    def check(rows):
+        df = spark.createDataFrame(rows, "k string, v double").repartition(3)
+        want = _brute_medians(rows)
+        got = {r["k"]: r["m"] for r in group_medians(df, ["k"], {"m": "v"}, hot_rows=5).collect()}
+        assert got == want
+
+    check()
