@@ -159,9 +159,15 @@ def series_summary(df: DataFrame, series: str, date: str, value: str, year: str
 
 
 def concentration_index(df: DataFrame, by: list[str], value: str, member: str) -> DataFrame:
-    """Herfindahl-Hirschman index: ``sum(x^2) / sum(x)^2`` per group, 0-1, with the total."""
-    agg = df.groupBy(*by).agg(F.count_distinct(member).alias("n_partners"), F.sum(value).alias("total"),
-                              F.sum(F.col(value) * F.col(value)).alias("_sq"))
+    """Herfindahl-Hirschman index per group: the sum over members of (member total / group total)^2.
+
+    Values are first summed per member, so a member reported on several rows
+    is one market share, not several; the index lies in 0-1 and is NULL when
+    the group total is 0.
+    """
+    per_member = df.groupBy(*by, member).agg(F.sum(value).alias("_x"))
+    agg = per_member.groupBy(*by).agg(F.count(F.lit(1)).alias("n_partners"), F.sum("_x").alias("total"),
+                                      F.sum(F.col("_x") * F.col("_x")).alias("_sq"))
     hhi = F.when(F.col("total") != 0, F.col("_sq") / (F.col("total") * F.col("total")))
     return agg.withColumn("hhi", hhi).drop("_sq")
 

@@ -147,3 +147,12 @@ def test_shuffle_width_follows_input_size(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def test_concentration_sums_each_member_first(spark):
+    from tessella.operators.aggregates import concentration_index
+    df = spark.createDataFrame([("e", "p1", 3.0), ("e", "p1", 1.0), ("e", "p2", 4.0),
+                                ("z", "p1", 2.0), ("z", "p2", -2.0)], "g string, m string, v double")
+    got = {r["g"]: (r["n_partners"], r["total"], r["hhi"]) for r in concentration_index(df, ["g"], "v", "m").collect()}
+    assert got["e"] == (2, 8.0, 0.5)
+    assert got["z"] == (2, 0.0, None)
