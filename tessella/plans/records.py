@@ -73,15 +73,21 @@ def json_amount(v: Column, key: str) -> Column:
             .when(kind == "STRING", decimal_comma_number(F.try_variant_get(value, "$", "string"))))
 
 
-def records_table(lines: DataFrame) -> DataFrame:
-    """Typed records of the well-formed lines (repeated lines kept)."""
-    ok = parse_lines(lines).where(F.col("_status") == "ok")
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``_status`` and, for well-formed lines, the typed record columns."""
+    p = parse_lines(lines)
     v = F.col("_v")
+    ok = F.col("_status") == "ok"
     cols = {**{n: field_text(k) for n, k in TEXT_FIELDS.items()},
             **{n: json_amount(v, k) for n, k in AMOUNT_FIELDS.items()},
             **{n: field_text(k) for n, k in NESTED_FIELDS.items()},
             "resumo": field_text("resumo")}
-    return ok.withColumns(cols).select(*RECORD_COLUMNS)
+    return p.withColumns({n: F.when(ok, c) for n, c in cols.items()}).select(*RECORD_COLUMNS, "_status")
+
+
+def records_table(lines: DataFrame) -> DataFrame:
+    """Typed records of the well-formed lines (repeated lines kept)."""
+    return typed_lines(lines).where(F.col("_status") == "ok").select(*RECORD_COLUMNS)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -90,16 +96,23 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def line_report(lines: DataFrame) -> DataFrame:
-    """Per file: lines, blank lines skipped, malformed lines set aside."""
-    p = parse_lines(lines)
+    """Per file: lines, blank lines skipped, malformed lines set aside.
+
+    ``lines`` may be raw lines or lines that already carry ``_status``.
+    """
+    p = lines if "_status" in lines.columns else parse_lines(lines)
     return p.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines"),
                                         F.count_if(F.col("_status") == "blank").alias("n_blank"),
                                         F.count_if(F.col("_status") == "malformed").alias("n_malformed"))
 
 
 def require_well_formed(lines: DataFrame) -> None:
-    """Strict mode: fail on the first malformed line (by file, then line number)."""
-    first = (parse_lines(lines).where(F.col("_status") == "malformed")
+    """Strict mode: fail on the first malformed line (by file, then line number).
+
+    ``lines`` may be raw lines or lines that already carry ``_status``.
+    """
+    p = lines if "_status" in lines.columns else parse_lines(lines)
+    first = (p.where(F.col("_status") == "malformed")
              .agg(F.min(F.struct("source_file", "line_no")).alias("f")).first()["f"])
     if first is not None:
         raise MalformedLineError(f"malformed line {first['line_no']} in {first['source_file']}")
@@ -110,14 +123,20 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_records_table(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Typed project records; malformed lines are quarantined and counted in the log."""
-    lines = read_lines(spark, data_dir)
+    """Typed project records; malformed lines are quarantined and counted in the log.
+
+    Lines are parsed once into a stored table of typed columns and statuses;
+    the strict check, the per-file report and the returned records all read
+    that table, so no line is parsed twice.
+    """
+    from tessella.session import materialize
+    typed = materialize(typed_lines(read_lines(spark, data_dir)), "project_records_parsed")
     if strict:
-        require_well_formed(lines)
-    for r in line_report(lines).collect():
+        require_well_formed(typed)
+    for r in line_report(typed).collect():
         log.info("%s: %s lines, %s blank skipped, %s malformed set aside", r["source_file"], r["n_lines"],
                  r["n_blank"], r["n_malformed"])
-    return records_table(lines)
+    return typed.where(F.col("_status") == "ok").select(*RECORD_COLUMNS)
 
 
 def project_records_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

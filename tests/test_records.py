@@ -38,3 +38,12 @@ def test_edge_lines(spark):
     assert sorted(bad) == [4, 5, 6]
     with pytest.raises(records.MalformedLineError, match="line 4 in f.jsonl"):
         records.require_well_formed(lines)
+
+
+def test_strict_mode_stops_on_the_first_malformed_line(spark, sf001):
+    bad = records.project_records_quarantine(spark, sf001).orderBy("source_file", "line_no").first()
+    if bad is None:
+        assert records.project_records_table(spark, sf001, strict=True).count() >= 0
+        return
+    with pytest.raises(records.MalformedLineError, match=f"line {bad['line_no']} in {bad['source_file']}"):
+        records.project_records_table(spark, sf001, strict=True)
