@@ -75,11 +75,15 @@ def monthly_series_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessella.session import scratch_location
     from tessella.sinks.parquet import write_parquet
     points = read_table(spark, data_dir, "series_points")
-    for row in dropped_dates_report(points).where(F.col("n_dropped") > 0).collect():
+    report = dropped_dates_report(points).where(F.col("n_dropped") > 0).collect()
+    for row in report:
         log.info("series %s: %s of %s points dropped for a two-part date", row["series_code"],
                  row["n_dropped"], row["n_points"])
+    empty = sorted(r["series_code"] for r in report if r["n_dropped"] == r["n_points"])
+    if empty:
+        raise EmptySeriesError(f"series without rows: {empty}")
     target = scratch_location(spark, "monthly_series")
-    n = write_parquet(tidy_series(points), target, order=["series_code", "date"])
+    n = write_parquet(tidy_series(points, check=False), target, order=["series_code", "date"])
     log.info("tidy series table: %s rows", n)
     return spark.read.parquet(target).select(*TIDY_COLUMNS)
 

@@ -67,6 +67,19 @@ def test_series_without_rows_fails(spark):
         tidy_series(pts)
 
 
+def test_tidy_job_fails_on_a_series_without_rows(spark):
+    from tessella.plans.series import EmptySeriesError, monthly_series_tidy
+    from tessella.session import scratch_location
+    root = scratch_location(spark, "series_input")
+    pts = spark.createDataFrame([(7, "x (USD million)", "f", None, "05/2020", "1,0"),
+                                 (8, "y (USD million)", "f", None, "01/05/2020", "2,5")],
+                                "series_code long, series_name string, source_file string, captured_on date, "
+                                "data string, valor string")
+    pts.write.parquet(f"{root}/series_points.parquet")
+    with pytest.raises(EmptySeriesError, match=r"\[7\]"):
+        monthly_series_tidy(spark, root)
+
+
 def test_decimal_comma_cases(spark):
     from tessella.functions.numbers import decimal_comma_number, thousands_comma_number
     df = spark.createDataFrame([("1 234,5",), ("1.234,5",), ("X",), ("1d",), ("-",), ("",), ("NaN",)], "t string")
