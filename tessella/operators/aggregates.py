@@ -71,6 +71,16 @@ def ranked_medians(df: DataFrame, keys: list[str], column: str, name: str) -> Da
     return picked.groupBy(*keys).agg((lo + (hi - lo) * 0.5).alias(name))
 
 
+def exact_median(column: str) -> Column:
+    """Spark's exact in-memory median of a column read as double (NULLs ignored)."""
+    return F.median(F.col(column).cast("double"))
+
+
+def has_hot_groups(sizes: DataFrame, hot_rows: int = HOT_GROUP_ROWS, rows: str = "_rows") -> bool:
+    """Whether any group of ``sizes`` (keys + row count) holds more than ``hot_rows`` rows."""
+    return sizes.where(F.col(rows) > hot_rows).limit(1).count() > 0
+
+
 def group_medians(df: DataFrame, keys: list[str], columns: dict[str, str],
                   sizes: DataFrame | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Exact medians ``{name: column}`` per group; NULL keys form groups.
@@ -82,8 +92,8 @@ def group_medians(df: DataFrame, keys: list[str], columns: dict[str, str],
     if sizes is None:
         sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     hot = sizes.where(F.col("_rows") > hot_rows).select(*keys)
-    cold_aggs = [F.median(F.col(c).cast("double")).alias(n) for n, c in columns.items()]
-    if hot.limit(1).count() == 0:
+    cold_aggs = [exact_median(c).alias(n) for n, c in columns.items()]
+    if not has_hot_groups(sizes, hot_rows):
         return df.groupBy(*keys).agg(*cold_aggs)
     hot_b = bounded_broadcast(hot)
     cold = null_safe_join(df, hot_b, keys, "left_anti").groupBy(*keys).agg(*cold_aggs)

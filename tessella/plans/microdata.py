@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessella.functions.codes import code_prefix, pad_code
 from tessella.functions.numbers import truncated_int
-from tessella.operators.aggregates import group_medians, share_of
+from tessella.operators.aggregates import HOT_GROUP_ROWS, exact_median, group_medians, has_hot_groups, share_of
 from tessella.operators.filters import project_contract, require_columns
 from tessella.operators.joins import attach_counts, bounded_broadcast, fits_broadcast, null_safe_join
 from tessella.operators.quality import check_unique, report_from_rules, require_passed
@@ -117,18 +117,19 @@ def cut_a_establishments(establishments: DataFrame, industries: DataFrame,
 
 
 def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFrame,
-                occupations: DataFrame) -> DataFrame:
+                occupations: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """The employment panel as a plan (no write).
 
     The cut-A rows, projected to the columns the panel uses, are stored in the
-    shared folder first: they are a small share of all jobs, and both aggregates read them
-    instead of scanning the job table twice. Counts and shares are one
-    algebraic aggregate with map-side partial aggregation; it is stored too
-    so that the hot-group check and the final join reuse it. Exact medians are
-    a second aggregate (split for hot groups, see ``group_medians``).
-    Establishments are counted per key before the null-safe join, and the
-    class domain is looked up after aggregation, so every join sees one row
-    per key on each side.
+    shared folder first: they are a small share of all jobs, and the group-size
+    check and the aggregates read them instead of scanning the job table again.
+    When no group holds more than ``hot_rows`` rows, counts, shares and exact
+    medians are one aggregate. Otherwise counts and shares (algebraic, with
+    map-side partial aggregation) are stored, and the medians of the hot groups
+    are computed by distributed selection (see ``group_medians``) and joined
+    back. Establishments are counted per key before the null-safe join, and
+    the class domain is looked up after aggregation, so every join sees one
+    row per key on each side.
     """
     require_columns({"jobs_raw": (jobs, JOB_COLUMNS), "establishments_raw": (establishments, ESTABLISHMENT_KEYS),
                      "industry_codes": (industries, INDUSTRY_LIST_COLUMNS),
@@ -155,9 +156,14 @@ def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFram
     ]
     medians = {"median_pay": "valor_remuneracao_media", "median_pay_december": "valor_remuneracao_dezembro",
                "median_hours": "quantidade_horas_contratadas", "median_age": "idade"}
-    main = materialize(j.groupBy(*PANEL_KEYS).agg(*counts), "panel_counts")
-    med = group_medians(j, PANEL_KEYS, medians, sizes=main.select(*PANEL_KEYS, F.col("n_jobs").alias("_rows")))
-    panel = null_safe_join(main, med, PANEL_KEYS, "left")
+    sizes = j.groupBy(*PANEL_KEYS).agg(F.count(F.lit(1)).alias("_rows"))
+    if not has_hot_groups(sizes, hot_rows):
+        panel = j.groupBy(*PANEL_KEYS).agg(*counts, *[exact_median(c).alias(n) for n, c in medians.items()])
+    else:
+        main = materialize(j.groupBy(*PANEL_KEYS).agg(*counts), "panel_counts")
+        med = group_medians(j, PANEL_KEYS, medians, sizes=main.select(*PANEL_KEYS, F.col("n_jobs").alias("_rows")),
+                            hot_rows=hot_rows)
+        panel = null_safe_join(main, med, PANEL_KEYS, "left")
     panel = attach_counts(panel, cut_a_establishments(establishments, industries, classes), PANEL_KEYS,
                           "n_establishments")
     domains = dim.select("class_code", "domain")
