@@ -11,8 +11,6 @@ any other.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -37,38 +35,48 @@ def group_shares(df: DataFrame, keys: list[str], shares: dict[str, tuple],
     return df.groupBy(*keys).agg(*aggs)
 
 
-def ranked_medians(df: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
-    """Exact median of ``column`` per group by distributed rank selection.
+def ranked_medians(df: DataFrame, keys: list[str], column: str | dict[str, str], name: str | None = None) -> DataFrame:
+    """Exact medians per group by distributed rank selection.
 
-    The value histogram ``(keys, value) -> count`` is combined map-side, then
-    range-partitioned on ``(keys, value)`` so a large group spans many tasks.
-    Running counts are taken inside each task's slice, offset by the counts of
-    earlier slices (a tiny per-slice table), and the one or two middle values
-    are picked. No task ever holds a whole group. NULLs are ignored; an even
-    count averages the middle two like ``median``.
+    ``column`` is one column (named ``name`` in the result) or a dict
+    ``{name: column}``; several columns are unpivoted into one value
+    histogram ``(keys, measure, value) -> count``, so one pass over ``df``
+    serves all of them. The histogram is combined map-side, then
+    range-partitioned on ``(keys, measure, value)`` so a large group spans
+    many tasks. Running counts are taken inside each task's slice, offset by
+    the counts of earlier slices (a tiny per-slice table), and the one or two
+    middle values are picked. No task ever holds a whole group. NULLs are
+    ignored; an even count averages the middle two like ``median``; a group
+    without values gets no row (or NULL when other measures have values).
     """
-    hist = (df.select(*keys, F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-            .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    ranged = hist.repartitionByRange(*keys, "_v").withColumn("_pid", F.spark_partition_id())
-    in_slice = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    columns = column if isinstance(column, dict) else {name: column}
+    measures = F.array(*[F.struct(F.lit(n).alias("_m"), F.col(c).cast("double").alias("_v"))
+                         for n, c in columns.items()])
+    stacked = df.select(*keys, F.inline(measures)).where(F.col("_v").isNotNull())
+    groups = [*keys, "_m"]
+    hist = stacked.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranged = hist.repartitionByRange(*groups, "_v").withColumn("_pid", F.spark_partition_id())
+    in_slice = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_run", F.sum("_c").over(in_slice))
-    slices = local.groupBy("_pid", *keys).agg(F.sum("_c").alias("_slice"))
-    by_group = Window.partitionBy(*keys)
+    slices = local.groupBy("_pid", *groups).agg(F.sum("_c").alias("_slice"))
+    by_group = Window.partitionBy(*groups)
     earlier = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("_pid", *keys,
+    offsets = slices.select("_pid", *groups,
                             F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_before"),
                             F.sum("_slice").over(by_group).alias("_n"))
-    joined = null_safe_join(local, offsets, ["_pid", *keys], "inner")
+    joined = null_safe_join(local, offsets, ["_pid", *groups], "inner")
     cum = F.col("_before") + F.col("_run")
     prev = cum - F.col("_c")
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.floor(F.col("_n") / 2) + 1
-    picked = joined.select(*keys,
+    picked = joined.select(*groups,
                            F.when((prev < k1) & (k1 <= cum), F.col("_v")).alias("_lo"),
                            F.when((prev < k2) & (k2 <= cum), F.col("_v")).alias("_hi"))
     picked = picked.where(F.col("_lo").isNotNull() | F.col("_hi").isNotNull())
     lo, hi = F.max("_lo"), F.max("_hi")
-    return picked.groupBy(*keys).agg((lo + (hi - lo) * 0.5).alias(name))
+    per_measure = picked.groupBy(*groups).agg((lo + (hi - lo) * 0.5).alias("_median"))
+    return per_measure.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_m") == n, F.col("_median"))).alias(n) for n in columns])
 
 
 def exact_median(column: str) -> Column:
@@ -98,9 +106,7 @@ def group_medians(df: DataFrame, keys: list[str], columns: dict[str, str],
     hot_b = bounded_broadcast(hot)
     cold = null_safe_join(df, hot_b, keys, "left_anti").groupBy(*keys).agg(*cold_aggs)
     hot_rows_df = null_safe_join(df, hot_b, keys, "left_semi")
-    parts = [ranked_medians(hot_rows_df, keys, c, n) for n, c in columns.items()]
-    hot_medians = reduce(lambda a, b: null_safe_join(a, b, keys, "full_outer"), parts)
-    hot_medians = null_safe_join(hot_b, hot_medians, keys, "left")
+    hot_medians = null_safe_join(hot_b, ranked_medians(hot_rows_df, keys, columns), keys, "left")
     return cold.unionByName(hot_medians.select(*keys, *columns.keys()))
 
 

@@ -43,11 +43,13 @@ def test_split_medians_match_brute_force(spark):
     values = st.one_of(st.none(), st.integers(-50, 50).map(float))
 
     @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-    @given(st.lists(st.tuples(keys, values), min_size=1, max_size=60))
+    @given(st.lists(st.tuples(keys, values, values), min_size=1, max_size=60))
     def check(rows):
-        df = spark.createDataFrame(rows, "k string, v double").repartition(3)
-        want = _brute_medians(rows)
-        got = {r["k"]: r["m"] for r in group_medians(df, ["k"], {"m": "v"}, hot_rows=5).collect()}
-        assert got == want
+        df = spark.createDataFrame(rows, "k string, v double, w double").repartition(3)
+        want_v = _brute_medians([(k, v) for k, v, _ in rows])
+        want_w = _brute_medians([(k, w) for k, _, w in rows])
+        got = {r["k"]: (r["mv"], r["mw"]) for r in
+               group_medians(df, ["k"], {"mv": "v", "mw": "w"}, hot_rows=5).collect()}
+        assert got == {k: (want_v[k], want_w[k]) for k in want_v}
 
     check()
