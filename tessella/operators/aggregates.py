@@ -93,21 +93,27 @@ def group_medians(df: DataFrame, keys: list[str], columns: dict[str, str],
                   sizes: DataFrame | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Exact medians ``{name: column}`` per group; NULL keys form groups.
 
-    ``sizes`` (keys + ``_rows``) may be passed when the caller already counted
-    the groups. Groups above ``hot_rows`` use :func:`ranked_medians`; the list
-    of such groups is bounded by ``total rows / hot_rows``.
+    ``sizes`` (keys + ``_rows``, ideally stored) may be passed when the caller
+    already counted the groups; otherwise they are counted once and stored,
+    since the checks and joins below read them several times. Groups above
+    ``hot_rows`` use :func:`ranked_medians`; the list of such groups is
+    bounded by ``total rows / hot_rows`` and broadcast only within the
+    broadcast bounds. When every group is hot, the in-memory pass is skipped.
     """
+    from tessella.session import materialize
     if sizes is None:
-        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > hot_rows).select(*keys)
+        sizes = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")), "median_group_sizes")
     cold_aggs = [exact_median(c).alias(n) for n, c in columns.items()]
     if not has_hot_groups(sizes, hot_rows):
         return df.groupBy(*keys).agg(*cold_aggs)
-    hot_b = bounded_broadcast(hot)
-    cold = null_safe_join(df, hot_b, keys, "left_anti").groupBy(*keys).agg(*cold_aggs)
-    hot_rows_df = null_safe_join(df, hot_b, keys, "left_semi")
-    hot_medians = null_safe_join(hot_b, ranked_medians(hot_rows_df, keys, columns), keys, "left")
-    return cold.unionByName(hot_medians.select(*keys, *columns.keys()))
+    hot = bounded_broadcast(sizes.where(F.col("_rows") > hot_rows).select(*keys))
+    hot_rows_df = null_safe_join(df, hot, keys, "left_semi")
+    hot_medians = null_safe_join(hot, ranked_medians(hot_rows_df, keys, columns), keys, "left")
+    hot_medians = hot_medians.select(*keys, *columns.keys())
+    if sizes.where(F.col("_rows") <= hot_rows).limit(1).count() == 0:
+        return hot_medians
+    cold = null_safe_join(df, hot, keys, "left_anti").groupBy(*keys).agg(*cold_aggs)
+    return cold.unionByName(hot_medians)
 
 
 def annual_mean(df: DataFrame, by: list[str], date: str, value: str) -> DataFrame:

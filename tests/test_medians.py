@@ -53,3 +53,10 @@ def test_split_medians_match_brute_force(spark):
         assert got == {k: (want_v[k], want_w[k]) for k in want_v}
 
     check()
+
+
+def test_all_groups_hot(spark):
+    rows = [("a", float(i)) for i in range(9)] + [("b", 1.0), ("b", None), ("b", 4.0)] + [(None, 2.0)] * 4
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: r["m"] for r in group_medians(df, ["k"], {"m": "v"}, hot_rows=0).collect()}
+    assert got == {"a": 4.0, "b": 2.5, None: 2.0}
