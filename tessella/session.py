@@ -40,6 +40,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 # Input bytes (as stored) per initial shuffle partition, and the widest shuffle allowed.
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 * 1024 * 1024
 MAX_SHUFFLE_PARTITIONS = 200_000
@@ -62,9 +68,7 @@ def widen_shuffles_for(spark: SparkSession, path: str,
                 and spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled", "true") == "true")
     if not adaptive:
         return current
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return current
     size = fs.getContentSummary(hpath).getLength()

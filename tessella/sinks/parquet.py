@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessella.session import file_system
+
 # Upper bound on rows per output file, so that a hot partition is split.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -54,19 +56,12 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], codec: str = "zst
     _writer(out, mode, codec, max_records).partitionBy(*by).parquet(path)
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
 def committed_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
     """Values of ``column`` whose ``column=value`` folder exists under ``path``.
 
     Only folder names are listed (bounded metadata); no data file is read.
     """
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return set()
     prefix = f"{column}="
@@ -79,7 +74,7 @@ def committed_partitions(spark: SparkSession, path: str, column: str) -> set[str
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
