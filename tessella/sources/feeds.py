@@ -54,8 +54,12 @@ def unpivot_measures(df: DataFrame, ids: list[str], column_map: dict[str, str],
 
 
 def split_lines(files: DataFrame, text: str = "value") -> DataFrame:
-    """``(record_id, source_file, line_no, line)`` from whole-file texts with a ``source_file`` column."""
-    parts = files.select("source_file", F.split(F.col(text), r"\r?\n").alias("_parts"))
+    """``(record_id, source_file, line_no, line)`` from whole-file texts with a ``source_file`` column.
+
+    For small texts already held whole (one row per file); large files should
+    go through :func:`read_jsonl_lines`, which never holds a file whole.
+    """
+    parts = files.select("source_file", F.split(F.col(text), r"\r\n|\r|\n").alias("_parts"))
     lines = parts.select("source_file", F.size("_parts").alias("_n"), F.posexplode("_parts").alias("_pos", "line"))
     # A final newline ends the last line; it does not open an empty one.
     lines = lines.where(~((F.col("line") == "") & (F.col("_pos") == F.col("_n") - 1)))
@@ -63,14 +67,52 @@ def split_lines(files: DataFrame, text: str = "value") -> DataFrame:
     return lines.select(F.xxhash64("source_file", "line_no").alias("record_id"), "source_file", "line_no", "line")
 
 
+def text_lines(df: DataFrame) -> DataFrame:
+    """Lines of Spark's line-based text source with what numbering them needs.
+
+    ``df`` is a batch or stream read by the ``text`` source; each row keeps
+    its file, the start of its file split and the split's line text.
+    """
+    return df.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_name").alias("source_file"),
+                     F.col("_metadata.file_block_start").alias("_block"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``(record_id, source_file, line_no, line)`` with exact 1-based line numbers per file.
+
+    Files are read in splits by many tasks, so no file is ever held whole.
+    ``monotonically_increasing_id`` numbers the rows of each partition
+    consecutively, and a split never spans partitions, so a line's place in
+    its split is its id minus the split's smallest id. A small aggregate (one
+    row per split) counts each split's lines; the lines of earlier splits of
+    the same file give the offset; that small table is stored, so the files
+    are read twice in all (once for the counts, once for the lines). Reading
+    the same files again yields the same splits and ids, so both reads agree.
+    """
+    from pyspark.sql.window import Window
+
+    from tessella.operators.joins import bounded_broadcast
+    from tessella.session import materialize
+    ided = lines.withColumn("_id", F.monotonically_increasing_id())
+    splits = ided.groupBy("_path", "_block").agg(F.min("_id").alias("_id0"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = materialize(splits.select("_path", "_block", "_id0",
+                                        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")),
+                          "line_offsets")
+    out = ided.join(bounded_broadcast(offsets), ["_path", "_block"], "inner")
+    line_no = (F.col("_before") + F.col("_id") - F.col("_id0") + 1).cast("long")
+    out = out.withColumn("line_no", line_no)
+    return out.select(F.xxhash64("source_file", "line_no").alias("record_id"), "source_file", "line_no", "line")
+
+
 def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(record_id, source_file, line_no, line)`` for every line of every JSON-lines file.
 
-    Each file is read whole by one task so that line numbers are exact; files
-    are spread over tasks. ``record_id`` is a 64-bit hash of file and line.
+    Lines end at ``\\n``, ``\\r\\n`` or ``\\r``; a final line break opens no empty
+    line. ``record_id`` is a 64-bit hash of file and line number.
     """
-    files = spark.read.text(path, wholetext=True).withColumn("source_file", F.col("_metadata.file_name"))
-    return split_lines(files)
+    return number_lines(text_lines(spark.read.text(path)))
 
 
 def read_saved_series(spark: SparkSession, path: str, names: DataFrame | None = None) -> DataFrame:

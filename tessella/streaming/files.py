@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessella.plans.records import quarantine, records_table
-from tessella.sources.feeds import split_lines
+from tessella.sources.feeds import number_lines, text_lines
 
 
 def ingest_new_jsonl(spark: SparkSession, source_dir: str, target: str, checkpoint: str) -> None:
@@ -16,11 +15,10 @@ def ingest_new_jsonl(spark: SparkSession, source_dir: str, target: str, checkpoi
     ``<target>/quarantine``. The checkpoint remembers which files were
     processed, so a rerun after a failure repeats only unfinished files.
     """
-    stream = (spark.readStream.format("text").option("wholetext", "true").load(source_dir)
-              .withColumn("source_file", F.col("_metadata.file_name")))
+    stream = text_lines(spark.readStream.format("text").load(source_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = split_lines(batch).persist()
+        lines = number_lines(batch).persist()
         records_table(lines).write.mode("append").parquet(f"{target}/records")
         quarantine(lines).write.mode("append").parquet(f"{target}/quarantine")
         lines.unpersist()

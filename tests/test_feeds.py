@@ -51,3 +51,24 @@ def test_saved_series(spark):
     assert sorted((p["series_code"], p["data"], p["valor"]) for p in pts) == [
         (433, "01/01/2024", "0,42"), (433, "01/02/2024", "-")]
     assert all(p["series_name"].startswith("Consumer") and p["captured_on"] is not None for p in pts)
+
+
+def test_line_numbers_exact_across_file_splits(spark):
+    # Made-up lines for the test: long enough that each file spans many small splits.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    expected = {}
+    for name, ending, n in [("a.jsonl", "\n", 400), ("b.jsonl", "\r\n", 250), ("c.jsonl", "\r", 30)]:
+        lines = [f'{{"PRONAC": "{name}-{i}", "pad": "{"x" * (i % 37)}"}}' if i % 11 else "" for i in range(n)]
+        with open(f"{root}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(ending.join(lines) + ending)
+        expected.update({(name, i + 1): line for i, line in enumerate(lines)})
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2k")
+    try:
+        df = read_jsonl_lines(spark, root)
+        assert df.rdd.getNumPartitions() > 3
+        got = {(r["source_file"], r["line_no"]): r["line"] for r in df.collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert got == expected
