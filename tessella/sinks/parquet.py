@@ -109,9 +109,11 @@ def write_snapshot(df: DataFrame, root: str, as_of, column: str = "snapshot_date
     """Store ``df`` as the dated version ``as_of`` under ``root`` and return it read back.
 
     Other dates stay readable and unchanged; publishing the same date again
-    replaces only that date.
+    replaces only that date. A snapshot holds one date, so hashing on the date
+    would put every row in one task; rebalancing lets adaptive execution split
+    a large snapshot over tasks of advisory size.
     """
     dated = df.withColumn(column, F.lit(as_of).cast("date"))
-    write_partitioned(dated, root, [column], cluster=True)
+    write_partitioned(dated, root, [column], cluster="balanced")
     spark = df.sparkSession
     return spark.read.parquet(root).where(F.col(column) == F.lit(as_of).cast("date"))
