@@ -156,3 +156,23 @@ def test_concentration_sums_each_member_first(spark):
     got = {r["g"]: (r["n_partners"], r["total"], r["hhi"]) for r in concentration_index(df, ["g"], "v", "m").collect()}
     assert got["e"] == (2, 8.0, 0.5)
     assert got["z"] == (2, 0.0, None)
+
+
+def test_derived_component_from_published_totals(spark):
+    from tessella.operators.joins import derive_component
+    df = spark.createDataFrame([("2020", "total", 685133.0), ("2020", "services", 417851.0),
+                                ("2021", "total", 10.0), ("2022", "services", 1.0)], "year string, item string, v double")
+    got = {r["year"]: (r["item"], r["v"], r["is_derived"]) for r in
+           derive_component(df, ["year"], "item", "total", "services", "goods", "v").collect()}
+    assert got == {"2020": ("goods", 267282.0, True), "2021": ("goods", None, True), "2022": ("goods", None, True)}
+
+
+def test_parts_against_published_total_and_largest_share(spark):
+    from tessella.operators.quality import check_totals
+    from tessella.operators.windows import share_of_total
+    parts = spark.createDataFrame([("g", "a", 12590.0), ("g", "b", 727.0), ("g", "c", 219.0), ("g", "d", 208.0),
+                                   ("g", "e", 231.0)], "g string, part string, v double")
+    t = check_totals(parts, ["g"], "v", 13970.0, 10.0).first()
+    assert (t["parts_sum"], t["residual"], t["passed"]) == (13975.0, -5.0, True)
+    top = share_of_total(parts, ["g"], "v").orderBy(F.col("share_pct").desc()).first()
+    assert (top["part"], round(top["share_pct"], 1)) == ("a", 90.1)
