@@ -22,7 +22,7 @@ from tessella.operators.aggregates import HOT_GROUP_ROWS, exact_median, group_me
 from tessella.operators.filters import project_contract, require_columns
 from tessella.operators.joins import attach_counts, bounded_broadcast, fits_broadcast, null_safe_join
 from tessella.operators.quality import check_unique, report_from_rules, require_passed
-from tessella.session import materialize, read_table
+from tessella.session import intermediates, materialize, read_table
 
 # The 31 columns a job file must carry, in the order they are published.
 JOB_COLUMNS = [
@@ -197,16 +197,20 @@ def publish_panel(spark: SparkSession, jobs: DataFrame, establishments: DataFram
     """Build, check, write partitioned by year, and read the panel back.
 
     The panel is stored in the shared folder so that the checks and the
-    write reuse one computation and a lost executor does not replay the scan.
+    write reuse one computation and a lost executor does not replay the scan;
+    that table and the panel's other intermediates are removed once the
+    published table is written.
     """
-    panel = materialize(build_panel(jobs, establishments, industries, occupations), "panel_checked")
-    n_cut_a = flag_cuts(with_codes(jobs, occupation=None), industries, None).where(F.col("is_cut_a")).count()
-    require_passed(panel_quality_report(panel, n_cut_a), "panel checks")
     from tessella.sinks.parquet import write_partitioned
-    write_partitioned(panel, target, ["year"], cluster=True)
+    with intermediates(spark):
+        panel = materialize(build_panel(jobs, establishments, industries, occupations), "panel_checked")
+        n_cut_a = flag_cuts(with_codes(jobs, occupation=None), industries, None).where(F.col("is_cut_a")).count()
+        require_passed(panel_quality_report(panel, n_cut_a), "panel checks")
+        write_partitioned(panel, target, ["year"], cluster=True)
+        types = {c: panel.schema[c].dataType for c in PANEL_COLUMNS}
     back = spark.read.parquet(target)
     back.count()
-    return back.select(*[F.col(c).cast(panel.schema[c].dataType) for c in PANEL_COLUMNS])
+    return back.select(*[F.col(c).cast(types[c]) for c in PANEL_COLUMNS])
 
 
 def employment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,8 +313,9 @@ def refresh_panel_years(spark: SparkSession, jobs: DataFrame, establishments: Da
                        cluster="balanced")
     replace_partitions(build_establishment_extract(e, industries), outputs["establishments_extract"], ["year"],
                        cluster="balanced")
-    panel = build_panel(j, e, industries, occupations)
-    replace_partitions(panel, outputs["panel"], ["year"], cluster=True)
+    with intermediates(spark):
+        panel = build_panel(j, e, industries, occupations)
+        replace_partitions(panel, outputs["panel"], ["year"], cluster=True)
     for path in markers.values():
         mark_finished(spark, path, "year", todo)
     return todo

@@ -35,10 +35,12 @@ def dated_panel_snapshots(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     same date again replaces only that date.
     """
     from tessella.plans.microdata import PANEL_KEYS, build_panel, read_microdata
+    from tessella.session import intermediates
     from tessella.sinks.parquet import write_snapshot
-    panel = build_panel(*read_microdata(spark, data_dir)).select(*PANEL_KEYS, "n_jobs")
     root = root or scratch_location(spark, "panel_snapshots")
-    back = write_snapshot(panel, root, as_of)
+    with intermediates(spark):
+        panel = build_panel(*read_microdata(spark, data_dir)).select(*PANEL_KEYS, "n_jobs")
+        back = write_snapshot(panel, root, as_of)
     return back.select(*[F.col(c) for c in PANEL_SNAPSHOT_COLUMNS]).withColumn("year", F.col("year").cast("int"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import tempfile
 import uuid
 
@@ -104,19 +106,48 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+# Intermediate tables stored by ``materialize`` inside the innermost open ``intermediates`` scope.
+_STORED: contextvars.ContextVar[list | None] = contextvars.ContextVar("tessella_stored", default=None)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared folder and read it back.
 
     This cuts the lineage like a reliable checkpoint and survives lost
     executors, but computes ``df`` once (an eager ``checkpoint()`` computes it
     twice unless it is also cached), and later readers get column pruning and
-    filter pushdown on the stored table.
+    filter pushdown on the stored table. Inside an :func:`intermediates` scope
+    the table is removed when the scope closes.
     """
     path = scratch_location(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
+    stored = _STORED.get()
+    if stored is not None:
+        stored.append(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextlib.contextmanager
+def intermediates(spark: SparkSession):
+    """Remove, on exit, the intermediate tables this run stored inside the scope.
+
+    Only folders created by :func:`materialize` within the scope (each under a
+    fresh, unique name) are removed; nothing that came from an argument, a
+    setting or the data is touched. Frames returned from the scope must not
+    read those tables, so jobs open it around their intermediate steps and
+    return frames read from their published output.
+    """
+    stored: list = []
+    token = _STORED.set(stored)
+    try:
+        yield
+    finally:
+        _STORED.reset(token)
+        for path in stored:
+            fs, hpath = file_system(spark, path)
+            fs.delete(hpath, True)
+
+
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -74,3 +74,22 @@ def test_schema_drift_fails_then_evolves(spark, sf0001):
     assert cur.count() == jobs.count()
     assert cur.where("ano <= 2016 AND idade IS NOT NULL").count() == 0
     assert spark.read.parquet(f"{root}/version=1").count() == jobs.where("ano <= 2016").count()
+
+
+def test_intermediates_are_removed_after_publishing(spark, sf0001):
+    import os
+
+    from tessella.plans.microdata import employment_panel
+    from tessella.session import intermediates, materialize, shared_root
+    with intermediates(spark):
+        t = materialize(spark.range(5), "scratch_table")
+        folder = os.path.dirname(t.inputFiles()[0].removeprefix("file:"))
+        assert t.count() == 5 and os.path.isdir(folder)
+    assert not os.path.exists(folder)
+    root = shared_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    panel = employment_panel(spark, sf0001)
+    assert panel.count() > 0
+    made = set(os.listdir(root)) - before
+    assert [m for m in made if m.startswith("employment_panel-")] and not [
+        m for m in made if m.startswith(("panel_cut_a_rows-", "panel_checked-", "panel_counts-"))]
