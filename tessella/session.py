@@ -120,10 +120,10 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     the table is removed when the scope closes.
     """
     path = scratch_location(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
     stored = _STORED.get()
     if stored is not None:
-        stored.append(path)
+        stored.append(path)  # registered first, so a failed write leaves nothing behind either
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
