@@ -28,3 +28,19 @@ def test_scan_pushes_filters_and_prunes(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(product), IsNotNull(flow_label), EqualTo(product,CER000)" in plan
     assert "ReadSchema: struct<year:bigint,economy:string,partner:string,flow:string,flow_label:string," in plan
+
+
+def test_analyst_scan_quotes_names_exactly(spark):
+    from tessella.session import scratch_location
+    path = scratch_location(spark, "analyst_table")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        spark.createDataFrame([("BRA", "Brazil", 2020, 1.0, 7), ("ARG", "Argentina", 2020, 2.0, 8),
+                               ("BRA", "Brazil", 2021, 3.0, 9)],
+                              "`Economy Code` string, `Economy Label` string, Year int, value double, year int"
+                              ).write.parquet(path)
+        df = trade.analyst_scan(spark, path, ["Economy Label", "Year", "value"], {"Economy Code": "BRA", "Year": 2020})
+        assert df.columns == ["Economy Label", "Year", "value"]
+        assert [tuple(r) for r in df.collect()] == [("Brazil", 2020, 1.0)]
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
