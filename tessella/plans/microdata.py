@@ -145,7 +145,7 @@ def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFram
                  "valor_remuneracao_media", "valor_remuneracao_dezembro", "quantidade_horas_contratadas",
                  "idade", "sexo", "raca_cor", "tipo_vinculo", "indicador_trabalho_intermitente",
                  "indicador_trabalho_parcial")
-    j = materialize(j, "panel_cut_a_rows")
+    j = materialize(j, "panel_cut_a_rows", rebalance=True)
     counts = [
         F.count(F.lit(1)).alias("n_jobs"), F.count_if(F.col("is_cut_b")).alias("n_jobs_cut_b"),
         share_of("sexo", WOMEN_CODES).alias("share_women"),

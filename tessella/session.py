@@ -110,20 +110,22 @@ def shared_root(spark: SparkSession) -> str:
 _STORED: contextvars.ContextVar[list | None] = contextvars.ContextVar("tessella_stored", default=None)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, rebalance: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared folder and read it back.
 
     This cuts the lineage like a reliable checkpoint and survives lost
     executors, but computes ``df`` once (an eager ``checkpoint()`` computes it
     twice unless it is also cached), and later readers get column pruning and
-    filter pushdown on the stored table. Inside an :func:`intermediates` scope
-    the table is removed when the scope closes.
+    filter pushdown on the stored table. ``rebalance`` suits a filtered scan:
+    without it every input task writes its own small file; with it adaptive
+    execution gathers the rows into files of its advisory size. Inside an
+    :func:`intermediates` scope the table is removed when the scope closes.
     """
     path = scratch_location(df.sparkSession, name)
     stored = _STORED.get()
     if stored is not None:
         stored.append(path)  # registered first, so a failed write leaves nothing behind either
-    df.write.option("compression", "zstd").parquet(path)
+    (df.hint("rebalance") if rebalance else df).write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
