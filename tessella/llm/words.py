@@ -51,6 +51,8 @@ _FOLDED[65:91] += 32
 _BYTE_VALUES = mix((_FOLDED + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SPACES)] = False
+#: Word bytes when punctuation separates words too: ASCII letters and digits, and everything beyond ASCII.
+ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
 class Words(NamedTuple):
@@ -78,8 +80,8 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.
         first = last
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Hash every word of a string column; null texts have no words."""
+def split_words(texts: pa.Array, word_bytes: np.ndarray = _IS_WORD) -> Words:
+    """Hash every word (run of ``word_bytes``) of a string column; null texts have no words."""
     if texts.null_count:
         texts = texts.fill_null("")
     if not len(texts):
@@ -89,7 +91,7 @@ def split_words(texts: pa.Array) -> Words:
         return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    inside = _IS_WORD[data]
+    inside = word_bytes[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
