@@ -1,7 +1,7 @@
 """Vectorised word hashing over Arrow text columns.
 
 A word is a maximal run of characters other than ASCII white space; A-Z count
-as lower case. Hashes are 64-bit, the same in every process, and computed with
+as lower case unless asked otherwise. Hashes are 64-bit, the same in every process, and computed with
 whole-array arithmetic: a rolling sum over the bytes of a column gives the
 hash of every word, and a rolling sum over the words the hash of every window.
 """
@@ -49,6 +49,7 @@ _WORD_POWERS = _Powers(0xD6E8FEB86659FD93)
 _FOLDED = np.arange(256)
 _FOLDED[65:91] += 32
 _BYTE_VALUES = mix((_FOLDED + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_EXACT_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SPACES)] = False
 #: Word bytes when punctuation separates words too: ASCII letters and digits, and everything beyond ASCII.
@@ -80,8 +81,9 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.
         first = last
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = _IS_WORD) -> Words:
+def split_words(texts: pa.Array, word_bytes: np.ndarray = _IS_WORD, fold_case: bool = True) -> Words:
     """Hash every word (run of ``word_bytes``) of a string column; null texts have no words."""
+    values = _BYTE_VALUES if fold_case else _EXACT_VALUES
     if texts.null_count:
         texts = texts.fill_null("")
     if not len(texts):
@@ -107,7 +109,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = _IS_WORD) -> Words:
         piece = data[base:ends[upto - 1]]
         up, down = _BYTE_POWERS.upto(len(piece) + 1)
         sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[piece] * up[:-1], out=sums[1:])
+        np.cumsum(values[piece] * up[:-1], out=sums[1:])
         s, e = starts[at:upto] - base, ends[at:upto] - base
         hashes[at:upto] = mix((sums[e] - sums[s]) * down[s])
         at = upto
