@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessella.llm.filters import hash_filter, may_contain
 from tessella.llm.graph import components
 from tessella.llm.words import chunks, mix, split_words, window_hashes
 from tessella.session import materialize, table_path
@@ -80,13 +81,15 @@ def _sketches(batches, width: int, bins: int, band_rows: int):
             ["doc_id", "text_hash", "n_shingles", "node", "bands"])
 
 
-def _sets(batches, width: int):
+def _sets(batches, width: int, wanted):
+    """Shingle sets of the texts that ``wanted``, a filter of text hashes, lets pass."""
     for batch in batches:
+        passed = may_contain(wanted.value, np.asarray(batch.column("text_hash")))
+        batch = batch.filter(pa.array(passed))
         sets = list(shingle_sets(batch.column("text"), width))
-        keep = [name for name in batch.schema.names if name != "text"]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(name) for name in keep] + [pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-            [*keep, "items"])
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+            ["doc_id", "text_hash", "items"])
 
 
 def exact_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -171,12 +174,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bins: in
               .withColumn("cell", F.explode(F.when(F.col("blocks") == 1, whole).otherwise(crossed)))
               .select("node", "cell", F.col("first.doc_id").alias("first_id"),
                       F.col("first.text_hash").alias("first_hash")))
-    wanted = placed.groupBy("node", "first_id", "first_hash").agg(F.collect_list("cell").alias("cells"))
-    sets = (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_id"]) & (texts["text_hash"] == wanted["first_hash"]))
-            .select("node", "cells", "text")
-            .mapInArrow(lambda batches: _sets(batches, width),
-                        "node long, cells array<struct<group: long, i: int, j: int>>, items array<long>"))
-    links = (sets.select("node", "items", F.explode("cells").alias("cell"))
+    wanted = materialize(placed.groupBy("node", "first_id", "first_hash").agg(F.collect_list("cell").alias("cells")), "cells")
+    passing = docs.sparkSession.sparkContext.broadcast(hash_filter(wanted, "first_hash"))
+    sets = texts.mapInArrow(lambda batches: _sets(batches, width, passing), "doc_id long, text_hash long, items array<long>")
+    links = (sets.join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
+             .select("node", "items", F.explode("cells").alias("cell"))
              .groupBy("cell").applyInPandas(lambda cell: _cell_links(cell, percent), "a long, b long"))
     found = components(materialize(links, "links"))
 
