@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessella.llm.filters import FILTER_BITS, hash_filter, may_contain
 from tessella.llm.words import ALPHANUMERIC, chunks, mix, split_words
 from tessella.session import materialize, table_path
 
 #: Positions that count; every mask spans 12 words.
 MASKS = ("110110100111", "111001011011", "101111001101")
 MIN_WORDS = 12
-FILTER_BITS = 24   # a filter of 2 MB, whatever the benchmark's size
 _MISMATCH = 4      # equal words that outweigh a replaced one: overlaps are at least 80% equal
 
 
@@ -37,11 +37,6 @@ def _seeds(words, mask: str) -> tuple[np.ndarray, np.ndarray]:
     return whole, mix(total[whole])
 
 
-def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    low = np.uint64((1 << FILTER_BITS) - 1)
-    return (hashes & low).astype(np.int64), ((hashes >> np.uint64(FILTER_BITS)) & low).astype(np.int64)
-
-
 def _benchmark(batches, masks):
     for batch in batches:
         texts, words, keys, places = batch.column("text"), [], [], []
@@ -58,7 +53,6 @@ def _benchmark(batches, masks):
 
 def _regions(batches, masks, packed):
     """Stretches of documents with seeds that the filter lets pass."""
-    known = np.unpackbits(np.frombuffer(packed.value, np.uint8)).view(bool)
     span = len(masks[0])
     for batch in batches:
         out = [[], [], [], [], []]
@@ -67,9 +61,8 @@ def _regions(batches, masks, packed):
             found = []
             for mask in masks:
                 at, hashes = _seeds(words, mask)
-                one, two = _slots(hashes)
-                passed = np.flatnonzero(known[one])
-                passed = passed[known[two[passed]]]
+                passed = np.flatnonzero(may_contain(packed.value, hashes))
+                passed = passed[may_contain(packed.value, hashes[passed] >> np.uint64(FILTER_BITS))]
                 found.append((at[passed], hashes[passed]))
             at, hashes = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(at, kind="stable")
@@ -124,12 +117,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
                         .mapInArrow(lambda b: _benchmark(b, masks),
                                     "item_id long, words array<long>, keys array<long>, places array<long>")
                         .withColumn("item", F.monotonically_increasing_id()), "benchmark-seeds")
-    low = (1 << FILTER_BITS) - 1
-    slots = items.select(F.explode("keys").alias("k")).select(F.explode(F.array(
-        F.col("k").bitwiseAND(low).cast("int"), F.shiftrightunsigned("k", FILTER_BITS).bitwiseAND(low).cast("int"))).alias("slot"))
-    known = np.zeros(1 << FILTER_BITS, np.uint8)
-    known[np.asarray(slots.distinct().toArrow().column("slot"))] = 1
-    packed = docs.sparkSession.sparkContext.broadcast(np.packbits(known).tobytes())
+    keys = items.select(F.explode("keys").alias("k"))
+    packed = docs.sparkSession.sparkContext.broadcast(hash_filter(keys, "k", F.shiftrightunsigned("k", FILTER_BITS)))
 
     regions = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
                           .mapInArrow(lambda b: _regions(b, masks, packed),

@@ -173,7 +173,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, min_docs: int = MIN_D
     strip = F.arrow_udf(lambda texts, keys: _strip(texts, keys, min_chars),
                         "text string, n_lines long, n_dropped long")
     rows = docs.select(F.struct("*").alias("row"))
-    return (rows.join(drops, F.col("row.doc_id").cast("long").eqNullSafe(drops["doc_id"]), "left")
+    return (rows.join(drops.hint("merge"), F.col("row.doc_id").cast("long").eqNullSafe(drops["doc_id"]), "left")
             .select("row", strip(F.col("row.text").cast("string"), F.col("drop")).alias("stripped")))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.session import materialize, scratch_location, table_path
@@ -74,41 +74,42 @@ def reachable(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
         reached, jump = more, jump[jump]
 
 
-def _chain(file: pd.DataFrame) -> pd.DataFrame:
-    file = file.sort_values("offset")
-    real = reachable(file["offset"].to_numpy(), file["successor"].to_numpy())
+def _exceptions(file: pd.DataFrame) -> pd.DataFrame:
+    """Stretches of a file that aren't a whole record each, with the place of the record they belong to (-1: none)."""
+    file = file.sort_values("place")
+    place, size = file["place"].to_numpy(), file["size"].to_numpy() + len(MARK)
+    offset = np.cumsum(size) - size - len(MARK)   # a stretch begins after its marker
+    successor = np.where(file["length"] < 0, -1, offset + len(MARK) + file["head"].to_numpy() + file["length"].to_numpy() + len(_END))
+    real = np.concatenate(([False], reachable(offset[1:], successor[1:])))
     owner = np.maximum.accumulate(np.where(real, np.arange(len(file)), -1))
-    return file[["file", "offset"]].assign(record=np.where(owner < 0, -1, file["offset"].to_numpy()[owner]))
+    alone = real & np.append(owner[1:] != owner[:-1], True)
+    return pd.DataFrame({"at": place, "record": np.where(owner < 0, -1, place[owner])})[~alone]
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the WARC files under ``path``: ``file``, ``record`` (offset), ``header`` and ``payload``, both text.
+    """Records of the WARC files under ``path``: ``header`` and ``payload``, both text.
 
-    A file's candidates are chained in one task, which sees two numbers for each.
+    One task chains a file's candidates, of which it sees only sizes. Texts move
+    only for records that contain the marker.
     """
-    pieces = (spark.read.option("lineSep", MARK).text(path)
-              .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place"), "value"))
-    # Every stretch but a file's last is followed by a marker; the first is the empty one before the first marker.
-    order = Window.partitionBy("file").orderBy("place")
     head = F.instr("value", _END)
-    stored = materialize(pieces.withColumn("end", F.sum(F.octet_length("value") + len(MARK)).over(order)), "archive")
-    stored = (stored.withColumn("offset", F.col("end") - F.octet_length("value") - 2 * len(MARK)).where("offset >= 0")
-              .withColumn("header", F.when(head > 0, F.substring("value", F.lit(1), head - 1)).otherwise("")))
+    pieces = materialize(
+        spark.read.option("lineSep", MARK).text(path)
+        .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place"), "value",
+                F.when(head > 0, F.substring("value", F.lit(1), head - 1)).otherwise("").alias("header")), "archive")
     length = F.regexp_extract("header", r"(?i)(?:^|\r\n)Content-Length: *(\d{1,15})(?:\r\n|$)", 1)
-    successor = F.when(length != "", F.col("offset") + len(MARK) + F.octet_length("header") + 2 * len(_END)
-                       + F.nullif(length, F.lit("")).cast("long")).otherwise(-1)
-    chained = (stored.select("file", "offset", successor.alias("successor")).groupBy("file")
-               .applyInPandas(_chain, "file string, offset long, record long").where("record >= 0"))
-    owned = stored.select("file", "offset", "value", "header").join(chained, ["file", "offset"])
-    split = Window.partitionBy("file", "record")
-    whole = owned.withColumn("pieces", F.count("*").over(split))
-    joined = (whole.where("pieces > 1").groupBy("file", "record")
-              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("offset", "value"))), lambda p: p["value"]), MARK).alias("value"),
-                   F.min_by("header", "offset").alias("header")))
-    records = whole.where("pieces = 1").select("file", "record", "value", "header").unionByName(joined)
+    exceptions = materialize(
+        pieces.select("file", "place", F.octet_length("value").cast("long").alias("size"),
+                      (F.octet_length("header") + len(_END)).cast("long").alias("head"),
+                      F.coalesce(F.nullif(length, F.lit("")).cast("long"), F.lit(-1)).alias("length"))
+        .groupBy("file").applyInPandas(_exceptions, "at long, record long"), "archive-exceptions")
+    joined = (pieces.join(exceptions.where("record >= 0"), F.col("place") == F.col("at")).groupBy("record")
+              .agg(F.min_by("header", "place").alias("header"), F.array_join(F.transform(
+                  F.array_sort(F.collect_list(F.struct("place", "value"))), lambda p: p["value"]), MARK).alias("value")))
+    records = (pieces.join(exceptions, F.col("place") == F.col("at"), "left_anti").select("header", "value")
+               .unionByName(joined.select("header", "value")))
     begin = F.length("header") + len(_END)
-    return records.select("file", "record", "header",
-                          F.substring("value", begin + 1, F.length("value") - begin - len(_END)).alias("payload"))
+    return records.select("header", F.substring("value", begin + 1, F.length("value") - begin - len(_END)).alias("payload"))
 
 
 def header_field(name: str):
