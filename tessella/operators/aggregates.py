@@ -1,10 +1,9 @@
 """Aggregations.
 
 Exact medians are the one aggregate whose state grows with a group: Spark's
-``median`` keeps each group's distinct values in memory. Groups above a row
-bound are therefore routed to a distributed rank selection that range-partitions
-the group's value histogram across many tasks (``ranked_medians``); the other
-groups use the in-memory aggregate. Everything else here is an algebraic
+``median`` keeps each group's distinct values in memory. They are therefore
+computed by a distributed rank selection that range-partitions the value
+histogram of all groups across many tasks (``ranked_medians``). Everything else here is an algebraic
 aggregate with map-side partial aggregation, so a hot key costs no more than
 any other.
 """
@@ -15,10 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessella.operators.joins import bounded_broadcast, null_safe_join
-
-# Groups with more rows than this get their medians by distributed selection.
-HOT_GROUP_ROWS = 2_000_000
+from tessella.operators.joins import null_safe_join
+from tessella.session import materialize
 
 
 def share_of(column, values) -> Column:
@@ -55,7 +52,9 @@ def ranked_medians(df: DataFrame, keys: list[str], column: str | dict[str, str],
     stacked = df.select(*keys, F.inline(measures)).where(F.col("_v").isNotNull())
     groups = [*keys, "_m"]
     hist = stacked.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = hist.repartitionByRange(*groups, "_v").withColumn("_pid", F.spark_partition_id())
+    # Stored once: the running counts and the slice totals below must see the same slices.
+    ranged = materialize(hist.repartitionByRange(*groups, "_v").withColumn("_pid", F.spark_partition_id()),
+                         "median_histogram")
     in_slice = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_run", F.sum("_c").over(in_slice))
     slices = local.groupBy("_pid", *groups).agg(F.sum("_c").alias("_slice"))
@@ -79,41 +78,10 @@ def ranked_medians(df: DataFrame, keys: list[str], column: str | dict[str, str],
         *[F.max(F.when(F.col("_m") == n, F.col("_median"))).alias(n) for n in columns])
 
 
-def exact_median(column: str) -> Column:
-    """Spark's exact in-memory median of a column read as double (NULLs ignored)."""
-    return F.median(F.col(column).cast("double"))
-
-
-def has_hot_groups(sizes: DataFrame, hot_rows: int = HOT_GROUP_ROWS, rows: str = "_rows") -> bool:
-    """Whether any group of ``sizes`` (keys + row count) holds more than ``hot_rows`` rows."""
-    return sizes.where(F.col(rows) > hot_rows).limit(1).count() > 0
-
-
-def group_medians(df: DataFrame, keys: list[str], columns: dict[str, str],
-                  sizes: DataFrame | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Exact medians ``{name: column}`` per group; NULL keys form groups.
-
-    ``sizes`` (keys + ``_rows``, ideally stored) may be passed when the caller
-    already counted the groups; otherwise they are counted once and stored,
-    since the checks and joins below read them several times. Groups above
-    ``hot_rows`` use :func:`ranked_medians`; the list of such groups is
-    bounded by ``total rows / hot_rows`` and broadcast only within the
-    broadcast bounds. When every group is hot, the in-memory pass is skipped.
-    """
-    from tessella.session import materialize
-    if sizes is None:
-        sizes = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")), "median_group_sizes")
-    cold_aggs = [exact_median(c).alias(n) for n, c in columns.items()]
-    if not has_hot_groups(sizes, hot_rows):
-        return df.groupBy(*keys).agg(*cold_aggs)
-    hot = bounded_broadcast(sizes.where(F.col("_rows") > hot_rows).select(*keys))
-    hot_rows_df = null_safe_join(df, hot, keys, "left_semi")
-    hot_medians = null_safe_join(hot, ranked_medians(hot_rows_df, keys, columns), keys, "left")
-    hot_medians = hot_medians.select(*keys, *columns.keys())
-    if sizes.where(F.col("_rows") <= hot_rows).limit(1).count() == 0:
-        return hot_medians
-    cold = null_safe_join(df, hot, keys, "left_anti").groupBy(*keys).agg(*cold_aggs)
-    return cold.unionByName(hot_medians)
+def group_medians(df: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
+    """Exact medians ``{name: column}`` per group; NULL keys form groups, groups without values get NULL."""
+    groups = df.select(*keys).distinct()
+    return null_safe_join(groups, ranked_medians(df, keys, columns), keys, "left").select(*keys, *columns)
 
 
 def annual_mean(df: DataFrame, by: list[str], date: str, value: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessella.functions.codes import code_prefix, pad_code
 from tessella.functions.numbers import truncated_int
-from tessella.operators.aggregates import HOT_GROUP_ROWS, exact_median, group_medians, has_hot_groups, share_of
+from tessella.operators.aggregates import group_medians, ranked_medians, share_of
 from tessella.operators.filters import project_contract, require_columns
 from tessella.operators.joins import attach_counts, bounded_broadcast, fits_broadcast, null_safe_join
 from tessella.operators.quality import check_unique, report_from_rules, require_passed
@@ -117,17 +117,14 @@ def cut_a_establishments(establishments: DataFrame, industries: DataFrame,
 
 
 def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFrame,
-                occupations: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                occupations: DataFrame) -> DataFrame:
     """The employment panel as a plan (no write).
 
     The cut-A rows, projected to the columns the panel uses, are stored in the
-    shared folder first: they are a small share of all jobs, and the group-size
-    check and the aggregates read them instead of scanning the job table again.
-    When no group holds more than ``hot_rows`` rows, counts, shares and exact
-    medians are one aggregate. Otherwise counts and shares (algebraic, with
-    map-side partial aggregation) are stored, and the medians of the hot groups
-    are computed by distributed selection (see ``group_medians``) and joined
-    back. Establishments are counted per key before the null-safe join, and
+    shared folder first: they are a small share of all jobs, and the aggregates
+    read them instead of scanning the job table again. Counts and shares are
+    algebraic, with map-side partial aggregation; exact medians come from
+    distributed selection (see ``ranked_medians``) and are joined to them. Establishments are counted per key before the null-safe join, and
     the class domain is looked up after aggregation, so every join sees one
     row per key on each side.
     """
@@ -156,14 +153,7 @@ def build_panel(jobs: DataFrame, establishments: DataFrame, industries: DataFram
     ]
     medians = {"median_pay": "valor_remuneracao_media", "median_pay_december": "valor_remuneracao_dezembro",
                "median_hours": "quantidade_horas_contratadas", "median_age": "idade"}
-    sizes = j.groupBy(*PANEL_KEYS).agg(F.count(F.lit(1)).alias("_rows"))
-    if not has_hot_groups(sizes, hot_rows):
-        panel = j.groupBy(*PANEL_KEYS).agg(*counts, *[exact_median(c).alias(n) for n, c in medians.items()])
-    else:
-        main = materialize(j.groupBy(*PANEL_KEYS).agg(*counts), "panel_counts")
-        med = group_medians(j, PANEL_KEYS, medians, sizes=main.select(*PANEL_KEYS, F.col("n_jobs").alias("_rows")),
-                            hot_rows=hot_rows)
-        panel = null_safe_join(main, med, PANEL_KEYS, "left")
+    panel = null_safe_join(j.groupBy(*PANEL_KEYS).agg(*counts), ranked_medians(j, PANEL_KEYS, medians), PANEL_KEYS, "left")
     panel = attach_counts(panel, cut_a_establishments(establishments, industries, classes), PANEL_KEYS,
                           "n_establishments")
     domains = dim.select("class_code", "domain")
@@ -206,10 +196,12 @@ def publish_panel(spark: SparkSession, jobs: DataFrame, establishments: DataFram
         panel = materialize(build_panel(jobs, establishments, industries, occupations), "panel_checked")
         n_cut_a = flag_cuts(with_codes(jobs, occupation=None), industries, None).where(F.col("is_cut_a")).count()
         require_passed(panel_quality_report(panel, n_cut_a), "panel checks")
-        write_partitioned(panel, target, ["year"], cluster=True)
+        write_partitioned(panel, target, ["year"], cluster="balanced")
         types = {c: panel.schema[c].dataType for c in PANEL_COLUMNS}
+        built = panel.count()
     back = spark.read.parquet(target)
-    back.count()
+    if (stored := back.count()) != built:
+        raise RuntimeError(f"{target} holds {stored} of {built} panel rows")
     return back.select(*[F.col(c).cast(types[c]) for c in PANEL_COLUMNS])
 
 
@@ -285,39 +277,40 @@ def cultural_establishments_extract(spark: SparkSession, data_dir: str) -> DataF
 
 def refresh_panel_years(spark: SparkSession, jobs: DataFrame, establishments: DataFrame, industries: DataFrame,
                         occupations: DataFrame, target: str, refresh: bool = False,
-                        row_limit: int | None = None) -> list[int]:
+                        row_limit: int | None = None, years: list[int] | None = None) -> list[int]:
     """Rebuild only the unfinished years of the panel and both extracts under ``target``.
 
-    A year is finished when all three outputs are committed for it; each
-    output records its finished years in a marker table written after its
-    data, because a year may legitimately have no rows in one output. Unfinished
-    years (or all years with ``refresh``) are rebuilt and replace exactly their
-    own partitions through dynamic overwrite; finished years are neither read
-    (the year filter prunes them from the scan) nor rewritten. The extracts
-    are written before the panel, so a stop part-way leaves the year
-    unfinished and a restart repeats it. A ``row_limit`` trial never writes to
-    ``target``: it returns nothing and writes nothing.
+    A year is finished when every output has its partition and a marker says
+    so. Years to rebuild (unfinished ones, or all with ``refresh``) lose that
+    marker first and get it back last, so a restart after a stop part-way
+    repeats them. They replace exactly their own partitions; a year without
+    rows in an output gets an empty one. Finished years are neither read nor
+    rewritten; pass ``years`` to spare the scan that lists them. With a
+    ``row_limit`` the build runs on so many jobs and writes to a scratch
+    location instead of ``target``.
     """
+    from tessella.session import scratch_location
     from tessella.sinks.parquet import mark_finished, replace_partitions, unfinished_values
     if row_limit is not None:
-        return []
+        jobs, target = jobs.limit(row_limit), scratch_location(spark, "trial_build")
     outputs = {name: f"{target.rstrip('/')}/{name}" for name in ("jobs_extract", "establishments_extract", "panel")}
-    markers = {name: f"{target.rstrip('/')}/_finished_{name}" for name in outputs}
-    years = [r[0] for r in jobs.select(F.col("ano").cast("int")).distinct().collect()]
-    todo = unfinished_values(spark, list(markers.values()), "year", years, refresh)
+    marker = f"{target.rstrip('/')}/_finished_years"
+    if years is None:
+        years = [r[0] for r in jobs.select(F.col("ano").cast("int")).distinct().collect()]
+    todo = unfinished_values(spark, list(outputs.values()), marker, "year", years, refresh)
     if not todo:
         return []
+    mark_finished(spark, marker, "year", todo, finished=False)
     j = jobs.where(F.col("ano").isin(todo))
     e = establishments.where(F.col("ano").isin(todo))
     replace_partitions(build_job_extract(j, industries, occupations), outputs["jobs_extract"], ["year"],
-                       cluster="balanced")
+                       values=todo, cluster="balanced")
     replace_partitions(build_establishment_extract(e, industries), outputs["establishments_extract"], ["year"],
-                       cluster="balanced")
+                       values=todo, cluster="balanced")
     with intermediates(spark):
         panel = build_panel(j, e, industries, occupations)
-        replace_partitions(panel, outputs["panel"], ["year"], cluster=True)
-    for path in markers.values():
-        mark_finished(spark, path, "year", todo)
+        replace_partitions(panel, outputs["panel"], ["year"], values=todo, cluster="balanced")
+    mark_finished(spark, marker, "year", todo)
     return todo
 
 
@@ -340,7 +333,9 @@ def panel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def jobs_column_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Required and forbidden columns of the job file, checked from its schema."""
     from tessella.operators.filters import contract_report
-    return contract_report(read_table(spark, data_dir, "jobs_raw"), JOB_COLUMNS, FORBIDDEN_IDENTIFIERS)
+    jobs = read_table(spark, data_dir, "jobs_raw")
+    project_contract(jobs, JOB_COLUMNS, FORBIDDEN_IDENTIFIERS)  # stops here, naming every missing column
+    return contract_report(jobs, JOB_COLUMNS, FORBIDDEN_IDENTIFIERS)
 
 
 def cut_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

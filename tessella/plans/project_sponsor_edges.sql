@@ -10,8 +10,5 @@ WITH ok AS (
 ), s AS (SELECT record_id, pronac, i, json_extract(line, '$.incentivadores[' || i || ']') AS sp FROM e)
 SELECT record_id, CAST(i + 1 AS INTEGER) AS position, pronac, json_extract_string(sp, '$.nome') AS sponsor_name,
        json_extract_string(sp, '$.tipo') AS sponsor_type,
-       CASE WHEN json_type(sp, '$.valor') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(json_extract(sp, '$.valor') AS DOUBLE)
-            WHEN json_type(sp, '$.valor') = 'VARCHAR'
-             AND regexp_full_match(replace(regexp_replace(json_extract_string(sp, '$.valor'), '\s', '', 'g'), ',', '.'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-            THEN CAST(replace(regexp_replace(json_extract_string(sp, '$.valor'), '\s', '', 'g'), ',', '.') AS DOUBLE) END AS amount
+       CASE WHEN json_type(sp, '$.valor') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(json_extract(sp, '$.valor') AS DOUBLE) END AS amount
 FROM s

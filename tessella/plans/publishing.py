@@ -34,12 +34,12 @@ def dated_panel_snapshots(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     Snapshots of other dates under ``root`` stay unchanged; publishing the
     same date again replaces only that date.
     """
-    from tessella.plans.microdata import PANEL_KEYS, build_panel, read_microdata
+    from tessella.plans.microdata import build_panel, read_microdata
     from tessella.session import intermediates
     from tessella.sinks.parquet import write_snapshot
     root = root or scratch_location(spark, "panel_snapshots")
     with intermediates(spark):
-        panel = build_panel(*read_microdata(spark, data_dir)).select(*PANEL_KEYS, "n_jobs")
+        panel = build_panel(*read_microdata(spark, data_dir))
         back = write_snapshot(panel, root, as_of)
     return back.select(*[F.col(c) for c in PANEL_SNAPSHOT_COLUMNS]).withColumn("year", F.col("year").cast("int"))
 
@@ -109,16 +109,13 @@ def segment_share_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
         *keys, "partner", "share_pct", "total", "allocated", "unallocated")
 
 
-def pseudonymise(df: DataFrame, column: str, salt: str, width: int = 11, out: str | None = None) -> DataFrame:
+def pseudonymise(df: DataFrame, column: str, salts: DataFrame, width: int = 11, out: str | None = None) -> DataFrame:
     """Replace an identifier by the first 16 hex digits of SHA-256(salt + id padded to ``width``).
 
-    The same identifier gives the same key in every year. The salt is added
-    to the session's redaction pattern so that it never shows in query plans.
+    The same identifier gives the same key in every year. ``salts`` is a table
+    with one row and the column ``salt``, kept where only this job may read it;
+    its value is looked up while the query runs, so it stands in no plan, setting or log.
     """
-    spark = df.sparkSession
-    current = spark.conf.get("spark.sql.redaction.string.regex", None)
-    pattern = re.escape(salt)
-    spark.conf.set("spark.sql.redaction.string.regex", f"{current}|{pattern}" if current else pattern)
     padded = pad_code(F.col(column).cast("string"), width)
-    key = F.substring(F.sha2(F.concat(F.lit(salt), padded), 256), 1, 16)
+    key = F.substring(F.sha2(F.concat(salts.select("salt").scalar(), padded), 256), 1, 16)
     return df.withColumn(out or column, key)

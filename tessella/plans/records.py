@@ -64,13 +64,19 @@ def field_text(key: str) -> Column:
     return F.col("_m")[key]
 
 
-def json_amount(v: Column, key: str) -> Column:
-    """A JSON number as a double, a text read under the decimal-comma rule, else NULL."""
+def json_number(v: Column, key: str) -> Column:
+    """A JSON number as a double, else NULL."""
     value = F.try_variant_get(v, _path(key), "variant")
     kind = F.schema_of_variant(value)
     number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    return (F.when(number, F.try_variant_get(value, "$", "double"))
-            .when(kind == "STRING", decimal_comma_number(F.try_variant_get(value, "$", "string"))))
+    return F.when(number, F.try_variant_get(value, "$", "double"))
+
+
+def json_amount(v: Column, key: str) -> Column:
+    """A JSON number as a double, a text read under the decimal-comma rule, else NULL."""
+    value = F.try_variant_get(v, _path(key), "variant")
+    text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.coalesce(json_number(v, key), decimal_comma_number(text))
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -152,7 +158,7 @@ def sponsor_edges(lines: DataFrame) -> DataFrame:
     return e.select("record_id", (F.col("_pos") + 1).cast("int").alias("position"), "pronac",
                     json_text(F.col("_s"), "nome").alias("sponsor_name"),
                     json_text(F.col("_s"), "tipo").alias("sponsor_type"),
-                    json_amount(F.col("_s"), "valor").alias("amount"))
+                    json_number(F.col("_s"), "valor").alias("amount"))
 
 
 def project_sponsor_edges(spark: SparkSession, data_dir: str) -> DataFrame:

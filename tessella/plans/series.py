@@ -140,6 +140,8 @@ def cpi_factors(tidy: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """
     cpi = tidy.where(F.col("series_code") == CPI_SERIES)
     means = index_annual_means(cpi)
+    if means.where(F.col("year") == base_year).isEmpty():
+        raise EmptySeriesError(f"series {CPI_SERIES} has no year {base_year}")
     return rebase_factors(means, "year", "index_mean", base_year, by=["series_code"], strict=True).select(
         "year", "index_mean", "factor")
 
@@ -156,8 +158,7 @@ def rebased_index(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR
     """
     tidy = read_tidy(spark, data_dir)
     means = index_annual_means(tidy)
-    cpi_years = means.where((F.col("series_code") == CPI_SERIES) & (F.col("year") == base_year)).count()
-    if means.where(F.col("series_code") == CPI_SERIES).limit(1).count() and cpi_years == 0:
+    if means.where((F.col("series_code") == CPI_SERIES) & (F.col("year") == base_year)).isEmpty():
         raise EmptySeriesError(f"series {CPI_SERIES} has no year {base_year}")
     return rebase_factors(means, "year", "index_mean", base_year, by=["series_code"], strict=False).select(
         "series_code", "year", "index_mean", "factor")

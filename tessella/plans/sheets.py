@@ -204,8 +204,9 @@ def ranked_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     is_name = F.col("col_index") % 2 == 1
     pairs = r.groupBy(*SHEET_KEY, "list_no", "row_index").agg(
         F.max(F.when(is_name & (F.col("kind") == "string"), F.col("text"))).alias("name"),
-        F.max(F.when(~is_name & is_numeric(), F.col("num"))).alias("share"))
-    complete = pairs.where(F.col("name").isNotNull() & F.col("share").isNotNull())
+        F.max(F.when(~is_name & is_numeric(), F.col("num"))).alias("share"),
+        F.max(~is_name & is_numeric()).alias("has_share"))
+    complete = pairs.where(F.col("name").isNotNull() & F.col("has_share"))
     w = Window.partitionBy(*SHEET_KEY, "list_no").orderBy("row_index")
     return complete.select("file", "sheet", "list_no", F.row_number().over(w).alias("rank"), "row_index",
                            "name", "share")

@@ -78,31 +78,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def unfinished_values(spark: SparkSession, targets: list[str], column: str, candidates: list,
+def unfinished_values(spark: SparkSession, targets: list[str], marker: str, column: str, candidates: list,
                       refresh: bool = False) -> list:
-    """Candidates that are not finished. A value is finished only when **every**
+    """Candidates that are not finished. A value is finished only when the ``marker`` table says so and **every**
     target holds its partition; ``refresh`` treats all as unfinished."""
-    if refresh:
+    if refresh or not path_exists(spark, marker):
         return sorted(candidates)
-    done = None
+    done = {str(r[0]) for r in spark.read.parquet(marker).where("finished").select(column).collect()}
     for t in targets:
-        have = committed_partitions(spark, t, column)
-        done = have if done is None else done & have
-    done = done or set()
+        done &= committed_partitions(spark, t, column)
     return sorted(v for v in candidates if str(v) not in done)
 
 
-def mark_finished(spark: SparkSession, path: str, column: str, values: list) -> None:
-    """Record ``values`` as finished in a marker table (one folder per value)."""
+def mark_finished(spark: SparkSession, path: str, column: str, values: list, finished: bool = True) -> None:
+    """Record in a marker table (one folder per value) whether ``values`` are finished."""
     if not values:
         return
     marks = spark.createDataFrame([(v,) for v in values], f"{column} {'int' if isinstance(values[0], int) else 'string'}")
-    write_partitioned(marks.withColumn("finished", F.lit(True)), path, [column], cluster=True)
+    write_partitioned(marks.withColumn("finished", F.lit(finished)), path, [column], cluster=True)
 
 
-def replace_partitions(df: DataFrame, path: str, by: list[str], **kw) -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched."""
+def replace_partitions(df: DataFrame, path: str, by: list[str], values: list | None = None, **kw) -> None:
+    """Replace exactly the partitions present in ``df``; others stay untouched.
+
+    ``values`` names the partitions (of a single column) that the write stands
+    for: those without rows in ``df`` are replaced by an empty one.
+    """
     write_partitioned(df, path, by, mode="overwrite", **kw)
+    if values:
+        column, = by
+        filled = {r[0] for r in df.select(column).distinct().collect()}
+        for value in set(values) - filled:
+            df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
 def write_snapshot(df: DataFrame, root: str, as_of, column: str = "snapshot_date") -> DataFrame:

@@ -37,8 +37,12 @@ def source_hashes(spark, paths: list[str]) -> DataFrame:
 
 
 def _fingerprint(df: DataFrame):
-    """Exact sum of a 64-bit hash of every row: independent of row order and partitioning."""
-    h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+    """Exact sum of a 64-bit hash of every row: independent of row order and partitioning.
+
+    Hashing skips NULLs, so each column's NULL flag is hashed too.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    h = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)")
     return F.coalesce(F.sum(h), F.lit(0)).cast("string")
 
 

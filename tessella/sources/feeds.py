@@ -81,29 +81,24 @@ def text_lines(df: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame) -> DataFrame:
     """``(record_id, source_file, line_no, line)`` with exact 1-based line numbers per file.
 
-    Files are read in splits by many tasks, so no file is ever held whole.
-    ``monotonically_increasing_id`` numbers the rows of each partition
-    consecutively, and a split never spans partitions, so a line's place in
-    its split is its id minus the split's smallest id. A small aggregate (one
-    row per split) counts each split's lines; the lines of earlier splits of
-    the same file give the offset; that small table is stored, so the files
-    are read twice in all (once for the counts, once for the lines). Reading
-    the same files again yields the same splits and ids, so both reads agree.
+    Files are read in splits by many tasks, so no file is ever held whole. The
+    lines are stored once with the id that ``monotonically_increasing_id`` gives
+    them in their split; a line's place is its id minus the split's smallest
+    one, plus the lines of earlier splits of its file. Reading the files a
+    second time could split them differently, so everything comes from the
+    stored table.
     """
     from pyspark.sql.window import Window
 
     from tessella.operators.joins import bounded_broadcast
     from tessella.session import materialize
-    ided = lines.withColumn("_id", F.monotonically_increasing_id())
+    ided = materialize(lines.withColumn("_id", F.monotonically_increasing_id()), "tagged_lines")
     splits = ided.groupBy("_path", "_block").agg(F.min("_id").alias("_id0"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = materialize(splits.select("_path", "_block", "_id0",
-                                        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")),
-                          "line_offsets")
+    offsets = splits.select("_path", "_block", "_id0", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     out = ided.join(bounded_broadcast(offsets), ["_path", "_block"], "inner")
     line_no = (F.col("_before") + F.col("_id") - F.col("_id0") + 1).cast("long")
-    out = out.withColumn("line_no", line_no)
-    return out.select(F.xxhash64("source_file", "line_no").alias("record_id"), "source_file", "line_no", "line")
+    return out.select(F.xxhash64("source_file", line_no).alias("record_id"), "source_file", line_no.alias("line_no"), "line")
 
 
 def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:

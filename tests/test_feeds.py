@@ -72,3 +72,19 @@ def test_line_numbers_exact_across_file_splits(spark):
     finally:
         spark.conf.set(key, before)
     assert got == expected
+
+
+def test_lines_survive_other_splits_on_reading(spark, tmp_path):
+    from tessella.sources.feeds import read_jsonl_lines
+    (tmp_path / "a.jsonl").write_text("".join(f'{{"n": {i}}}\n' for i in range(20_000)))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes")}
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        lines = read_jsonl_lines(spark, str(tmp_path))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+        got = {r["line_no"]: r["line"] for r in lines.collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == {i + 1: f'{{"n": {i}}}' for i in range(20_000)}

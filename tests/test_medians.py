@@ -19,7 +19,7 @@ def test_ranked_equals_in_memory(spark):
         if v is not None:
             assert ranked[k] == v, k
     assert "c" not in ranked
-    split = {r["k"]: r["m"] for r in group_medians(df, ["k"], {"m": "v"}, hot_rows=100).collect()}
+    split = {r["k"]: r["m"] for r in group_medians(df, ["k"], {"m": "v"}).collect()}
     assert split == exact
 
 
@@ -49,14 +49,18 @@ def test_split_medians_match_brute_force(spark):
         want_v = _brute_medians([(k, v) for k, v, _ in rows])
         want_w = _brute_medians([(k, w) for k, _, w in rows])
         got = {r["k"]: (r["mv"], r["mw"]) for r in
-               group_medians(df, ["k"], {"mv": "v", "mw": "w"}, hot_rows=5).collect()}
+               group_medians(df, ["k"], {"mv": "v", "mw": "w"}).collect()}
         assert got == {k: (want_v[k], want_w[k]) for k in want_v}
 
     check()
 
 
-def test_all_groups_hot(spark):
+def test_groups_without_exchange_reuse(spark):
     rows = [("a", float(i)) for i in range(9)] + [("b", 1.0), ("b", None), ("b", 4.0)] + [(None, 2.0)] * 4
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r["k"]: r["m"] for r in group_medians(df, ["k"], {"m": "v"}, hot_rows=0).collect()}
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r["k"]: r["m"] for r in group_medians(df, ["k"], {"m": "v"}).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
     assert got == {"a": 4.0, "b": 2.5, None: 2.0}

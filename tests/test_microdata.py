@@ -52,9 +52,15 @@ def test_refresh_skips_finished_years(spark, sf0001):
     from tessella.session import scratch_location
     inputs = micro.read_microdata(spark, sf0001)
     target = scratch_location(spark, "refresh")
-    assert micro.refresh_panel_years(spark, *inputs, target, row_limit=10) == []
+    assert micro.refresh_panel_years(spark, *inputs, target, row_limit=10)
     first = micro.refresh_panel_years(spark, *inputs, target)
     assert first == sorted(first) and len(first) == 10
     assert micro.refresh_panel_years(spark, *inputs, target) == []
     jobs = inputs[0].where(F.col("ano") == 2015)
     assert micro.refresh_panel_years(spark, jobs, *inputs[1:], target, refresh=True) == [2015]
+    # A year without cultural jobs loses its old rows, and stays finished.
+    none = jobs.withColumn("cnae_2_subclasse", F.lit("0000000")).withColumn("cbo_2002", F.lit("999999"))
+    assert micro.refresh_panel_years(spark, none, *inputs[1:], target, refresh=True) == [2015]
+    panel = spark.read.parquet(f"{target}/panel")
+    assert panel.where("year = 2015").isEmpty() and not panel.where("year = 2016").isEmpty()
+    assert micro.refresh_panel_years(spark, *inputs, target) == []

@@ -130,23 +130,12 @@ def test_lookup_enrich_never_multiplies_rows(spark):
     assert got == [(1, "y"), (2, "y"), (3, "?"), (4, "?")]
 
 
-def test_shuffle_width_follows_input_size(spark):
-    from tessella.session import scratch_location, widen_shuffles_for
+def test_reading_a_table_changes_no_setting(spark, sf0001):
+    from tessella.session import read_table
     key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     before = spark.conf.get(key, None)
-    path = scratch_location(spark, "widen")
-    spark.range(1000).write.parquet(path)
-    current = int(before or spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        assert widen_shuffles_for(spark, path) == current
-        assert widen_shuffles_for(spark, path, bytes_per_partition=1) > current
-        assert int(spark.conf.get(key)) > current
-        assert widen_shuffles_for(spark, path) > current
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    read_table(spark, sf0001, "jobs_raw")
+    assert spark.conf.get(key, None) == before
 
 
 def test_concentration_sums_each_member_first(spark):

@@ -18,10 +18,10 @@ def test_panel_on_odd_rows(spark, odd):
 
 def test_panel_with_hot_groups_split(spark, sf001):
     # A low bound sends the largest groups through the distributed median path.
-    df = micro.build_panel(*micro.read_microdata(spark, sf001), hot_rows=4)
+    df = micro.build_panel(*micro.read_microdata(spark, sf001))
     assert_matches_sql(df, sql_file(micro.__file__, "employment_panel.sql"), sf001)
 
 
 def test_panel_on_odd_rows_with_hot_groups_split(spark, odd):
-    df = micro.build_panel(*micro.read_microdata(spark, odd), hot_rows=3)
+    df = micro.build_panel(*micro.read_microdata(spark, odd))
     assert_matches_sql(df, sql_file(micro.__file__, "employment_panel.sql"), odd)

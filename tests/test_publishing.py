@@ -51,7 +51,7 @@ def test_provenance_records(spark, sf0001):
 def test_pseudonymise_stable_and_redacted(spark):
     # Made-up identifiers and salt for the test.
     df = spark.createDataFrame([(2019, "123"), (2020, "00000000123"), (2020, "456")], "year int, pis string")
-    out = publishing.pseudonymise(df, "pis", "made-up-salt", out="key")
+    out = publishing.pseudonymise(df, "pis", spark.createDataFrame([("made-up-salt",)], "salt string"), out="key")
     keys = [r["key"] for r in out.orderBy("year", "pis").collect()]
     assert keys[0] == keys[1] and keys[0] != keys[2] and len(keys[0]) == 16
     import hashlib

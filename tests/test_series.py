@@ -45,7 +45,7 @@ def test_base_year_factor_is_one(spark, sf001):
 
 def test_missing_base_year_fails(spark, sf001):
     tidy = series.read_tidy(spark, sf001)
-    with pytest.raises(Exception, match="base period"):
+    with pytest.raises(Exception, match="series 433 has no year 1990"):
         series.cpi_factors(tidy, base_year=1990).collect()
 
 
