@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
-PIECE_BYTES = 1 << 20      # bytes hashed at once; bounds the temporary arrays
-CHUNK_BYTES = 4 << 20      # text handled at once; a longer text is a chunk of its own
+PIECE_BYTES = 1 << 18      # bytes hashed at once; bounds the temporary arrays
+CHUNK_BYTES = 1 << 20      # text handled at once; a longer text is a chunk of its own
 
 
 def mix(x: np.ndarray) -> np.ndarray:
