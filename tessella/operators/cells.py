@@ -178,14 +178,16 @@ def unpivot_flow_rows(cells: DataFrame, header_row: int, label_prefixes: dict[st
     return null_safe_join(out, product, SHEET_KEY, "left")
 
 
-def value_grade_pairs(cells: DataFrame, first_row: int, value_cols: list[int]) -> DataFrame:
+def value_grade_pairs(cells: DataFrame, first_row: int, value_cols: list[int] | None = None) -> DataFrame:
     """Each value cell beside the grade written in the next column (``col + 1``).
 
-    Rows start at ``first_row``; the label is column 1. A value cell that is
-    text (such as ``-``) gives a NULL value with its grade.
+    Rows start at ``first_row``; the label is column 1. Values stand in
+    ``value_cols``, or in any later column. A value cell that is text (such as
+    ``-``) gives a NULL value with its grade.
     """
     labels = cells.where(F.col("col_index") == 1).select(*SHEET_KEY, "row_index", F.col("text").alias("label"))
-    v = cells.where((F.col("row_index") >= first_row) & F.col("col_index").isin(value_cols)).select(
+    in_column = F.col("col_index") > 1 if value_cols is None else F.col("col_index").isin(value_cols)
+    v = cells.where((F.col("row_index") >= first_row) & in_column).select(
         *SHEET_KEY, "row_index", "col_index", numeric_value().alias("value"), F.col("text").alias("value_text"))
     g = cells.select(*SHEET_KEY, "row_index", (F.col("col_index") - 1).alias("col_index"),
                      F.trim("text").alias("grade"))

@@ -58,8 +58,15 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def multiplicity_profile(df: DataFrame, columns: list[str], by: list[str]) -> DataFrame:
-    """How many distinct records occur once, twice, ... per group (NULL equal to NULL)."""
-    per = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("multiplicity"))
+    """How many distinct records occur once, twice, ... per group (NULL equal to NULL).
+
+    Records are told apart by two independent 64-bit hashes of ``columns``, so
+    only 16 bytes and the group travel per row. Hashing skips NULLs, so each
+    column's NULL flag is hashed too.
+    """
+    flags = [F.col(c).isNull() for c in columns]
+    per = (df.groupBy(*by, F.xxhash64(F.lit(1), *columns, *flags).alias("_h1"), F.xxhash64(F.lit(2), *columns, *flags).alias("_h2"))
+           .agg(F.count(F.lit(1)).alias("multiplicity")))
     return (per.groupBy(*by, "multiplicity").agg(F.count(F.lit(1)).alias("n_records"))
             .withColumn("n_rows", F.col("multiplicity") * F.col("n_records")))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.numbers import decimal_comma_number
-from tessella.session import read_table
+from tessella.session import read_table, scratch_location
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,9 @@ RECORD_COLUMNS = ["record_id", "source_file", "line_no", "pronac", "nome", "area
                   "resumo"]
 
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
 class MalformedLineError(ValueError):
     """Strict loading met a line that is not a JSON object."""
 
@@ -46,9 +49,17 @@ def blank(line) -> Column:
 
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``_v`` (the parsed value) and ``_status``: ``blank``, ``malformed`` or ``ok``."""
-    v = F.try_parse_json(F.col(line))
-    out = lines.withColumns({"_v": v, "_m": F.from_json(F.col(line), "map<string,string>")})
+    """Add ``_v`` (the parsed value) and ``_status``: ``blank``, ``malformed`` or ``ok``.
+
+    An object may repeat a key; its last value counts.
+    """
+    conf = lines.sparkSession.conf
+    before = conf.get(REPEATED_KEYS, "false")
+    conf.set(REPEATED_KEYS, "true")  # read when the expression is resolved, so it is needed here only
+    try:
+        out = lines.withColumns({"_v": F.try_parse_json(F.col(line)), "_m": F.from_json(F.col(line), "map<string,string>")})
+    finally:
+        conf.set(REPEATED_KEYS, before)
     is_obj = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     status = F.when(blank(line), F.lit("blank")).when(is_obj, F.lit("ok")).otherwise(F.lit("malformed"))
     return out.withColumn("_status", status)
@@ -61,7 +72,7 @@ def json_text(v: Column, key: str) -> Column:
 
 def field_text(key: str) -> Column:
     """A top-level field as written: strings unquoted, nested values as compact JSON text; NULL when absent or null."""
-    return F.col("_m")[key]
+    return F.try_element_at(F.filter(F.map_entries("_m"), lambda e: e["key"] == key), F.lit(-1))["value"]
 
 
 def json_number(v: Column, key: str) -> Column:
@@ -80,7 +91,7 @@ def json_amount(v: Column, key: str) -> Column:
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its ``_status`` and, for well-formed lines, the typed record columns."""
+    """Every line with its ``_status``: the typed record columns of well-formed lines, the ``line`` itself of malformed ones."""
     p = parse_lines(lines)
     v = F.col("_v")
     ok = F.col("_status") == "ok"
@@ -88,7 +99,8 @@ def typed_lines(lines: DataFrame) -> DataFrame:
             **{n: json_amount(v, k) for n, k in AMOUNT_FIELDS.items()},
             **{n: field_text(k) for n, k in NESTED_FIELDS.items()},
             "resumo": field_text("resumo")}
-    return p.withColumns({n: F.when(ok, c) for n, c in cols.items()}).select(*RECORD_COLUMNS, "_status")
+    return p.withColumns({n: F.when(ok, c) for n, c in cols.items()}).select(
+        *RECORD_COLUMNS, "_status", F.when(F.col("_status") == "malformed", F.col("line")).alias("line"))
 
 
 def records_table(lines: DataFrame) -> DataFrame:
@@ -128,20 +140,23 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "project_records")
 
 
-def project_records_table(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Typed project records; malformed lines are quarantined and counted in the log.
+def project_records_table(spark: SparkSession, data_dir: str, strict: bool = False,
+                          out_dir: str | None = None) -> DataFrame:
+    """Typed project records; malformed lines are quarantined and counted.
 
-    Lines are parsed once into a stored table of typed columns and statuses;
-    the strict check, the per-file report and the returned records all read
-    that table, so no line is parsed twice.
+    Lines are parsed once into the table ``lines`` of the new folder ``out_dir``
+    (by default one in the shared folder). Beside it stand ``quarantine``, the
+    malformed lines with file and line number, and ``report``, the lines read,
+    skipped and set aside per file.
     """
-    from tessella.session import materialize
-    typed = materialize(typed_lines(read_lines(spark, data_dir)), "project_records_parsed")
+    root = out_dir or scratch_location(spark, "project_records")
+    typed_lines(read_lines(spark, data_dir)).write.parquet(f"{root}/lines")
+    typed = spark.read.parquet(f"{root}/lines")
     if strict:
         require_well_formed(typed)
-    for r in line_report(typed).collect():
-        log.info("%s: %s lines, %s blank skipped, %s malformed set aside", r["source_file"], r["n_lines"],
-                 r["n_blank"], r["n_malformed"])
+    typed.where("_status = 'malformed'").select("record_id", "source_file", "line_no", "line").write.parquet(f"{root}/quarantine")
+    line_report(typed).write.parquet(f"{root}/report")
+    log.info("project records, quarantined lines and line counts are in %s", root)
     return typed.where(F.col("_status") == "ok").select(*RECORD_COLUMNS)
 
 

@@ -297,12 +297,12 @@ def form_record_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreliable_value_suppression(spark: SparkSession, data_dir: str, value_cols: list[int] | None = None) -> DataFrame:
     """Values beside their grade (the next column): ``E`` hidden, ``Z`` kept as zero, flagged.
 
-    Only cells whose next column holds a one-letter grade form a pair.
+    Only cells whose next column holds a one-letter grade form a pair; without
+    ``value_cols`` they may stand in any column after the label.
     """
     from tessella.operators.filters import suppress_unreliable
     cells = read_cells(spark, data_dir)
-    cols = value_cols or list(range(2, 40, 2))
-    pairs = value_grade_pairs(cells, GRADED_FIRST_ROW, cols).where(F.col("grade").rlike(r"^[A-Z]$"))
+    pairs = value_grade_pairs(cells, GRADED_FIRST_ROW, value_cols).where(F.col("grade").rlike(r"^[A-Z]$"))
     out = suppress_unreliable(pairs, "value", "grade")
     return out.select("file", "sheet", "row_index", "col_index", "label", "value", "grade", "published_value",
                       "suppressed", "rounds_to_zero")

@@ -86,3 +86,8 @@ def test_value_grade_suppression(spark):
 def test_jobs_run_on_tables(spark, odd, name):
     import tessella.plans.sheets as sheets
     getattr(sheets, name)(spark, odd).collect()
+
+
+def test_graded_values_in_any_column(spark):
+    c = cells(spark, [(5, 1, "Norte"), (5, 80, 10.5), (5, 81, "E")])
+    assert [(r["col_index"], r["grade"]) for r in value_grade_pairs(c, 5).where("grade = 'E'").collect()] == [(80, "E")]

@@ -47,3 +47,18 @@ def test_strict_mode_stops_on_the_first_malformed_line(spark, sf001):
         return
     with pytest.raises(records.MalformedLineError, match=f"line {bad['line_no']} in {bad['source_file']}"):
         records.project_records_table(spark, sf001, strict=True)
+
+
+def test_a_repeated_key_counts_with_its_last_value(spark):
+    # Made-up project lines for the test.
+    lines = _lines(spark, ['{"PRONAC": "1", "PRONAC": "2", "valor_captado": 3, "valor_captado": 4}'])
+    row = records.records_table(lines).first()
+    assert (row["pronac"], row["valor_captado"]) == ("2", 4.0)
+
+
+def test_table_stores_quarantine_and_report(spark, odd, tmp_path):
+    n = records.project_records_table(spark, odd, out_dir=str(tmp_path / "records")).count()
+    bad = spark.read.parquet(str(tmp_path / "records" / "quarantine"))
+    report = spark.read.parquet(str(tmp_path / "records" / "report")).groupBy().sum("n_lines", "n_blank", "n_malformed").first()
+    assert sorted(map(str, bad.collect())) == sorted(map(str, records.project_records_quarantine(spark, odd).collect()))
+    assert report[0] == n + report[1] + report[2] and report[2] == bad.count()
