@@ -90,11 +90,12 @@ def section_fill(rows: DataFrame, sheet: list[str], order: str, label: str, head
                  members: list[str] | None = None, total_label: str = "Total", out: str = "sector") -> DataFrame:
     """A header row opens a flow section and is that flow's total; member rows
     below inherit the flow; other rows are dropped. ``members=None`` keeps
-    every labelled row of a section."""
+    every labelled row of a section. A header is a label that starts with a key of
+    ``headers``, in any case."""
     clean = F.trim(F.col(label))
     flow_here = F.lit(None).cast("string")
     for text, flow in headers.items():
-        flow_here = F.when(clean == text, F.lit(flow)).otherwise(flow_here)
+        flow_here = F.when(F.lower(clean).startswith(text.lower()), F.lit(flow)).otherwise(flow_here)
     result = rows.withColumn("_hdr", flow_here)
     result = result.withColumn("flow", F.last("_hdr", ignorenulls=True).over(_running(sheet, order)))
     is_member = F.lit(True) if members is None else clean.isin(list(members))

@@ -243,9 +243,11 @@ def area_values_usd(spark: SparkSession, data_dir: str, currency: str = "MXN") -
 SECTION_SHEET = r"^[0-9]{4}$|^Cuadro [0-9]+$"
 SECTION_HEADERS = {"Exportaciones": "exports", "Importaciones": "imports"}
 SECTION_ROWS = (11, 20)
+SECTION_FIRST_YEAR = 1990
 PRODUCT_SHEET = r"^Cuadro [0-9]+$"
 PRODUCT_HEADER_ROW, PRODUCT_CELL = 13, (6, 1)
 PRODUCT_FLOW_PREFIXES = {"importaciones": "imports", "exportaciones": "exports"}
+RANGE_SHEET, FORM_SHEET = r"^Tabela 10\.[12]$", r"^Tabela 10\.4$"
 RANGE_ROWS, RANGE_TOTAL_ROW = (8, 25), 6
 RANGE_COLUMNS = {"c": 3, "d": 4, "e": 5, "f": 6, "g": 7, "h": 8}
 FORM_ADDRESSES = {"b3": (3, 2), "b4": (4, 2), "b5": (5, 2), "b7": (7, 2), "b8": (8, 2), "b9": (9, 2),
@@ -253,18 +255,18 @@ FORM_ADDRESSES = {"b3": (3, 2), "b4": (4, 2), "b5": (5, 2), "b7": (7, 2), "b8":
 GRADED_FIRST_ROW = 5
 
 
-def section_flow_fill(spark: SparkSession, data_dir: str, members: list[str] | None = None) -> DataFrame:
+def section_flow_fill(cells: DataFrame, members: list[str] | None = None, sheets: str = SECTION_SHEET) -> DataFrame:
     """Sector sheets: a header row opens each flow section and is its total; rows below inherit the flow.
 
     With ``members`` only those labels are kept besides the headers;
     otherwise every labelled row of a section is a member.
     """
     from tessella.operators.windows import section_fill
-    cells = read_cells(spark, data_dir).where(F.col("sheet").rlike(SECTION_SHEET))
+    cells = cells.where(F.col("sheet").rlike(sheets))
     rows = cells.where((F.col("col_index") == 1) & F.col("row_index").between(*SECTION_ROWS)
                        & (F.col("kind") == "string")).select(*SHEET_KEY, "row_index", F.col("text").alias("label"))
     filled = section_fill(rows, SHEET_KEY, "row_index", "label", SECTION_HEADERS, members)
-    header = detect_year_header(cells, max_row=SECTION_ROWS[0] - 1)
+    header = detect_year_header(cells, max_row=SECTION_ROWS[0] - 1, first_year=SECTION_FIRST_YEAR)
     years = header.select(*SHEET_KEY, F.inline(F.arrays_zip(F.col("years").alias("year"),
                                                             F.col("columns").alias("col_index"))))
     grid = null_safe_join(filled, years, SHEET_KEY, "inner")
@@ -273,35 +275,33 @@ def section_flow_fill(spark: SparkSession, data_dir: str, members: list[str] | N
     return out.select("file", "sheet", "row_index", "flow", "sector", "year", "value")
 
 
-def product_flow_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_flow_rows(cells: DataFrame, sheets: str = PRODUCT_SHEET) -> DataFrame:
     """Import and export rows found by label prefix in per-product sheets, one row per year."""
     from tessella.operators.cells import unpivot_flow_rows
-    cells = read_cells(spark, data_dir).where(F.col("sheet").rlike(PRODUCT_SHEET))
-    out = unpivot_flow_rows(cells, PRODUCT_HEADER_ROW, PRODUCT_FLOW_PREFIXES, PRODUCT_CELL)
+    out = unpivot_flow_rows(cells.where(F.col("sheet").rlike(sheets)), PRODUCT_HEADER_ROW, PRODUCT_FLOW_PREFIXES, PRODUCT_CELL)
     return out.select("file", "sheet", "product", "row_index", "label", "flow", "year", "status", "value")
 
 
-def fixed_range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_range_extract(cells: DataFrame, sheets: str = RANGE_SHEET) -> DataFrame:
     """Named measures of rows 8-25 with an integer key in column 1, plus the total of row 6."""
-    out = extract_range(read_cells(spark, data_dir), *RANGE_ROWS, 1, RANGE_COLUMNS, RANGE_TOTAL_ROW)
+    out = extract_range(cells.where(F.col("sheet").rlike(sheets)), *RANGE_ROWS, 1, RANGE_COLUMNS, RANGE_TOTAL_ROW)
     return out.select("file", "sheet", "row_index", "key", "is_total", *RANGE_COLUMNS)
 
 
-def form_record_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_record_extract(cells: DataFrame, sheets: str = FORM_SHEET) -> DataFrame:
     """One record per sheet from the named cells of column B."""
-    out = extract_record(read_cells(spark, data_dir), FORM_ADDRESSES)
+    out = extract_record(cells.where(F.col("sheet").rlike(sheets)), FORM_ADDRESSES)
     filled = F.greatest(*[F.col(n).isNotNull().cast("int") for n in FORM_ADDRESSES])
     return out.where(filled == 1).select("file", "sheet", *FORM_ADDRESSES)
 
 
-def unreliable_value_suppression(spark: SparkSession, data_dir: str, value_cols: list[int] | None = None) -> DataFrame:
+def unreliable_value_suppression(cells: DataFrame, value_cols: list[int] | None = None) -> DataFrame:
     """Values beside their grade (the next column): ``E`` hidden, ``Z`` kept as zero, flagged.
 
     Only cells whose next column holds a one-letter grade form a pair; without
     ``value_cols`` they may stand in any column after the label.
     """
     from tessella.operators.filters import suppress_unreliable
-    cells = read_cells(spark, data_dir)
     pairs = value_grade_pairs(cells, GRADED_FIRST_ROW, value_cols).where(F.col("grade").rlike(r"^[A-Z]$"))
     out = suppress_unreliable(pairs, "value", "grade")
     return out.select("file", "sheet", "row_index", "col_index", "label", "value", "grade", "published_value",

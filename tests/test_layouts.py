@@ -3,9 +3,9 @@
 All cells below are made up for the tests.
 """
 
-import pytest
 from pyspark.sql import functions as F
 
+import tessella.plans.sheets as sheets
 from tessella.operators.cells import extract_range, extract_record, unpivot_flow_rows, value_grade_pairs
 from tessella.operators.filters import suppress_unreliable
 from tessella.operators.windows import block_cutoff, section_fill
@@ -81,11 +81,18 @@ def test_value_grade_suppression(spark):
     assert got[(6, 2)]["value"] is None and got[(6, 2)]["label"] == "Sul"
 
 
-@pytest.mark.parametrize("name", ["section_flow_fill", "product_flow_rows", "fixed_range_extract",
-                                  "form_record_extract", "unreliable_value_suppression"])
-def test_jobs_run_on_tables(spark, odd, name):
-    import tessella.plans.sheets as sheets
-    getattr(sheets, name)(spark, odd).collect()
+def test_section_headers_match_by_prefix_in_any_case(spark):
+    c = cells(spark, [(4, 2, 2021), (4, 3, 2022), (4, 4, 2023), (11, 1, "EXPORTACIONES culturales"), (11, 2, 9.0),
+                      (12, 1, "Libros"), (12, 3, 4.0)], sheet="Cuadro 1")
+    got = {(r["sector"], r["year"]): (r["flow"], r["value"]) for r in sheets.section_flow_fill(c).collect()}
+    assert len(got) == 6 and got[("Total", 2021)] == ("exports", 9.0) and got[("Libros", 2022)] == ("exports", 4.0)
+
+
+def test_extracts_read_only_their_own_sheets(spark):
+    rows = [(8, 1, 11), (8, 3, 60.0), (3, 2, "Brasil")]
+    c = cells(spark, rows, sheet="Tabela 10.1").union(cells(spark, rows, sheet="Tabela 10.4")).union(cells(spark, rows))
+    assert [(r["sheet"], r["key"], r["c"]) for r in sheets.fixed_range_extract(c).collect()] == [("Tabela 10.1", 11, 60.0)]
+    assert [(r["sheet"], r["b3"]) for r in sheets.form_record_extract(c).collect()] == [("Tabela 10.4", "Brasil")]
 
 
 def test_graded_values_in_any_column(spark):

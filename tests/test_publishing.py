@@ -73,7 +73,21 @@ def test_schema_drift_fails_then_evolves(spark, sf0001):
     cur = current_version(spark, root)
     assert cur.count() == jobs.count()
     assert cur.where("ano <= 2016 AND idade IS NOT NULL").count() == 0
-    assert spark.read.parquet(f"{root}/version=1").count() == jobs.where("ano <= 2016").count()
+    assert current_version(spark, root, 1).count() == jobs.where("ano <= 2016").count()
+    assert spark.read.parquet(f"{root}/version=2").where("ano <= 2016").isEmpty()  # history is not rewritten
+
+
+def test_schema_evolution_replaces_and_keeps_partitions(spark):
+    from tessella.session import scratch_location
+    from tessella.sinks.schema import current_version, store_with_schema_check
+    root = scratch_location(spark, "versions")
+    for rows, schema in [([(1, "a", 2015), (2, "b", 2016)], "id int, old string, ano int"),
+                         ([(3, 0.5, 2016)], "id int, new double, ano int"),
+                         ([(4, "c", 1.5, 2017)], "id int, old string, new double, ano int")]:
+        store_with_schema_check(spark, spark.createDataFrame(rows, schema), root, ["ano"], on_drift="evolve")
+    now = current_version(spark, root).select("id", "old", "new", "ano").orderBy("id").collect()
+    assert [tuple(r) for r in now] == [(1, "a", None, 2015), (3, None, 0.5, 2016), (4, "c", 1.5, 2017)]
+    assert {r["id"] for r in current_version(spark, root, 1).collect()} == {1, 2}
 
 
 def test_intermediates_are_removed_after_publishing(spark, sf0001):
