@@ -3,8 +3,8 @@
 A seed looks at a stretch of words through a fixed mask that ignores some
 positions, so a passage is found even where words were replaced. Seeds of the
 benchmark and of the documents meet in an equality join; around each hit the two
-texts are laid over each other and the overlap with the best balance of equal
-and replaced words is measured.
+texts are laid over each other and the longest stretch with few enough replaced
+words is measured.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from tessella.llm.filters import FILTER_BITS, hash_filter, may_contain
 from tessella.llm.words import ALPHANUMERIC, chunks, mix, split_words
 from tessella.session import materialize, table_path
 
-#: Positions that count; every mask spans 12 words.
-MASKS = ("110110100111", "111001011011", "101111001101")
+#: Positions that count. Wherever a fifth of 12 to 23 words is replaced, one of the masks still fits between; longer
+#: stretches split into such pieces, of which one has no larger share replaced than the whole.
+MASKS = ("11101111", "111010001011", "11000110111", "110111011", "111001000111", "111110101", "110001011011")
 MIN_WORDS = 12
 _MISMATCH = 4      # equal words that outweigh a replaced one: overlaps are at least 80% equal
 
@@ -53,7 +54,7 @@ def _benchmark(batches, masks):
 
 def _regions(batches, masks, packed):
     """Stretches of documents with seeds that the filter lets pass."""
-    span = len(masks[0])
+    span = max(map(len, masks))
     for batch in batches:
         out = [[], [], [], [], []]
         for first, part in chunks(batch.column("text")):
@@ -71,7 +72,7 @@ def _regions(batches, masks, packed):
             cuts = np.flatnonzero((np.diff(at) > span) | (np.diff(rows) > 0)) + 1
             for group in np.split(np.arange(len(at)), cuts) if len(at) else ():
                 row = rows[group[0]]
-                a = max(words.bounds[row], at[group[0]] - span)
+                a = max(words.bounds[row], at[group[0]] - 2 * span)
                 b = min(words.bounds[row + 1], at[group[-1]] + 2 * span)
                 for column, value in zip(out, (first + row, a - words.bounds[row], words.hashes[a:b].view(np.int64),
                                                hashes[group].view(np.int64), at[group] - a)):
@@ -82,21 +83,25 @@ def _regions(batches, masks, packed):
              *(pa.array(x, many) for x in out[2:])], ["doc_id", "start", "words", "keys", "places"])
 
 
-def best_overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """First word, end and number of equal words of the best overlap when ``item`` starts at word ``shift`` of ``text``."""
+def longest_overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int, int]:
+    """The longest stretch with at most a fifth of its words replaced when ``item`` starts at word ``shift`` of ``text``.
+
+    Returns its first equal word, the end of its last one, the number of equal words, and its length with replaced words at the ends.
+    """
     a, b = max(0, shift), min(len(text), shift + len(item))
     equal = text[a:b] == item[a - shift:b - shift]
     sums = np.concatenate(([0], np.cumsum(np.where(equal, 1, -_MISMATCH))))
-    lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    begin = int(np.argmax(sums[:end + 1] == lowest[end]))
-    return a + begin, a + end, int(equal[begin:end].sum())
+    begins = np.searchsorted(-np.minimum.accumulate(sums), -sums)  # for each end, the first begin with a balance of 0 or more
+    lengths = np.arange(len(sums)) - begins
+    end = int(np.argmax(lengths))
+    same = np.flatnonzero(equal[begins[end]:end]) + a + begins[end]
+    return (int(same[0]), int(same[-1]) + 1, len(same), int(lengths[end])) if len(same) else (a, a, 0, 0)
 
 
 def _overlaps(texts: pa.Array, items: pa.Array, shifts: pa.Array) -> pa.Array:
-    found = [best_overlap(np.asarray(t.values), np.asarray(i.values), s.as_py()) for t, i, s in zip(texts, items, shifts)]
-    columns = np.array(found, np.int64).reshape(-1, 3).T
-    return pa.StructArray.from_arrays([pa.array(c) for c in columns], ["a", "b", "n_equal"])
+    found = [longest_overlap(np.asarray(t.values), np.asarray(i.values), s.as_py()) for t, i, s in zip(texts, items, shifts)]
+    columns = np.array(found, np.int64).reshape(-1, 4).T
+    return pa.StructArray.from_arrays([pa.array(c) for c in columns], ["a", "b", "n_equal", "n"])
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
@@ -104,11 +109,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     """Passages of ``benchmark`` (``item_id``, ``text``) in ``docs`` (``doc_id``, ``text``).
 
     Returns, per document and item that share one, the longest overlap of at
-    least ``min_words`` words, at most a fifth of them replaced: ``doc_id``,
-    ``item_id``, ``start_word``, ``end_word`` (exclusive) and ``n_equal``. Words are
-    runs of letters and digits, compared without regard to A-Z case. Null and
-    empty texts share nothing, nor do texts shorter than a mask. Repeated
-    documents or items give one row.
+    least ``min_words`` words (12 or more), at most a fifth of them replaced:
+    ``doc_id``, ``item_id``, ``start_word`` and ``end_word`` (exclusive) from its first
+    to its last equal word, and ``n_equal``. Words are runs of letters and digits,
+    compared without regard to A-Z case. Null and empty texts share nothing, nor
+    do shorter ones. Repeated documents or items give one row.
 
     The documents are read once; a fixed-size filter of the benchmark's seeds
     keeps all but possible hits out of the join.
@@ -128,16 +133,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
         name, F.col("s.keys").alias("key"), F.col("s.places").alias(f"{name}_place"))
     hits = (seeds(regions, "region").join(seeds(items, "item"), "key")
             .select("region", "item", (F.col("region_place") - F.col("item_place")).alias("shift")).distinct())
-    overlap = F.arrow_udf(_overlaps, "a long, b long, n_equal long")
+    overlap = F.arrow_udf(_overlaps, "a long, b long, n_equal long, n long")
     return (hits.join(regions.select("region", "doc_id", "start", F.col("words").alias("text_words")), "region")
             .join(items.select("item", "item_id", F.col("words").alias("item_words")), "item")
             .withColumn("o", overlap("text_words", "item_words", "shift"))
-            .where(F.col("o.b") - F.col("o.a") >= min_words)
+            .where(F.col("o.n") >= min_words)
             .groupBy("doc_id", "item_id").agg(F.max(F.struct(
-                (F.col("o.b") - F.col("o.a")).alias("n"), (-F.col("start") - F.col("o.a")).alias("at"),
-                F.col("o.n_equal").alias("n_equal"))).alias("best"))
-            .select("doc_id", "item_id", (-F.col("best.at")).alias("start_word"),
-                    (F.col("best.n") - F.col("best.at")).alias("end_word"), "best.n_equal"))
+                F.col("o.n"), F.col("o.n_equal"), (-F.col("start") - F.col("o.a")).alias("at"),
+                (F.col("start") + F.col("o.b")).alias("end_word"))).alias("best"))
+            .select("doc_id", "item_id", (-F.col("best.at")).alias("start_word"), "best.end_word", "best.n_equal"))
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
