@@ -18,8 +18,11 @@ from tessella.llm.words import SPACES, chunks, split_words, window_hashes
 from tessella.session import table_path
 
 CHUNK = 4096
-#: Compressed size over size: accepted band of texts up to so many bytes.
-BANDS = ((100, 0.6, 1.4), (400, 0.4, 1.15), (1_600, 0.3, 0.95), (6_400, 0.25, 0.85), (float("inf"), 0.2, 0.8))
+#: Compressed size over size: accepted band of texts up to so many bytes. The upper limits lie above ordinary text in
+#: Latin, Greek, Cyrillic, Arabic, Indic and East Asian scripts and, from 1,000 bytes on, below base64 (0.75 and more). In
+#: shorter texts the two overlap. Random words, at 0.58, only stand out beyond 6,400 bytes.
+BANDS = ((100, 0.6, 1.4), (400, 0.4, 1.15), (1_000, 0.3, 0.92), (1_600, 0.3, 0.77), (4_000, 0.25, 0.72), (6_400, 0.25, 0.65),
+         (float("inf"), 0.2, 0.57))
 _SYMBOLS = b"#*$%&|<>"
 _WINDOW = 5
 
