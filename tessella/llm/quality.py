@@ -45,13 +45,14 @@ def repeated_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def ratios(text: bytes, compressor) -> tuple[float, float, float]:
-    """Compressed size over size: of the text, and least and greatest of its full chunks (the text's own without any)."""
+    """Compressed size over size: of the text, and least and greatest of its chunks (the text's own if it fits in one)."""
     if not text:
         return 1.0, 1.0, 1.0
     whole = len(compressor.compress(text)) / len(text)
-    if len(text) < 2 * CHUNK:
+    if len(text) <= CHUNK:
         return whole, whole, whole
-    parts = [len(compressor.compress(text[at:at + CHUNK])) / CHUNK for at in range(0, len(text) - CHUNK + 1, CHUNK)]
+    starts = [*range(0, len(text) - CHUNK, CHUNK), len(text) - CHUNK]  # the last chunk ends with the text
+    parts = [len(compressor.compress(text[at:at + CHUNK])) / CHUNK for at in starts]
     return whole, min(parts), max(parts)
 
 
@@ -70,7 +71,7 @@ def _measure(texts: pa.Array, bands) -> pa.Array:
             lines = [line for line in data.split(b"\n") if line.strip(SPACES)]
             whole, least, greatest = ratios(data, compressor)
             fits = (in_band(len(data), whole, whole, bands)
-                    and (len(data) < 2 * CHUNK or in_band(CHUNK, least, greatest, bands)))
+                    and (len(data) <= CHUNK or in_band(CHUNK, least, greatest, bands)))
             for column, value in zip(columns, (
                     int(words), len(text) - len(data) + len(data.translate(None, SPACES)),
                     len(data) - len(data.translate(None, _SYMBOLS)), len(lines) - len(set(lines)), int(again),

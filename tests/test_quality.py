@@ -25,3 +25,8 @@ def test_incompressible_text_is_out_of_band():
     assert fits(*(noise[:size] for size in (1_100, 1_500, 4_096, 8_000, 20_000))) == [False] * 5
     assert fits(words(7_000), words(20_000)) == [False] * 2
     assert fits(*(words(size, 2_000) for size in (1_100, 1_500, 4_096, 8_000, 20_000))) == [True] * 5
+
+
+def test_a_bad_stretch_at_the_end_is_measured():
+    prose = words(8_192, 2_000)
+    assert fits(prose, prose + b"=" * 4_095, prose[:4_075] + b"=" * 4_075, prose[:5_000]) == [True, False, False, True]
