@@ -13,7 +13,7 @@ from tessella.llm.decontamination import benchmark_overlaps
 from tessella.llm.language_id import fit_language_models, identify_languages
 from tessella.llm.line_dedup import drop_repeated_lines, index_documents
 from tessella.llm.mixing import mixed_blocks
-from tessella.llm.near_duplicates import near_duplicates
+from tessella.llm.near_duplicates import judged_texts
 from tessella.session import scratch_location, table_path
 
 
@@ -33,15 +33,17 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group (five-word shingles, similarity 0.8)."""
-    gone = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+    gone = judged_texts(docs).where("not kept").select(F.col("doc_id").alias("gone"), "text_hash").distinct()
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]) & (F.xxhash64(docs["text"]) == gone["text_hash"]), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that quote a benchmark item."""
-    leaks = benchmark_overlaps(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    # The text alone decides, so its hash stands for the id, which may be null or repeated.
+    leaks = benchmark_overlaps(docs.select(F.xxhash64("text").alias("doc_id"), "text"),
+                               spark.read.parquet(table_path(data_dir, "benchmark")))
     gone = leaks.select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+    return docs.join(gone, F.xxhash64(docs["text"]) == gone["gone"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -144,6 +144,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bins: in
     exactly inside one task, or, when it holds more than ``CELL_SHINGLES``
     shingles, block against block over many tasks.
     """
+    return judged_texts(docs, width, percent, bins, band_rows).drop("text_hash")
+
+
+def judged_texts(docs: DataFrame, width: int = 5, percent: int = 80, bins: int = BINS,
+                 band_rows: int = BAND_ROWS) -> DataFrame:
+    """:func:`near_duplicates` with ``text_hash`` (``xxhash64``), which tells documents with a null or repeated ``doc_id`` apart."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     table = materialize(texts.mapInArrow(
         lambda batches: _sketches(batches, width, bins, band_rows),
@@ -187,8 +193,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bins: in
     least = labelled.groupBy("root").agg(F.min("least").alias("component_id"))
     named = labelled.where("node is not null").join(least, "root").select("node", "component_id")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return (table.select("doc_id", "n_shingles", "node").join(named, "node", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
+    return (table.select("doc_id", "text_hash", "n_shingles", "node").join(named, "node", "left")
+            .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 

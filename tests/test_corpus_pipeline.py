@@ -1,0 +1,15 @@
+"""Stages of the corpus pipeline on documents made up for the test."""
+
+import tempfile
+
+
+def test_only_the_judged_document_goes(spark):
+    from corpus_pipeline import drop_benchmark_leaks, drop_near_duplicates
+    text = lambda name, n=40: " ".join(f"{name}{i}" for i in range(n))
+    docs = spark.createDataFrame([(1, text("a")), (None, text("a") + " more"), (None, text("b")), (None, text("c")),
+                                  (2, text("d")), (2, text("e")), (None, None)], "doc_id long, text string")
+    left = drop_near_duplicates(spark, docs, "")
+    assert {r["text"] for r in left.collect()} == {text("a"), text("b"), text("c"), text("d"), text("e"), None}
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, text("c", 20)), (2, text("d", 20))], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    assert {r["text"] for r in drop_benchmark_leaks(spark, left, root).collect()} == {text("a"), text("b"), text("e"), None}
