@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tessella.session import table_path
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|textarea|svg|iframe|head)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<name>[a-z][a-z0-9-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>
     |<[!?][^>]*>""", re.I | re.S | re.X)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -32,6 +32,8 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
 #: Elements by which words are told apart; all others count as one kind.
 _KINDS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 "
                    "h5 h6 html li main ol p pre section summary table tbody td th thead title tr ul".split())
+_HEAD = frozenset("base head html link meta title".split())
+_CONTENT = frozenset("article body html main".split())
 #: Elements and names of classes, ids and roles that hold no article text.
 _ASIDE = frozenset("aside button dialog footer form header menu nav select".split())
 _ASIDE_NAMES = frozenset("""ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
@@ -41,22 +43,35 @@ _TAG_SCORE, _ASIDE_SCORE, _MOST = -0.01, -0.5, 3.0
 
 
 def _is_aside(name: str, rest: str) -> bool:
-    return name in _ASIDE or any(word in _ASIDE_NAMES for value in _NAMED.findall(rest)
-                                 for word in re.split(r"[^a-z]+", value.lower()))
+    return name not in _CONTENT and (name in _ASIDE or any(
+        word in _ASIDE_NAMES for value in _NAMED.findall(rest) for word in value.strip("\"'").lower().split()))
+
+
+class _Aside:
+    """An open menu, notice or the like, and what it encloses."""
+
+    def __init__(self):
+        self.articles, self.encloses_page = 0, False
 
 
 def segments(page: str) -> list[tuple[str, str, bool, bool]]:
-    """Text pieces of a page: text, kind of element (with ``!`` in menus and the like), in an article, after a break."""
+    """Text pieces of a page: text, kind of element (with ``!`` in menus and the like), in an article, after a break.
+
+    An element around the page's body or main part, or around all its articles, is no menu, whatever it is called.
+    """
     out, stack, at, broken = [], [], 0, True
-    asides = articles = 0
+    asides: tuple[_Aside, ...] = ()
+    articles = n_articles = 0
     for token in [*_TOKEN.finditer(page), None]:
         piece = page[at:token.start() if token else len(page)]
-        if piece:
+        if stack and stack[-1][0] == "head" and piece.strip(_BLANK):
+            stack.pop()  # text ends a head that isn't closed
+        if piece and not any(n == "head" for n, _ in stack[:3]):
             kind = next((n for n, _ in reversed(stack) if n not in _INLINE), "body")
-            out.append((piece, (kind if kind in _KINDS else "other") + "!" * bool(asides), articles > 0, broken))
+            out.append((piece, kind if kind in _KINDS else "other", asides, articles > 0, broken))
             broken = False
         if not token:
-            return out
+            break
         at = token.end()
         name = (token["name"] or "").lower()
         if not name:
@@ -68,18 +83,29 @@ def segments(page: str) -> list[tuple[str, str, bool, bool]]:
                 continue
             while True:
                 gone, aside = stack.pop()
-                asides -= aside
+                asides = asides[:len(asides) - aside]
                 articles -= gone == "article"
                 if gone == name:
                     break
-        elif name not in _VOID and not token["rest"].endswith("/"):
+            continue
+        if name not in _HEAD and any(n == "head" for n, _ in stack[:3]):
+            while stack.pop()[0] != "head":
+                pass
+        if name not in _VOID and not token["rest"].endswith("/"):
             if name == "p" and stack and next((n for n, _ in reversed(stack) if n not in _INLINE), "") == "p":
                 while stack.pop()[0] != "p":
                     pass
+            for around in asides:
+                around.articles += name == "article"
+                around.encloses_page |= name in ("html", "body", "main")
+            n_articles += name == "article"
             aside = _is_aside(name, token["rest"])
             stack.append((name, aside))
-            asides += aside
+            if aside:
+                asides += (_Aside(),)
             articles += name == "article"
+    left_out = lambda a: not a.encloses_page and not 0 < a.articles == n_articles
+    return [(piece, kind + "!" * any(map(left_out, around)), inside, after) for piece, kind, around, inside, after in out]
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:

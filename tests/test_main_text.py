@@ -1,0 +1,20 @@
+"""Main text of pages made up for the test."""
+
+import pytest
+
+ARTICLE = "<h1>Title</h1><p>" + "Some words of the article. " * 10 + "</p>"
+MENU = "<nav><a>Home</a></nav>"
+
+
+@pytest.mark.parametrize("page", [
+    f'<html><head><title>T</title></head><body class="has-sidebar sidebar">{MENU}{ARTICLE}</body></html>',
+    f'<body>{MENU}<article class="post social-science">{ARTICLE}</article></body>',
+    f'<body><form id="page">{MENU}<main>{ARTICLE}</main></form></body>',
+    f'<body><div class="social">{MENU}<article>{ARTICLE}</article></div></body>',
+    f'<html><head><title>T</title><script>"<p>"</script><meta charset="utf-8"><body>{MENU}{ARTICLE}</body></html>',
+    f"<head><title>T</title>{MENU}{ARTICLE}",
+    f'<body><article>{ARTICLE}</article><div class="comments"><article>{"I agree. " * 9}</article></div></body>',
+])
+def test_the_article_is_found(page):
+    from tessella.llm.main_text import main_text
+    assert main_text(page, {}) == "Title " + ("Some words of the article. " * 10).strip()
