@@ -5,11 +5,14 @@ positions the one whose next eight words have the smallest hash. Two documents
 that share a passage select the same places in it, the first within its first 16
 words. The suffixes are sorted by what follows them, so those with the longest
 common text become neighbours; neighbours are compared, and the match is
-extended to the right and to the left.
+extended to the right and to the left. Suffixes that share their beginning with
+another document are then sorted and compared again by what precedes them.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -17,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessella.llm.words import chunks, split_words, window_hashes
-from tessella.session import table_path
+from tessella.session import materialize, table_path
 
 MIN_WORDS = 50
 STRIDE = 16        # neighbouring positions of which one suffix is kept
 _ANCHOR_WORDS = 8
-_HELD_ROWS = 500_000
 _NO_ID = np.iinfo(np.int64).min
 _SUFFIX = "doc_id long, at int, key long, context binary"
+_MATCH = "start_word long, end_word long, other_id long"
 
 
 def anchors(hashes: np.ndarray, room: np.ndarray, head: int) -> np.ndarray:
@@ -68,69 +71,69 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.logical_and.accumulate((a == b) & (a > 0), axis=1).sum(axis=1)
 
 
-def _compare(ids, at, keys, context, min_words: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Matches of each suffix with the next one before and after it that another document holds.
+def _compare(ids, at, keys, context, change, first: int, last: int, min_words: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Matches of suffixes ``first`` to ``last`` with the next one before and after them that another document holds.
 
-    Also tells which suffixes share their head with another document but match neither neighbour.
+    ``change`` has the places where the document or the head changes. Also tells which suffixes share their head with another document.
     """
     head, side = min_words - STRIDE + 1, STRIDE - 1
     n = len(ids)
-    change = np.flatnonzero(np.diff(ids) != 0) + 1
-    run = np.searchsorted(change, np.arange(n), "right")
-    found, shared, matched = [], np.zeros(n, bool), np.zeros(n, bool)
+    places = np.arange(first, last)
+    run = np.searchsorted(change, places, "right")
+    found, shared = [], np.zeros(n, bool)
     for other in (np.concatenate(([0], change))[run] - 1, np.concatenate((change, [n]))[run]):
-        mine = np.flatnonzero((other >= 0) & (other < n))
-        mine = mine[keys[mine] == keys[other[mine]]]
-        a, b = context[mine], context[other[mine]]
+        inside = (other >= 0) & (other < n)
+        mine, other = places[inside], other[inside]
+        same = keys[mine] == keys[other]
+        mine, other = mine[same], other[same]
+        shared[mine] = True
+        a, b = context[mine], context[other]
         right, left = _common(a[:, :side], b[:, :side]), _common(a[:, side:], b[:, side:])
         long = head + right + left >= min_words
-        shared[mine] = True
-        mine = mine[long]
-        matched[mine] = True
-        found.append((ids[mine], at[mine] - left[long], at[mine] + head + right[long], ids[other[mine]]))
-    return [np.concatenate(x) for x in zip(*found)], shared & ~matched
-
-
-def _compare_both_ways(ids, at, keys, context, min_words: int) -> list[np.ndarray]:
-    """Compare neighbours by what follows the suffixes and, where that isn't enough, by what precedes them."""
-    found, open_ = _compare(ids, at, keys, context, min_words)
-    if not open_.any():
-        return found
-    again = np.flatnonzero(np.isin(keys, keys[open_]))
-    left = np.ascontiguousarray(context[again][:, STRIDE - 1:]).view(f"S{STRIDE - 1}").ravel()
-    again = again[np.lexsort((ids[again], left, keys[again]))]
-    more, _ = _compare(ids[again], at[again], keys[again], context[again], min_words)
-    return [np.concatenate(x) for x in zip(found, more)]
-
-
-def _matches(batches, min_words: int):
-    """Stream over sorted suffixes; the last head's suffixes wait for the next batch."""
+        mine, other = mine[long], other[long]
+        found.append((ids[mine], at[mine] - left[long], at[mine] + head + right[long], ids[other]))
+    return [np.concatenate(x) for x in zip(*found)], np.flatnonzero(shared)
+
+
+def _matches(batches, min_words: int, pass_on: bool):
+    """Stream over sorted suffixes; those of the last document wait for the next one, wherever a batch ends.
+
+    With ``pass_on``, suffixes that share their head with another document are returned too.
+    """
     def rows(batch):
         return [np.asarray(batch.column("doc_id").fill_null(_NO_ID)), np.asarray(batch.column("at")),
                 np.asarray(batch.column("key")),
                 np.frombuffer(b"".join(batch.column("context").to_pylist()), np.uint8).reshape(batch.num_rows, -1)]
 
-    def out(columns):
-        ids, start, end, other = _compare_both_ways(*columns, min_words)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids, mask=ids == _NO_ID), pa.array(start.astype(np.int64)), pa.array(end.astype(np.int64)),
-             pa.array(other, mask=other == _NO_ID)], ["doc_id", "start_word", "end_word", "other_id"])
+    def out(ids, **columns):
+        n, kinds = len(ids), {"at": pa.int32(), "key": pa.int64(), "context": pa.binary(),
+                              "start_word": pa.int64(), "end_word": pa.int64(), "other_id": pa.int64()}
+        return pa.RecordBatch.from_arrays([pa.array(ids, mask=ids == _NO_ID),
+                                           *(columns.get(name, pa.nulls(n, kind)) for name, kind in kinds.items())], ["doc_id", *kinds])
 
-    held = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        new = rows(batch)
-        held = new if held is None else [np.concatenate(x) for x in zip(held, new)]
-        cut = int(np.searchsorted(held[2], held[2][-1], "left"))
-        if cut:
-            yield out([x[:cut] for x in held])
-            held = [x[cut:] for x in held]
-        elif len(held[0]) > _HELD_ROWS:
-            yield out(held)
-            held = [x[-1:] for x in held]
-    if held is not None:
-        yield out(held)
+    held, done = None, 0  # the first ``done`` have been compared and only serve as neighbours
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            if not batch.num_rows:
+                continue
+            new = rows(batch)
+            held = new if held is None else [np.concatenate(x) for x in zip(held, new)]
+            # Repeated rows of a document add nothing.
+            fresh = np.concatenate(([True], np.any([np.diff(x) != 0 for x in held[:3]], axis=0) | (held[3][1:] != held[3][:-1]).any(axis=1)))
+            held = [x[fresh] for x in held]
+        elif held is None:
+            return
+        change = np.flatnonzero((np.diff(held[0]) != 0) | (np.diff(held[2]) != 0)) + 1
+        upto = len(held[0]) if batch is None else int(change[-1]) if len(change) else 0
+        if upto > done:
+            (ids, start, end, other), shared = _compare(*held, change, done, upto, min_words)
+            yield out(ids, start_word=pa.array(start.astype(np.int64)), end_word=pa.array(end.astype(np.int64)),
+                      other_id=pa.array(other, mask=other == _NO_ID))
+            if pass_on:
+                yield out(held[0][shared], at=pa.array(held[1][shared]), key=pa.array(held[2][shared]),
+                          context=pa.array([x.tobytes() for x in held[3][shared]], pa.binary()))
+        if upto:
+            held, done = [x[upto - 1:] for x in held], 1
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -145,8 +148,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     suffixes = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
                 .mapInArrow(lambda b: _suffixes(b, min_words), _SUFFIX))
-    matches = (suffixes.repartition("key").sortWithinPartitions("key", "context", "doc_id", "at")
-               .mapInArrow(lambda b: _matches(b, min_words), "doc_id long, start_word long, end_word long, other_id long"))
+    first = materialize(suffixes.repartition("key").sortWithinPartitions("key", "context", "doc_id", "at")
+                        .mapInArrow(lambda b: _matches(b, min_words, True), f"{_SUFFIX}, {_MATCH}"), "passage-matches")
+    before = F.substring("context", STRIDE, STRIDE - 1)
+    second = (first.where("context is not null").select("doc_id", "at", "key", "context")
+              .repartition("key").sortWithinPartitions("key", before, "context", "doc_id", "at")
+              .mapInArrow(lambda b: _matches(b, min_words, False), f"{_SUFFIX}, {_MATCH}"))
+    matches = first.where("context is null").union(second).select("doc_id", "start_word", "end_word", "other_id")
     spans = matches.groupBy("doc_id", "start_word").agg(
         F.max("end_word").alias("end_word"), F.min("other_id").alias("other_id"))
     order = Window.partitionBy("doc_id").orderBy("start_word")

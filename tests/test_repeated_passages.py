@@ -1,0 +1,18 @@
+"""Repeated passages in documents made up for the test."""
+
+from pyspark.sql import functions as F
+
+
+def test_words_before_a_very_frequent_passage(spark):
+    from tessella.llm.repeated_passages import repeated_passages
+    from tessella.llm.words import split_words, window_hashes
+    import pyarrow as pa
+    rest = " ".join(f"p{i}" for i in range(37))
+    # A first word that makes the passage's beginning the selected place, so that all documents share one suffix.
+    starts = [f"s{i} {rest}" for i in range(3_000)]
+    passage = min(starts, key=lambda t: window_hashes(split_words(pa.array([t])).hashes, 8)[0])
+    number = lambda i: F.concat(F.lit("x"), F.pmod(F.xxhash64("id", F.lit(i)), F.lit(1 << 30)).cast("string"))
+    pair = lambda i: F.when(F.col("id") < 400, F.concat_ws("-", F.lit("b"), F.floor(F.col("id") / 2), F.lit(i))).otherwise(number(i))
+    docs = spark.range(600_000).repartition(16).select(F.col("id").alias("doc_id"), F.concat_ws(
+        " ", *(number(i) for i in range(8)), *(pair(i) for i in range(10, 22)), F.lit(passage), number(30), number(31)).alias("text"))
+    assert {r["doc_id"] for r in repeated_passages(docs).select("doc_id").collect()} == set(range(400))
