@@ -23,6 +23,13 @@ def _letters() -> np.ndarray:
     return table
 
 
+def _beyond(codes: np.ndarray) -> np.ndarray:
+    """Stand-ins, from the range for private use, for letters whose codes take more than 16 bits; a space for the rest."""
+    kinds, where = np.unique(codes, return_inverse=True)
+    chars = [chr(code) for code in kinds]
+    return np.array([0xE000 + ord(c.lower()) % 6400 if unicodedata.category(c)[0] in "LM" else 32 for c in chars], np.uint16)[where]
+
+
 def sequences(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed four-character sequences of all texts, where each text's begin, and its number of letters.
 
@@ -30,7 +37,10 @@ def sequences(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     joined = "".join("\0" + (t or "").replace("\0", " ") for t in texts) + "\0"
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = _letters()[np.where(codes < 1 << 16, codes, 0xE000 | (codes & 0xFFF))]
+    beyond = np.flatnonzero(codes >= 1 << 16)
+    rest = _beyond(codes[beyond]) if len(beyond) else 32
+    codes = _letters()[np.where(codes < 1 << 16, codes, 32)]
+    codes[beyond] = rest
     before = np.concatenate((codes[:1], codes[:-1]))
     codes = codes[(codes != 32) | ((before != 32) & (before != 0))]
     starts = np.flatnonzero(codes == 0)

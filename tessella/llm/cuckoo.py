@@ -12,23 +12,23 @@ _MAX_KICKS = 1000
 
 
 class CuckooFilter:
-    """16-bit fingerprints in buckets of four; a key lives in one of two buckets.
+    """Fingerprints of up to 16 ``bits`` in buckets of four; a key lives in one of two buckets.
 
     ``contains`` never misses a key that was inserted and not removed; it may
-    accept a foreign key (about one in 8,000). Keys are 64-bit hashes.
+    accept a foreign key (with 16 bits about one in 8,000). Keys are 64-bit hashes.
     """
 
-    def __init__(self, table: np.ndarray):
-        self.table = table
+    def __init__(self, table: np.ndarray, bits: int = 16):
+        self.table, self.bits = table, bits
 
     @classmethod
-    def sized(cls, keys: int) -> CuckooFilter:
+    def sized(cls, keys: int, bits: int = 16) -> CuckooFilter:
         buckets = 1 << max(1, int(np.ceil(np.log2(max(1, keys) / (SLOTS * MAX_LOAD)))))
-        return cls(np.zeros((buckets, SLOTS), np.uint16))
+        return cls(np.zeros((buckets, SLOTS), np.uint16), bits)
 
     @classmethod
-    def load(cls, data: bytes) -> CuckooFilter:
-        return cls(np.frombuffer(data, np.uint16).reshape(-1, SLOTS).copy())
+    def load(cls, data: bytes, bits: int = 16) -> CuckooFilter:
+        return cls(np.frombuffer(data, np.uint16).reshape(-1, SLOTS).copy(), bits)
 
     def dump(self) -> bytes:
         return self.table.tobytes()
@@ -38,7 +38,7 @@ class CuckooFilter:
         return int(self.table.size * MAX_LOAD) - int(np.count_nonzero(self.table))
 
     def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        mark = np.maximum(keys >> np.uint64(48), np.uint64(1)).astype(np.uint16)
+        mark = np.maximum(keys >> np.uint64(64 - self.bits), np.uint64(1)).astype(np.uint16)
         bucket = (keys & np.uint64(len(self.table) - 1)).astype(np.int64)
         return mark, bucket, self._other(bucket, mark)
 

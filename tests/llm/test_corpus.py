@@ -145,6 +145,14 @@ def test_language_models(spark):
     assert models.predict(["Mira, KALO!", "grauf strum", "12 ..", None])[0] == ["xx", "yy", "und", "und"]
 
 
+def test_scripts_beyond_sixteen_bits_have_letters(spark):
+    rng = random.Random(1)
+    adlam = lambda: " ".join("".join(chr(rng.randrange(0x1E922, 0x1E944)) for _ in range(5)) for _ in range(30))
+    docs = [(adlam(), "ff") for _ in range(20)] + [(prose(i, 30), "en") for i in range(20)]
+    models = language_id.fit_language_models(spark.createDataFrame(docs, "text string, lang string"))
+    assert models.predict([adlam(), adlam().upper(), prose(99, 9), "\U0001F600 \U0001F600"])[0] == ["ff", "ff", "en", "und"]
+
+
 def test_toxicity_learns_words(spark):
     docs = [(i, prose(i, 60) + (" vexgrub" if i % 4 == 0 else "")) for i in range(200)] + [(500, None)]
     labels = [(i, int(i % 4 == 0)) for i in range(200)] + [(500, 0), (None, 1), (7, None)]
