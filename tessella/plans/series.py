@@ -164,6 +164,27 @@ def rebased_index(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR
         "series_code", "year", "index_mean", "factor")
 
 
+def revision_history(points: DataFrame) -> DataFrame:
+    """First and latest value of every month that at least two saved responses hold, and the change in percent.
+
+    ``points`` has ``series_code``, ``captured_on``, ``data`` and ``valor``. A value that is
+    unreadable in the first or latest response is NULL, never taken from another one.
+    """
+    read = points.where(three_part("data")).select(
+        "series_code", dmy_date("data").alias("date"), F.struct("captured_on", decimal_comma_number("valor").alias("value")).alias("r"))
+    per = read.groupBy("series_code", "date").agg(
+        F.count_distinct("r.captured_on").alias("n_captures"), F.min("r").getField("value").alias("first_value"),
+        F.max("r").getField("value").alias("latest_value"))
+    change = F.lit(100.0) * (F.col("latest_value") - F.col("first_value")) / F.nullif(F.abs("first_value"), F.lit(0.0))
+    return per.where("n_captures > 1").withColumn("revision_pct", change)
+
+
+def series_revision_history(spark: SparkSession, responses: str) -> DataFrame:
+    """How monthly figures were revised between the saved responses in the folder ``responses``."""
+    from tessella.sources.feeds import read_saved_series
+    return revision_history(read_saved_series(spark, responses))
+
+
 def series_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: unreadable dates and values, revised dates and changed revisions."""
     points = read_table(spark, data_dir, "series_points").withColumn("_v", decimal_comma_number("valor"))

@@ -124,6 +124,29 @@ def area_flow_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*AREA_COLUMNS)
 
 
+def covered_growth(blocks: DataFrame) -> DataFrame:
+    """Yearly totals of an account's groups and their growth, per sheet and flow.
+
+    A year is covered when every group has a value. Growth is given only between
+    two covered calendar years in a row, so a break in coverage never looks
+    like growth or decline; the totals of other years are reported as they are.
+    """
+    keys = ["file", "member", "sheet", "flow"]
+    yearly = blocks.where("level = 'group'").groupBy(*keys, "year").agg(
+        F.count("*").alias("n_groups"), F.count("value").alias("n_reported"), F.sum("value").alias("total"))
+    yearly = yearly.withColumn("fully_covered", F.col("n_groups") == F.col("n_reported"))
+    before = Window.partitionBy(*keys).orderBy("year")
+    base = F.when((F.lag("year").over(before) == F.col("year") - 1) & F.lag("fully_covered").over(before), F.lag("total").over(before))
+    growth = F.lit(100.0) * (F.try_divide("total", base) - 1)
+    return yearly.select(*keys, "year", "n_groups", "n_reported", "fully_covered", "total",
+                         F.when(F.col("fully_covered"), growth).alias("growth_pct"))
+
+
+def covered_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of regional account totals between fully covered years."""
+    return covered_growth(area_blocks(read_cells(spark, data_dir)))
+
+
 def area_blocks_hierarchy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals against their groups and groups against their leaves, per year and flow."""
     blocks = area_blocks(read_cells(spark, data_dir))

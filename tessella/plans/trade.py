@@ -9,8 +9,6 @@ row count once. Residuals are reported, never allocated.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from tessella.operators.joins import derive_component
 from tessella.operators.windows import annotate_extreme, share_of_total, top_per_group, yoy_growth
 from tessella.session import read_table, table_path
 
-log = logging.getLogger(__name__)
-
 WORLD = "0000"
 ALL_GOODS = "CER000"
 IMPORTS, EXPORTS = "01", "02"
@@ -69,17 +65,58 @@ def analyst_filtered_scan(spark: SparkSession, data_dir: str) -> DataFrame:
                         {"product": ALL_GOODS, "flow_label": "Exports"})
 
 
-def trade_year_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade table stored as one folder per year, rows unchanged, read back in full."""
+def export_trade_years(spark: SparkSession, data_dir: str) -> str:
+    """Store the trade table as one folder per year, rows unchanged, with its row counts per year beside it.
+
+    Returns the folder: ``rows`` holds the year folders, ``counts`` the report.
+    """
     from tessella.session import scratch_location
     from tessella.sinks.parquet import write_partitioned
-    trade = read_table(spark, data_dir, "trade_flows")
     target = scratch_location(spark, "trade_by_year")
-    write_partitioned(trade, target, ["year"], cluster="balanced")
-    back = spark.read.parquet(target)
-    for row in back.groupBy("year").count().orderBy("year").collect():
-        log.info("trade year %s: %s rows", row["year"], row["count"])
-    return back.select(*[F.col(c).cast(trade.schema[c].dataType) for c in TRADE_COLUMNS])
+    write_partitioned(read_table(spark, data_dir, "trade_flows"), f"{target}/rows", ["year"], cluster="balanced")
+    spark.read.parquet(f"{target}/rows").groupBy("year").agg(F.count("*").alias("n_rows")).write.parquet(f"{target}/counts")
+    return target
+
+
+def read_trade_years(spark: SparkSession, exported: str, years: list[int] | None = None) -> DataFrame:
+    """The exported trade rows of ``years`` (default all); folders of other years aren't opened."""
+    from tessella.sources.tables import scan_partitioned
+    back = scan_partitioned(spark, f"{exported}/rows", "year", years)
+    return back.select(*(F.col(c).cast("long" if c == "year" else back.schema[c].dataType).alias(c) for c in TRADE_COLUMNS))
+
+
+def trade_year_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade table stored as one folder per year, read back in full."""
+    return read_trade_years(spark, export_trade_years(spark, data_dir))
+
+
+def mirror_gaps(trade: DataFrame) -> DataFrame:
+    """What each economy reports exporting beside what its partner reports importing.
+
+    Both reports of a flow get the same key (exporter, importer), so one aggregation
+    faces them, instead of a join of the table with itself. Rows repeated in every
+    column count once; rows with the world as economy or partner are left out.
+    An absent row isn't zero: a side without a row or value is NULL, and so is the gap.
+    """
+    export = F.col("flow") == EXPORTS
+    rows = trade.where((F.col("economy") != WORLD) & (F.col("partner") != WORLD) & F.col("flow").isin(IMPORTS, EXPORTS)).distinct()
+    faced = rows.select("year", F.when(export, F.col("economy")).otherwise(F.col("partner")).alias("exporter"),
+                        F.when(export, F.col("partner")).otherwise(F.col("economy")).alias("importer"), "product",
+                        export.alias("_export"), "value_usd_millions")
+    exports, imports = F.col("_export"), ~F.col("_export")
+    sides = faced.groupBy("year", "exporter", "importer", "product").agg(
+        F.sum(F.when(exports, F.col("value_usd_millions"))).alias("exports"),
+        F.sum(F.when(imports, F.col("value_usd_millions"))).alias("imports"),
+        F.bool_or(exports).alias("_by_exporter"), F.bool_or(imports).alias("_by_importer"))
+    reported = (F.when(F.col("_by_exporter") & F.col("_by_importer"), F.lit("both"))
+                .when(F.col("_by_exporter"), F.lit("exporter")).otherwise(F.lit("importer")))
+    return sides.select("year", "exporter", "importer", "product", "exports", "imports",
+                        (F.col("imports") - F.col("exports")).alias("gap"), reported.alias("reported_by"))
+
+
+def mirror_trade_gaps(spark: SparkSession, data_dir: str, years: list[int] | None = None) -> DataFrame:
+    """Mirror gaps of ``years`` (default all), read from the exported year folders."""
+    return mirror_gaps(read_trade_years(spark, export_trade_years(spark, data_dir), years))
 
 
 def trade_balance(spark: SparkSession, data_dir: str) -> DataFrame:

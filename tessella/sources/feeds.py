@@ -110,20 +110,33 @@ def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(text_lines(spark.read.text(path)))
 
 
+class EmptyResponseError(RuntimeError):
+    """Saved responses without a single point; names their files."""
+
+
 def read_saved_series(spark: SparkSession, path: str, names: DataFrame | None = None) -> DataFrame:
     """Saved series responses (one JSON array of ``{data, valor}`` per file) as points.
 
-    The series code comes from the file name (its digits), the capture date
-    from the file's modification time; ``names`` (``series_code, series_name``)
-    adds the series attributes by a broadcast lookup. A file with no points
-    is an error.
+    A file, or the folder that holds it alone, is named ``<series code>_<capture
+    date>``; without a date the file's modification date counts. ``names``
+    (``series_code, series_name``) adds the series attributes. A file that gives no
+    point fails the job at once: all files are listed, without opening them,
+    and matched with those that gave rows.
     """
-    raw = spark.read.option("multiLine", True).schema("data string, valor string").json(path)
-    pts = raw.select(F.regexp_extract(F.col("_metadata.file_name"), r"([0-9]+)", 1).cast("long").alias("series_code"),
-                     F.col("_metadata.file_name").alias("source_file"),
-                     F.to_date(F.col("_metadata.file_modification_time")).alias("captured_on"), "data", "valor")
+    from tessella.operators.joins import bounded_broadcast
+    name = r"([0-9]+)(?:_([0-9]{4}-[0-9]{2}-[0-9]{2}))?[^/]*(?:/part-[^/]*)?$"
+    raw = spark.read.option("multiLine", True).schema("data string, valor string").json(path).where("data is not null")
+    file = F.col("_metadata.file_path")
+    pts = raw.select(F.regexp_extract(file, name, 1).cast("long").alias("series_code"),
+                     F.regexp_replace(file, r"^.*/(?=[^/]+(/part-[^/]*)?$)", "").alias("source_file"),
+                     F.coalesce(F.try_to_date(F.nullif(F.regexp_extract(file, name, 2), F.lit(""))),
+                                F.to_date(F.col("_metadata.file_modification_time"))).alias("captured_on"), "data", "valor")
+    listed = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file"))
+    empty = listed.join(raw.select(file.alias("file")).distinct(), "file", "left_anti").limit(20).collect()
+    if empty:
+        raise EmptyResponseError("saved responses without points: " + ", ".join(sorted(r["file"] for r in empty)))
     if names is not None:
-        pts = pts.join(F.broadcast(names.select("series_code", "series_name")), "series_code", "left")
+        pts = pts.join(bounded_broadcast(names.select("series_code", "series_name")), "series_code", "left")
     return pts
 
 
