@@ -105,12 +105,18 @@ def check_totals(df: DataFrame, by: list[str], value: str, target, band: float)
                             "passed": F.coalesce(F.abs(residual) <= band, F.lit(False))})
 
 
-def check_identity(df: DataFrame, left: Column, right: Column, tolerance: float, name: str) -> DataFrame:
-    """A linear identity holds row by row within ``tolerance``; reports the largest gap."""
-    gap = F.abs(left - right)
-    return df.agg(F.lit(name).alias("check"), F.count(F.lit(1)).alias("observed"),
-                  F.count_if(~F.coalesce(gap <= tolerance, F.lit(False))).alias("violations"),
-                  F.max(gap).alias("max_gap")).withColumn("passed", F.col("violations") == 0)
+def check_identity(df: DataFrame, keys: list[str], part: str, value: str, total: str, terms: dict[str, int],
+                   tolerance: float) -> DataFrame:
+    """In every group, the row named ``total`` equals the signed sum of the rows in ``terms``.
+
+    For a balance: ``total="balance", terms={"exports": 1, "imports": -1}``. Returns a row
+    per group with the value of each named row, the ``gap`` between both sides, and
+    ``passed``. A group where one of the rows or values is missing fails with a NULL gap.
+    """
+    names = [total, *terms]
+    wide = df.where(F.col(part).isin(names)).groupBy(*keys).agg(*(F.sum(F.when(F.col(part) == n, F.col(value))).alias(n) for n in names))
+    gap = F.col(total) - reduce(lambda x, y: x + y, (sign * F.col(n) for n, sign in terms.items()))
+    return wide.withColumn("gap", gap).withColumn("passed", F.coalesce(F.abs("gap") <= tolerance, F.lit(False)))
 
 
 def check_benchmarks(computed: DataFrame, expected: DataFrame, keys: list[str], value: str,

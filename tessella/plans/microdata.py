@@ -13,6 +13,8 @@ deduplicates them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -261,8 +263,10 @@ def cultural_jobs_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-partitioned extract of cultural jobs, read back from storage."""
     from tessella.session import scratch_location
     jobs, _, industries, occupations = read_microdata(spark, data_dir)
-    return _write_and_read(spark, build_job_extract(jobs, industries, occupations),
-                           scratch_location(spark, "cultural_jobs"), EXTRACT_COLUMNS)
+    target = scratch_location(spark, "cultural_jobs")
+    refresh_years(target, {"jobs_extract": lambda years: build_job_extract(jobs.where(F.col("ano").isin(years)), industries, occupations)},
+                  _years_of(jobs))
+    return spark.read.parquet(f"{target}/jobs_extract").withColumn("year", F.col("year").cast("int")).select(*EXTRACT_COLUMNS)
 
 
 def cultural_establishments_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,53 +279,64 @@ def cultural_establishments_extract(spark: SparkSession, data_dir: str) -> DataF
 
 # ------------------------------------------------------------ incremental build
 
-def refresh_panel_years(spark: SparkSession, jobs: DataFrame, establishments: DataFrame, industries: DataFrame,
-                        occupations: DataFrame, target: str, refresh: bool = False,
-                        row_limit: int | None = None, years: list[int] | None = None) -> list[int]:
-    """Rebuild only the unfinished years of the panel and both extracts under ``target``.
+def _years_of(jobs: DataFrame) -> list[int]:
+    return [r[0] for r in jobs.select(F.col("ano").cast("int")).distinct().collect()]
+
 
+def refresh_years(target: str, outputs: dict[str, Callable[[list[int]], DataFrame]], years: list[int], refresh: bool = False) -> list[int]:
+    """Build the unfinished ``years`` of every output under ``target`` and return them.
+
+    ``outputs`` maps a folder name to a function that builds the rows of given years.
     A year is finished when every output has its partition and a marker says
     so. Years to rebuild (unfinished ones, or all with ``refresh``) lose that
     marker first and get it back last, so a restart after a stop part-way
     repeats them. They replace exactly their own partitions; a year without
-    rows in an output gets an empty one. Finished years are neither read nor
-    rewritten; pass ``years`` to spare the scan that lists them. With a
-    ``row_limit`` the build runs on so many jobs and writes to a scratch
-    location instead of ``target``.
+    rows in an output gets an empty one.
     """
-    from tessella.session import scratch_location
     from tessella.sinks.parquet import mark_finished, replace_partitions, unfinished_values
-    if row_limit is not None:
-        jobs, target = jobs.limit(row_limit), scratch_location(spark, "trial_build")
-    outputs = {name: f"{target.rstrip('/')}/{name}" for name in ("jobs_extract", "establishments_extract", "panel")}
+    spark = SparkSession.active()
     marker = f"{target.rstrip('/')}/_finished_years"
-    if years is None:
-        years = [r[0] for r in jobs.select(F.col("ano").cast("int")).distinct().collect()]
-    todo = unfinished_values(spark, list(outputs.values()), marker, "year", years, refresh)
+    folders = {name: f"{target.rstrip('/')}/{name}" for name in outputs}
+    todo = unfinished_values(spark, list(folders.values()), marker, "year", years, refresh)
     if not todo:
         return []
     mark_finished(spark, marker, "year", todo, finished=False)
-    j = jobs.where(F.col("ano").isin(todo))
-    e = establishments.where(F.col("ano").isin(todo))
-    replace_partitions(build_job_extract(j, industries, occupations), outputs["jobs_extract"], ["year"],
-                       values=todo, cluster="balanced")
-    replace_partitions(build_establishment_extract(e, industries), outputs["establishments_extract"], ["year"],
-                       values=todo, cluster="balanced")
-    with intermediates(spark):
-        panel = build_panel(j, e, industries, occupations)
-        replace_partitions(panel, outputs["panel"], ["year"], values=todo, cluster="balanced")
+    for name, build in outputs.items():
+        with intermediates(spark):
+            replace_partitions(build(todo), folders[name], ["year"], values=todo, cluster="balanced")
     mark_finished(spark, marker, "year", todo)
     return todo
 
 
+def refresh_panel_years(spark: SparkSession, jobs: DataFrame, establishments: DataFrame, industries: DataFrame,
+                        occupations: DataFrame, target: str, refresh: bool = False,
+                        row_limit: int | None = None, years: list[int] | None = None) -> list[int]:
+    """Rebuild only the unfinished years of the panel and both extracts under ``target``.
+
+    Finished years are neither read nor rewritten when ``years`` is given; without
+    it the job table's year column is read to list them. With a ``row_limit``
+    the build runs on so many jobs and writes to a scratch location instead of
+    ``target``.
+    """
+    from tessella.session import scratch_location
+    if row_limit is not None:
+        jobs, target = jobs.limit(row_limit), scratch_location(spark, "trial_build")
+    of = lambda table, wanted: table.where(F.col("ano").isin(wanted))
+    return refresh_years(target, {
+        "jobs_extract": lambda wanted: build_job_extract(of(jobs, wanted), industries, occupations),
+        "establishments_extract": lambda wanted: build_establishment_extract(of(establishments, wanted), industries),
+        "panel": lambda wanted: build_panel(of(jobs, wanted), of(establishments, wanted), industries, occupations),
+    }, _years_of(jobs) if years is None else years, refresh)
+
+
 def panel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build from an empty target, run again (which must skip every year), read the panel back."""
     from tessella.session import scratch_location
     inputs = read_microdata(spark, data_dir)
     target = scratch_location(spark, "panel_build")
     refresh_panel_years(spark, *inputs, target, row_limit=100)
-    refresh_panel_years(spark, *inputs, target)
-    again = refresh_panel_years(spark, *inputs, target)
+    built = refresh_panel_years(spark, *inputs, target)
+    again = refresh_panel_years(spark, *inputs, target, years=built)
     if again:
         raise RuntimeError(f"second run rebuilt years {again}")
     back = spark.read.parquet(f"{target}/panel")

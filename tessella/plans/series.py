@@ -71,21 +71,17 @@ def read_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_series_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tidy monthly table, written and read back, with the dropped-date report logged."""
+    """The tidy monthly table, stored with its report of points dropped for a two-part date, and read back."""
     from tessella.session import scratch_location
     from tessella.sinks.parquet import write_parquet
     points = read_table(spark, data_dir, "series_points")
-    report = dropped_dates_report(points).where(F.col("n_dropped") > 0).collect()
-    for row in report:
-        log.info("series %s: %s of %s points dropped for a two-part date", row["series_code"],
-                 row["n_dropped"], row["n_points"])
-    empty = sorted(r["series_code"] for r in report if r["n_dropped"] == r["n_points"])
-    if empty:
-        raise EmptySeriesError(f"series without rows: {empty}")
     target = scratch_location(spark, "monthly_series")
-    n = write_parquet(tidy_series(points, check=False), target, order=["series_code", "date"])
-    log.info("tidy series table: %s rows", n)
-    return spark.read.parquet(target).select(*TIDY_COLUMNS)
+    dropped_dates_report(points).write.parquet(f"{target}/dropped_dates")
+    empty = spark.read.parquet(f"{target}/dropped_dates").where("n_dropped = n_points").limit(100).collect()
+    if empty:
+        raise EmptySeriesError(f"series without rows: {sorted(r['series_code'] for r in empty)}")
+    write_parquet(tidy_series(points, check=False), f"{target}/points", order=["series_code", "date"])
+    return spark.read.parquet(f"{target}/points").select(*TIDY_COLUMNS)
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,7 +159,8 @@ def hierarchy_gaps(trade: DataFrame, tree: dict[str, list[str]], keys: list[str]
                    tolerance: float = 1e-5) -> DataFrame:
     """Compare every parent row with the sum of its children's non-NULL values.
 
-    Absent children add 0; a NULL parent gives a NULL gap and fails.
+    Absent children add 0; a NULL parent gives a NULL gap and fails. Should a cell
+    hold two different rows of one parent, each is compared and gives a row of its own.
     """
     spark = trade.sparkSession
     edges = spark.createDataFrame([(c, p) for p, cs in tree.items() for c in cs], f"{member} string, parent string")

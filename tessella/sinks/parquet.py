@@ -73,6 +73,12 @@ def committed_partitions(spark: SparkSession, path: str, column: str) -> set[str
     return out
 
 
+def _file_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the files directly in a folder; none if it doesn't exist."""
+    fs, hpath = file_system(spark, folder)
+    return {s.getPath().getName() for s in fs.listStatus(hpath)} if fs.exists(hpath) else set()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
@@ -104,12 +110,13 @@ def replace_partitions(df: DataFrame, path: str, by: list[str], values: list | N
     ``values`` names the partitions (of a single column) that the write stands
     for: those without rows in ``df`` are replaced by an empty one.
     """
+    # A partition without rows keeps its old files, which shows without computing ``df`` again.
+    spark, folders = df.sparkSession, [f"{path}/{by[0]}={value}" for value in values or []]
+    before = [_file_names(spark, folder) for folder in folders]
     write_partitioned(df, path, by, mode="overwrite", **kw)
-    if values:
-        column, = by
-        filled = {r[0] for r in df.select(column).distinct().collect()}
-        for value in set(values) - filled:
-            df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    for folder, names in zip(folders, before):
+        if _file_names(spark, folder) == names:
+            spark.createDataFrame([], df.drop(*by).schema).write.mode("overwrite").parquet(folder)
 
 
 def write_snapshot(df: DataFrame, root: str, as_of, column: str = "snapshot_date") -> DataFrame:

@@ -21,7 +21,7 @@ import zipfile
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CELL_SCHEMA = ("file string, member string, sheet string, sheet_index int, row_index int, col_index int, "
@@ -147,6 +147,16 @@ def _decoder(keywords: list[str] | None, batch_rows: int = 50_000):
     return run
 
 
+def decode_files(files: DataFrame, keywords: list[str] | None = None) -> DataFrame:
+    """The cell table of workbooks and ZIP archives given as rows (``path``, ``content``)."""
+    return files.select("path", "content").mapInArrow(_decoder(keywords), CELL_SCHEMA)
+
+
+def keyword_tag(path: str, tags: dict[str, str]) -> Column:
+    """The tag of the first of the keywords, in the order of ``tags``, that ``path`` contains; case matters; NULL without one."""
+    return F.coalesce(*(F.when(F.contains(F.col(path), F.lit(keyword)), F.lit(tag)) for keyword, tag in tags.items()))
+
+
 def read_workbook_cells(spark: SparkSession, path: str, keywords: list[str] | None = None,
                         glob: str | None = None) -> DataFrame:
     """Decode every workbook (``.xlsx``) and ZIP archive under ``path`` into the cell table.
@@ -157,5 +167,4 @@ def read_workbook_cells(spark: SparkSession, path: str, keywords: list[str] | No
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(path).select("path", "content")
-    return files.mapInArrow(_decoder(keywords), CELL_SCHEMA)
+    return decode_files(reader.load(path), keywords)

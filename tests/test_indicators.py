@@ -155,3 +155,52 @@ def test_revisions_between_saved_responses(spark, tmp_path):
     save("8_2024-05-01.json")
     with pytest.raises(EmptyResponseError, match="8_2024-05-01.json"):
         series.series_revision_history(spark, str(tmp_path))
+
+
+def test_headlines_against_reports(spark):
+    figures = spark.createDataFrame([("S", 2019, 100.0, None), ("S", 2020, 110.04, 18.0), ("S", 2022, 200.0, 20.0)],
+                                    "organisation string, year int, collected_millions double, digital_share_pct double")
+    published = [(1, "S", 2020, "collected_growth_pct", 10.0), (2, "S", 2020, "collected_growth_pct", 10.2), (3, "S", 2022, "collected_growth_pct", 5.0),
+                 (4, "S", 2020, "digital_share_pct", 17.9), (5, "S", 2019, "digital_share_pct", 1.0), (6, "T", 2020, "digital_share_pct", 1.0)]
+    table = spark.createDataFrame([(*r, "made up") for r in published], "benchmark_id long, organisation string, year int, measure string, published_value double, source string")
+    assert rows(indicators.headline_check(figures, table).select("benchmark_id", "passed"), "benchmark_id") == [
+        (1, True), (2, False), (3, False), (4, True), (5, False), (6, False)]
+
+
+def test_a_wrong_balance_is_reported_with_its_key(spark):
+    from tessella.plans.segments import segment_balances
+    cell = lambda segment, **flows: [(2020, segment, "current", flow, v, False) for flow, v in flows.items()]
+    data = cell("books", exports=5.0, imports=3.0, balance=2.0) + cell("film", exports=5.0, imports=3.0, balance=2.5) + cell("art", exports=5.0, imports=3.0, balance=None)
+    got = segment_balances(spark.createDataFrame(data + [(2020, "rest", "current", "exports", 1.0, True)],
+                                                 "year long, segment string, price_basis string, flow string, value double, is_derived boolean"))
+    assert rows(got.select("segment", "gap", "passed"), "segment") == [("art", None, False), ("books", 0.0, True), ("film", 0.5, False)]
+
+
+def test_both_rows_of_a_differing_parent_are_compared(spark):
+    cell = lambda product, value, share: (2020, "001", "0000", "01", product, value, share)
+    data = spark.createDataFrame([cell("CER020", 3.0, 1.0), cell("CER020", 4.0, 1.0), cell("CER021", 3.0, None)], TRADE)
+    got = trade.hierarchy_gaps(data, trade.PRODUCT_TREE, ["year", "economy", "partner", "flow"], "product", "value_usd_millions")
+    assert rows(got.select("parent_value", "gap", "passed"), "parent_value") == [(3.0, 0.0, True), (4.0, 1.0, False)]
+
+
+def test_first_keyword_names_a_workbook(spark):
+    from tessella.plans.registers import WORKBOOK_KINDS
+    from tessella.sources.workbooks import keyword_tag
+    paths = ["x/Tab 2020/Cuadro.xlsx", "Tab 2020.xlsx", "2020.xlsx", "tab.xlsx", None]
+    table = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "i int, path string")
+    assert rows(table.select("i", keyword_tag("path", WORKBOOK_KINDS)), "i") == [(0, "area"), (1, "rank"), (2, "year"), (3, None), (4, None)]
+
+
+def test_a_finished_refresh_reads_no_jobs(spark, tmp_path):
+    from tessella.plans.microdata import refresh_years
+    built = []
+
+    def build(years):
+        built.append(years)
+        return spark.createDataFrame([(y, y * 1.5) for y in years if y != 2021], "year int, value double")
+    outputs = {"one": build, "two": build}
+    assert refresh_years(str(tmp_path), outputs, [2020, 2021]) == [2020, 2021] and len(built) == 2
+    assert refresh_years(str(tmp_path), outputs, [2020, 2021]) == [] and len(built) == 2
+    assert refresh_years(str(tmp_path), outputs, [2020, 2021, 2022]) == [2022]
+    assert refresh_years(str(tmp_path), {"one": lambda years: build([2021])}, [2020], refresh=True) == [2020]
+    assert {r["year"] for r in spark.read.parquet(f"{tmp_path}/one").collect()} == {2022}    # 2020 was replaced by no rows
