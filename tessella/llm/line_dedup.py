@@ -128,8 +128,10 @@ def new_index(spark: SparkSession, shards: int, min_chars: int = MIN_CHARS, mark
 
     Fewer ``mark_bits`` (of 16) make the filters claim more new lines as known, which costs time but never changes a count.
     """
-    return LineIndex(spark.createDataFrame([], "shard int, key binary, doc_id long"), spark.createDataFrame([], f"{_COUNTS}, held_in int"),
-                     spark.createDataFrame([], "shard int, tables array<binary>"), shards, min_chars, mark_bits, True)
+    columns = {"shard": "int", "key": "binary", "doc_id": "long", "n_docs": "long", "last_doc": "long", "held_in": "int", "tables": "array<binary>"}
+    nothing = spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
+    return LineIndex(nothing.select("shard", "key", "doc_id"), nothing.select("shard", "key", "n_docs", "last_doc", "held_in"),
+                     nothing.select("shard", "tables"), shards, min_chars, mark_bits, True)
 
 
 def add_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
