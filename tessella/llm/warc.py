@@ -10,6 +10,8 @@ that really are ones.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ from tessella.session import materialize, scratch_location, table_path
 MARK = "WARC/1.0\r\n"
 _END = "\r\n\r\n"
 RECORDS_PER_FILE = 20_000
+#: Says that a revisit was told by its payload's digest.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _BASE32, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 
@@ -36,8 +40,9 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     Of pages with equal html of at least ``least_bytes`` bytes, the one with the
     largest ``page_id`` becomes a response and the others refer to it; repeated
     rows of that page are all responses. A null html is an empty payload; a null
-    ``page_id`` counts as smallest.
+    ``page_id`` counts as smallest. All records carry the time of this call as their date.
     """
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")).withColumn("digest", payload_digest("html"))
     named = F.struct(F.col("page_id").isNotNull().alias("named"), "page_id")
@@ -50,8 +55,8 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     header = F.concat(
         F.lit(f"{MARK}WARC-Type: "), F.when(again, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "), uri, F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
-        F.when(again, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))).otherwise(""),
+        F.lit(f">\r\nWARC-Date: {now}\r\nWARC-Target-URI: "), uri, F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
+        F.when(again, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(f">\r\nWARC-Profile: {REVISIT_PROFILE}"))).otherwise(""),
         F.lit("\r\nWARC-Payload-Length: "), F.octet_length("html").cast("string"),
         F.lit("\r\nContent-Length: "), length.cast("string"), F.lit(_END))
     (rows.join(repeated, F.col("digest") == F.col("repeated"), "left")
