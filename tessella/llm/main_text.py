@@ -39,12 +39,23 @@ _ASIDE = frozenset("aside button dialog footer form header menu nav select".spli
 _ASIDE_NAMES = frozenset("""ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
     complementary contentinfo cookie cookies dialog disqus footer header menu modal nav navbar navigation newsletter notice popup promo
     promoted related search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that such names are joined with (``ad-slot``, ``comment-list``, ``site_footer``); others change the meaning (``has-sidebar``).
+_ASIDE_PARTS = frozenset("""area bar block bottom box button buttons container form group icons inner item items left links list main
+    outer overlay page panel right section site slot thread top unit wrap wrapper""".split())
+_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)""", re.I)
+_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _TAG_SCORE, _ASIDE_SCORE, _MOST = -0.01, -0.5, 3.0
 
 
+def _names_aside(word: str) -> bool:
+    parts = set(re.split("[-_]+", word)) - {""}
+    return word in _ASIDE_NAMES or bool(parts & _ASIDE_NAMES) and parts <= _ASIDE_NAMES | _ASIDE_PARTS
+
+
 def _is_aside(name: str, rest: str) -> bool:
-    return name not in _CONTENT and (name in _ASIDE or any(
-        word in _ASIDE_NAMES for value in _NAMED.findall(rest) for word in value.strip("\"'").lower().split()))
+    return name not in _CONTENT and (
+        name in _ASIDE or any(_names_aside(word) for value in _NAMED.findall(rest) for word in value.strip("\"'").lower().split())
+        or "hidden" in rest.lower() and bool(_HIDDEN.search(_QUOTED.sub("", rest))))
 
 
 class _Aside:
