@@ -1,12 +1,12 @@
 """Long passages that repeat across documents, from a sparse suffix array.
 
-Only suffixes at content-selected positions are kept: of every 16 neighbouring
-positions the one whose next eight words have the smallest hash. Two documents
-that share a passage select the same places in it, the first within its first 16
-words. The suffixes are sorted by what follows them, so those with the longest
-common text become neighbours; neighbours are compared, and the match is
-extended to the right and to the left. Suffixes that share their beginning with
-another document are then sorted and compared again by what precedes them.
+Only suffixes at content-selected positions are kept: each stretch of 50 words
+selects, among its first 16 positions, the one whose next eight words have the
+smallest hash. Equal stretches select the same place, so documents that share a
+passage have suffixes with the same beginning. The suffixes are sorted, and
+neighbours are compared with all the words around them that selected them. Those
+that agree only in part are sorted once more by every stretch that reaches from
+them to the left and right, so each has a neighbour that shares it.
 """
 
 from __future__ import annotations
@@ -19,121 +19,81 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessella.llm.words import chunks, split_words, window_hashes
+from tessella.llm.words import chunks, mix, split_words, window_hashes
 from tessella.session import materialize, table_path
 
 MIN_WORDS = 50
-STRIDE = 16        # neighbouring positions of which one suffix is kept
+STRIDE = 16        # positions of which a stretch selects one
 _ANCHOR_WORDS = 8
 _NO_ID = np.iinfo(np.int64).min
-_SUFFIX = "doc_id long, at int, key long, context binary"
-_MATCH = "start_word long, end_word long, other_id long"
-
-
-def anchors(hashes: np.ndarray, room: np.ndarray, head: int) -> np.ndarray:
-    """Positions of the kept suffixes that have ``head`` words at least."""
-    grams = window_hashes(hashes, _ANCHOR_WORDS)
-    if len(grams) < STRIDE:
-        return np.empty(0, np.int64)
-    windows = np.flatnonzero(room[:len(grams) - STRIDE + 1] >= STRIDE + _ANCHOR_WORDS - 1)
-    picked = windows + sliding_window_view(grams, STRIDE).argmin(axis=1)[windows]
-    picked = picked[np.concatenate(([True], np.diff(picked) > 0))[:len(picked)]]
-    return picked[room[picked] >= head]
+_SUFFIX = "key long, around long, doc_id long, at int"
+_MET = "shared boolean, other_id long, differs boolean"
 
 
 def _suffixes(batches, min_words: int):
-    head, side = min_words - STRIDE + 1, STRIDE - 1
-    steps = np.arange(side)
+    """One row per selected suffix: the hash of its beginning, and the hashes of all stretches that selected it, from word ``at`` on."""
     for batch in batches:
         for first, part in chunks(batch.column("text")):
             words = split_words(part)
-            room, rows = words.room(), words.rows()
-            at = anchors(words.hashes, room, head)
-            if not len(at):
+            stretches = window_hashes(words.hashes, min_words)
+            starts = np.flatnonzero(words.room()[:len(stretches)] >= min_words)
+            if not len(starts):
                 continue
-            begin, end = words.bounds[rows[at]], words.bounds[rows[at] + 1]
-            # One byte per word: those after the head, then those before the suffix, nearest first; 0 beyond the text.
-            marks = np.concatenate((np.maximum((words.hashes >> np.uint64(56)).astype(np.uint8), 1), np.zeros(1, np.uint8)))
-            right, left = at[:, None] + head + steps, at[:, None] - 1 - steps
-            right[right >= end[:, None]] = len(marks) - 1
-            left[left < begin[:, None]] = len(marks) - 1
-            context = np.hstack((marks[right], marks[left]))
-            offsets = np.arange(len(at) + 1, dtype=np.int32) * (2 * side)
+            grams = window_hashes(words.hashes, _ANCHOR_WORDS)
+            selected = starts + sliding_window_view(grams, STRIDE).argmin(axis=1)[starts]
+            new = np.flatnonzero(np.concatenate(([True], np.diff(selected) > 0)))
+            ends = np.append(new[1:], len(starts))
+            step = np.arange(len(starts)) - np.repeat(new, ends - new)
+            around = np.add.reduceat(mix(stretches[starts] + step.astype(np.uint64)), new)
+            rows = np.searchsorted(words.bounds, starts[new], "right") - 1
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array(first + rows[at])), pa.array((at - begin).astype(np.int32)),
-                pa.array(window_hashes(words.hashes, head)[at].view(np.int64)),
-                pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(context.tobytes())]),
-            ], ["doc_id", "at", "key", "context"])
-
+                pa.array(window_hashes(words.hashes, min_words - STRIDE + 1)[selected[new]].view(np.int64)),
+                pa.array(around.view(np.int64)), batch.column("doc_id").take(pa.array(first + rows)),
+                pa.array((starts[new] - words.bounds[rows]).astype(np.int32)),
+                pa.ListArray.from_arrays(pa.array(np.append(new, len(starts)).astype(np.int32)), pa.array(stretches[starts].view(np.int64))),
+            ], ["key", "around", "doc_id", "at", "stretches"])
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common prefix, row by row; zeros equal nothing."""
-    return np.logical_and.accumulate((a == b) & (a > 0), axis=1).sum(axis=1)
 
+def _neighbours(batches):
+    """Compare sorted rows with the documents next to them, wherever a batch ends.
 
-def _compare(ids, at, keys, context, change, first: int, last: int, min_words: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Matches of suffixes ``first`` to ``last`` with the next one before and after them that another document holds.
-
-    ``change`` has the places where the document or the head changes. Also tells which suffixes share their head with another document.
-    """
-    head, side = min_words - STRIDE + 1, STRIDE - 1
-    n = len(ids)
-    places = np.arange(first, last)
-    run = np.searchsorted(change, places, "right")
-    found, shared = [], np.zeros(n, bool)
-    for other in (np.concatenate(([0], change))[run] - 1, np.concatenate((change, [n]))[run]):
-        inside = (other >= 0) & (other < n)
-        mine, other = places[inside], other[inside]
-        same = keys[mine] == keys[other]
-        mine, other = mine[same], other[same]
-        shared[mine] = True
-        a, b = context[mine], context[other]
-        right, left = _common(a[:, :side], b[:, :side]), _common(a[:, side:], b[:, side:])
-        long = head + right + left >= min_words
-        mine, other = mine[long], other[long]
-        found.append((ids[mine], at[mine] - left[long], at[mine] + head + right[long], ids[other]))
-    return [np.concatenate(x) for x in zip(*found)], np.flatnonzero(shared)
-
-
-def _matches(batches, min_words: int, pass_on: bool):
-    """Stream over sorted suffixes; those of the last document wait for the next one, wherever a batch ends.
-
-    With ``pass_on``, suffixes that share their head with another document are returned too.
+    Adds ``shared`` (a neighbour has the same ``key`` and ``around``), ``other_id`` (that
+    neighbour) and ``differs`` (one of the two nearest has the same ``key`` only), and
+    returns the rows for which one of both holds.
     """
-    def rows(batch):
-        return [np.asarray(batch.column("doc_id").fill_null(_NO_ID)), np.asarray(batch.column("at")),
-                np.asarray(batch.column("key")),
-                np.frombuffer(b"".join(batch.column("context").to_pylist()), np.uint8).reshape(batch.num_rows, -1)]
-
-    def out(ids, **columns):
-        n, kinds = len(ids), {"at": pa.int32(), "key": pa.int64(), "context": pa.binary(),
-                              "start_word": pa.int64(), "end_word": pa.int64(), "other_id": pa.int64()}
-        return pa.RecordBatch.from_arrays([pa.array(ids, mask=ids == _NO_ID),
-                                           *(columns.get(name, pa.nulls(n, kind)) for name, kind in kinds.items())], ["doc_id", *kinds])
-
-    held, done = None, 0  # the first ``done`` have been compared and only serve as neighbours
+    held, done = None, 0  # the first ``done`` documents have been compared and only serve as neighbours
     for batch in chain(batches, [None]):
         if batch is not None:
             if not batch.num_rows:
                 continue
-            new = rows(batch)
-            held = new if held is None else [np.concatenate(x) for x in zip(held, new)]
-            # Repeated rows of a document add nothing.
-            fresh = np.concatenate(([True], np.any([np.diff(x) != 0 for x in held[:3]], axis=0) | (held[3][1:] != held[3][:-1]).any(axis=1)))
-            held = [x[fresh] for x in held]
+            held = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
         elif held is None:
             return
-        change = np.flatnonzero((np.diff(held[0]) != 0) | (np.diff(held[2]) != 0)) + 1
-        upto = len(held[0]) if batch is None else int(change[-1]) if len(change) else 0
-        if upto > done:
-            (ids, start, end, other), shared = _compare(*held, change, done, upto, min_words)
-            yield out(ids, start_word=pa.array(start.astype(np.int64)), end_word=pa.array(end.astype(np.int64)),
-                      other_id=pa.array(other, mask=other == _NO_ID))
-            if pass_on:
-                yield out(held[0][shared], at=pa.array(held[1][shared]), key=pa.array(held[2][shared]),
-                          context=pa.array([x.tobytes() for x in held[3][shared]], pa.binary()))
-        if upto:
-            held, done = [x[upto - 1:] for x in held], 1
+        key, around = np.asarray(held.column("key")), np.asarray(held.column("around"))
+        ids = np.asarray(held.column("doc_id").fill_null(_NO_ID))
+        change = (np.diff(key) != 0) | (np.diff(around) != 0) | (np.diff(ids) != 0)
+        begins = np.concatenate(([0], np.flatnonzero(change) + 1, [len(key)]))
+        upto = len(begins) - (1 if batch is None else 3)
+        if upto <= done:
+            continue
+        at = begins[:-1]
+        near = key[at[1:]] == key[at[:-1]]
+        same = near & (around[at[1:]] == around[at[:-1]])
+        either = lambda pairs: np.append(pairs, False) | np.append(False, pairs)
+        other = np.where(np.append(False, same), np.roll(ids[at], 1), np.roll(ids[at], -1))
+        edge = either(near & ~same)
+        # Two documents at each edge, as the one beyond it may be the same as the first.
+        edge = edge | np.append(same & edge[1:], False) | np.append(False, same & edge[:-1])
+        unit = np.repeat(np.arange(done, upto), np.diff(begins)[done:upto])
+        shared, differs = either(same)[unit], edge[unit]
+        kept = np.flatnonzero(shared | differs)
+        shared, differs, other = shared[kept], differs[kept], other[unit[kept]]
+        rows = held.take(pa.array(begins[done] + kept))
+        yield pa.RecordBatch.from_arrays(
+            [*rows.columns, pa.array(shared), pa.array(other, mask=~shared | (other == _NO_ID)), pa.array(differs)],
+            [*rows.schema.names, "shared", "other_id", "differs"])
+        back = max(upto - 2, 0)
+        held, done = held.slice(begins[back]), upto - back
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -145,16 +105,22 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     regard to A-Z case and white space. Null, empty and shorter texts have no
     passages; text that repeats only inside one document, or in repeated rows
     of it, isn't reported. ``min_words`` must be at least 24.
+
+    Of suffixes that agree in all words around them, those of the two documents at
+    each edge of their run stand for the others in the second sort, so copies
+    aren't sorted twice.
     """
     suffixes = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                .mapInArrow(lambda b: _suffixes(b, min_words), _SUFFIX))
-    first = materialize(suffixes.repartition("key").sortWithinPartitions("key", "context", "doc_id", "at")
-                        .mapInArrow(lambda b: _matches(b, min_words, True), f"{_SUFFIX}, {_MATCH}"), "passage-matches")
-    before = F.substring("context", STRIDE, STRIDE - 1)
-    second = (first.where("context is not null").select("doc_id", "at", "key", "context")
-              .repartition("key").sortWithinPartitions("key", before, "context", "doc_id", "at")
-              .mapInArrow(lambda b: _matches(b, min_words, False), f"{_SUFFIX}, {_MATCH}"))
-    matches = first.where("context is null").union(second).select("doc_id", "start_word", "end_word", "other_id")
+                .mapInArrow(lambda b: _suffixes(b, min_words), f"{_SUFFIX}, stretches array<long>"))
+    first = materialize(suffixes.repartition("key").sortWithinPartitions("key", "around", "doc_id", "at")
+                        .mapInArrow(_neighbours, f"{_SUFFIX}, stretches array<long>, {_MET}"), "passage-suffixes")
+    second = (first.where("differs").select("key", "doc_id", "at", F.posexplode("stretches").alias("step", "around"))
+              .select("key", "around", "doc_id", (F.col("at") + F.col("step")).alias("at"))
+              .repartition("key", "around").sortWithinPartitions("key", "around", "doc_id", "at")
+              .mapInArrow(_neighbours, f"{_SUFFIX}, {_MET}"))
+    span = lambda rows, more: rows.where("shared").select(
+        "doc_id", F.col("at").cast("long").alias("start_word"), (F.col("at") + more + min_words).cast("long").alias("end_word"), "other_id")
+    matches = span(first, F.size("stretches") - 1).union(span(second, F.lit(0)))
     spans = matches.groupBy("doc_id", "start_word").agg(
         F.max("end_word").alias("end_word"), F.min("other_id").alias("other_id"))
     order = Window.partitionBy("doc_id").orderBy("start_word")
