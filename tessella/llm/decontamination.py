@@ -52,8 +52,8 @@ def _benchmark(batches, masks):
                                           pa.array(places, many)], ["item_id", "words", "keys", "places"])
 
 
-def _regions(batches, masks, packed):
-    """Stretches of documents with seeds that the filter lets pass."""
+def _regions(batches, masks, packed, reach):
+    """Stretches of documents with seeds that the filter lets pass, at most ``reach`` words from one to the next."""
     span = max(map(len, masks))
     for batch in batches:
         out = [[], [], [], [], []]
@@ -69,7 +69,7 @@ def _regions(batches, masks, packed):
             order = np.argsort(at, kind="stable")
             at, hashes = at[order], hashes[order]
             rows = np.searchsorted(words.bounds, at, "right") - 1
-            cuts = np.flatnonzero((np.diff(at) > span) | (np.diff(rows) > 0)) + 1
+            cuts = np.flatnonzero((np.diff(at) > reach) | (np.diff(rows) > 0)) + 1
             for group in np.split(np.arange(len(at)), cuts) if len(at) else ():
                 row = rows[group[0]]
                 a = max(words.bounds[row], at[group[0]] - 2 * span)
@@ -125,8 +125,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     keys = items.select(F.explode("keys").alias("k"))
     packed = docs.sparkSession.sparkContext.broadcast(hash_filter(keys, "k", F.shiftrightunsigned("k", FILTER_BITS)))
 
+    # An overlap may have a fifth of its words replaced in one go, so seeds that far apart belong to one region.
+    longest = items.agg(F.max(F.size("words"))).first()[0] or 0
+    reach = longest // (_MISMATCH + 1) + max(map(len, masks))
+
     regions = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                          .mapInArrow(lambda b: _regions(b, masks, packed),
+                          .mapInArrow(lambda b: _regions(b, masks, packed, reach),
                                       "doc_id long, start long, words array<long>, keys array<long>, places array<long>")
                           .withColumn("region", F.monotonically_increasing_id()), "benchmark-regions")
     seeds = lambda table, name: table.select(name, F.explode(F.arrays_zip("keys", "places")).alias("s")).select(

@@ -27,3 +27,12 @@ def test_short_benchmark_items_with_replaced_words(spark):
                                spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
     assert {r["doc_id"] for r in found} == set(range(len(places)))
     assert next((r["start_word"], r["end_word"], r["n_equal"]) for r in found if r["doc_id"] == 0) == (30, 45, 15)
+
+
+def test_overlap_goes_on_after_a_long_replaced_stretch(spark):
+    from tessella.llm.decontamination import benchmark_overlaps
+    item = [f"w{i}" for i in range(224)]
+    quoted = ["before"] * 30 + item[:100] + ["other"] * 24 + item[124:] + ["after"] * 30
+    found = benchmark_overlaps(spark.createDataFrame([(1, " ".join(quoted)), (2, None), (3, " ".join(item[:11]))], "doc_id long, text string"),
+                               spark.createDataFrame([(7, " ".join(item)), (8, None)], "item_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, 7, 30, 254, 200)]
