@@ -21,7 +21,7 @@ from tessella.session import table_path
 FEATURE_BITS = 18
 TRAINING_DOCS = 4_000   # labelled texts that the model is fitted on, half of them toxic if there are enough
 _SCORED_BYTES = 1 << 20
-_EPOCHS, _BATCH, _RATE, _SHRINK = 80, 64, 0.2, 1e-4
+_EPOCHS, _BATCH, _RATE, _SHRINK = 80, 64, 0.2, 1e-3
 _LEAST_TEXTS, _LEAST_SPREADS = 5, 3
 
 
