@@ -8,7 +8,7 @@ all languages with one search per character; larger ones stay where they are,
 and the sequences of the texts are joined with them. Both ways give the same
 scores. The language with the lowest cross-entropy per character wins; a text that
 even that model explains worse than a plain letter-frequency model, by a margin
-calibrated on labelled text, is rejected.
+calibrated on all labelled text, is rejected.
 """
 
 from __future__ import annotations
@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 
 from tessella.llm.characters import ORDER, sequences
 from tessella.llm.words import chunks
-from tessella.session import materialize, table_path
+from tessella.session import intermediates, materialize, table_path
 
 #: Models above this size aren't sent to the workers.
 HELD_BYTES = 128 << 20
-CALIBRATION_DOCS = 2_000
 UNDETERMINED = "und"
 _SCORED_BYTES = 1 << 20
 _SCORED_GRAMS = 1 << 16   # scored at once, however long a text is; bounds the temporary arrays
@@ -151,11 +150,11 @@ def _array(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], rows.column("v").combine_chunks().flatten().to_numpy().reshape(len(keys), -1)[order]
 
 
-def fit_language_models(docs: DataFrame, calibration_docs: int = CALIBRATION_DOCS, held_bytes: int = HELD_BYTES) -> LanguageModels:
+def fit_language_models(docs: DataFrame, held_bytes: int = HELD_BYTES) -> LanguageModels:
     """Count models on all rows of ``docs`` (``text``, ``lang``) with both columns filled.
 
-    ``calibration_docs`` is about how many of them set the rejection margin. Models of up to
-    ``held_bytes`` are sent to the workers.
+    The same rows, all scored, set the rejection margin. Models of up to ``held_bytes``
+    are sent to the workers.
     """
     labelled = docs.where("text is not null and lang is not null").select(
         F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
@@ -197,10 +196,10 @@ def fit_language_models(docs: DataFrame, calibration_docs: int = CALIBRATION_DOC
     size = sum(t.count() for t in probable + backoff) * (8 + 4 * len(languages))
     held = HeldModels(languages, [_array(t) for t in probable], [_array(t) for t in backoff], unseen) if size <= held_bytes else None
     models = LanguageModels(languages, probable, backoff, [float(v) for v in unseen], held)
-    share = min(1.0, calibration_docs / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("text")
-    gain = identify_languages(sample, models).select("language.gain").where("not isnan(gain)")
-    return replace(models, margin=min(0.0, gain.agg(F.percentile_approx("gain", 0.001, 10_000)).first()[0] or 0.0))
+    with intermediates(docs.sparkSession):
+        gain = identify_languages(labelled.select("text"), models).select("language.gain").where("not isnan(gain)")
+        lowest = gain.agg(F.percentile_approx("gain", 0.001, 10_000)).first()[0]
+    return replace(models, margin=min(0.0, lowest or 0.0))
 
 
 def _sequence_counts(batches):

@@ -47,3 +47,11 @@ def test_empty_tables(spark, tables):
     nothing = fit_language_models(learnt.limit(0))
     assert {(r["name"], r["accepted"]) for r in verdicts(asked, nothing).values()} == {("und", False)}
     assert verdicts(asked.limit(0), fit_language_models(learnt, held_bytes=0)) == {}
+
+
+def test_every_labelled_text_sets_the_margin(spark):
+    """One text in 500 begins unlike the others, which is enough to lower the margin."""
+    learnt = spark.createDataFrame([("a" + text("aa", i, 2), "aa") for i in range(5_988)] + [("g", "aa")] * 12, "text string, lang string")
+    models = fit_language_models(learnt)
+    gains = sorted(r[0] for r in identify_languages(learnt, models).select("language.gain").collect())
+    assert models.margin == pytest.approx(gains[5]) and models.margin < 0
