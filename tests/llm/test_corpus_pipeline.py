@@ -13,3 +13,12 @@ def test_only_the_judged_document_goes(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.createDataFrame([(1, text("c", 20)), (2, text("d", 20))], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
     assert {r["text"] for r in drop_benchmark_leaks(spark, left, root).collect()} == {text("a"), text("b"), text("e"), None}
+
+
+def test_language_stage_keeps_rare_texts_of_a_labelled_language(spark):
+    from corpus_pipeline import keep_languages
+    word = lambda i: "a" + "".join("abcdefghij"[int(d)] for d in str(i * 7919 + 10_000))
+    docs = spark.createDataFrame([(i, word(i), "aa") for i in range(5_988)] + [(-i, "g", "aa") for i in range(1, 13)] + [(None, "12 ..", None)],
+                                 "doc_id long, text string, lang string")
+    left = keep_languages(spark, docs, "")
+    assert left.count() == 6_000 and left.where("text = 'g'").count() == 12
