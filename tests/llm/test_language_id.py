@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tessella.llm.language_id import fit_language_models, identify_languages
+from tessella.llm.language_id import _margin, fit_language_models, identify_languages
 
 ALPHABETS = {"aa": "abcdefghij", "bb": "fghijklmno", "cc": "".join(map(chr, range(0x4E00, 0x4F00)))}
 
@@ -55,3 +55,18 @@ def test_every_labelled_text_sets_the_margin(spark):
     models = fit_language_models(learnt)
     gains = sorted(r[0] for r in identify_languages(learnt, models).select("language.gain").collect())
     assert models.margin == pytest.approx(gains[5]) and models.margin < 0
+
+
+@pytest.mark.parametrize("coalesced", ["true", "false"])
+def test_the_margin_has_the_exact_rank(spark, coalesced):
+    """Repeated gains count each; many slices give the same as one."""
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
+    try:
+        for n, rank in ((1, 1), (1_000, 1), (1_001, 2), (60_001, 61)):
+            gains = [float(i // 7 - n) for i in range(n)]
+            assert _margin(spark.range(n).select((F.floor(F.col("id") / 7) - n).cast("double").alias("gain"))) == gains[rank - 1]
+        assert _margin(spark.range(0).select(F.col("id").cast("double").alias("gain"))) == 0.0
+        assert _margin(spark.range(5).select(F.col("id").cast("double").alias("gain"))) == 0.0
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
