@@ -32,50 +32,77 @@ def group_shares(df: DataFrame, keys: list[str], shares: dict[str, tuple],
     return df.groupBy(*keys).agg(*aggs)
 
 
+def _middle_ranges(values: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """For each group and measure, the range that holds its middle values, as ``_in_<measure>``.
+
+    The struct has the range's ends and the ranks of the lower and upper middle value
+    counted from its start. Values are counted in buckets that widen with their size, about
+    an eighth of it; there are a few thousand at most, whatever the data.
+    """
+    groups, v = [*keys, "_m"], F.col("_v")
+    stacked = values.select(*keys, F.inline(F.array(*[F.struct(F.lit(i).alias("_m"), F.col(m).alias("_v")) for i, m in enumerate(measures)])))
+    buckets = stacked.where(v.isNotNull()).groupBy(*groups, F.rint(F.signum(v) * F.log1p(F.abs(v)) * 8).alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_from"), F.max("_v").alias("_to"))
+    group = Window.partitionBy(*groups)
+    n, upto = F.sum("_c").over(group), F.sum("_c").over(group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
+    k1, k2, before = F.floor((n + 1) / 2), F.floor(n / 2) + 1, upto - F.col("_c")
+    middle = buckets.select(*groups, "_from", "_to", k1.alias("_k1"), k2.alias("_k2"), before.alias("_before"), upto.alias("_upto")).where(
+        "_before < _k2 and _k1 <= _upto")
+
+    def located(i: int):
+        of = lambda aggregate, c: aggregate(F.when(F.col("_m") == i, F.col(c)))
+        start = of(F.min, "_before")
+        return F.struct(of(F.min, "_from").alias("_from"), of(F.max, "_to").alias("_to"),
+                        (of(F.min, "_k1") - start).alias("_k1"), (of(F.min, "_k2") - start).alias("_k2"))
+
+    return middle.groupBy(*keys).agg(*[located(i).alias(f"_in_{m}") for i, m in enumerate(measures)])
+
+
 def ranked_medians(df: DataFrame, keys: list[str], column: str | dict[str, str], name: str | None = None) -> DataFrame:
     """Exact medians per group by distributed rank selection.
 
     ``column`` is one column (named ``name`` in the result) or a dict
-    ``{name: column}``; several columns are unpivoted into one value
-    histogram ``(keys, measure, value) -> count``, so one pass over ``df``
-    serves all of them. The histogram is combined map-side, then
+    ``{name: column}``. ``df`` is read twice. The first pass counts values in
+    coarse buckets, which shows the narrow range where each group's middle
+    values lie. The second takes only the values in that range into the
+    histogram ``(keys, measure, value) -> count``, so most values are never
+    shuffled. The histogram is combined map-side, then
     range-partitioned on ``(keys, measure, value)`` so a large group spans
-    many tasks. Running counts are taken inside each task's slice, offset by
+    many tasks, even if all its values fall into one bucket. Running counts are taken inside each task's slice, offset by
     the counts of earlier slices (a tiny per-slice table), and the one or two
     middle values are picked. No task ever holds a whole group. NULLs are
     ignored; an even count averages the middle two like ``median``; a group
     without values gets no row (or NULL when other measures have values).
     """
     columns = column if isinstance(column, dict) else {name: column}
-    measures = F.array(*[F.struct(F.lit(n).alias("_m"), F.col(c).cast("double").alias("_v"))
-                         for n, c in columns.items()])
-    stacked = df.select(*keys, F.inline(measures)).where(F.col("_v").isNotNull())
+    values = df.select(*keys, *[F.col(c).cast("double").alias(f"_v_{n}") for n, c in columns.items()])
+    measures = [f"_v_{n}" for n in columns]
+    # Stored, so that its size is known and the values are only shuffled to it if there are very many groups.
+    middle = materialize(_middle_ranges(values, keys, measures), "median_ranges")
+    near = F.array(*[F.when(F.col(m).between(F.col(f"_in_{m}._from"), F.col(f"_in_{m}._to")), F.struct(
+        F.lit(i).alias("_m"), F.col(m).alias("_v"), F.col(f"_in_{m}._k1"), F.col(f"_in_{m}._k2"))) for i, m in enumerate(measures)])
+    stacked = null_safe_join(values, middle, keys, "inner").select(*keys, F.inline(near)).where(F.col("_v").isNotNull())
     groups = [*keys, "_m"]
-    hist = stacked.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    hist = stacked.groupBy(*groups, "_k1", "_k2", "_v").agg(F.count(F.lit(1)).alias("_c"))
     # Stored once: the running counts and the slice totals below must see the same slices.
     ranged = materialize(hist.repartitionByRange(*groups, "_v").withColumn("_pid", F.spark_partition_id()),
                          "median_histogram")
     in_slice = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_run", F.sum("_c").over(in_slice))
     slices = local.groupBy("_pid", *groups).agg(F.sum("_c").alias("_slice"))
-    by_group = Window.partitionBy(*groups)
-    earlier = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("_pid", *groups,
-                            F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_before"),
-                            F.sum("_slice").over(by_group).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("_pid", *groups, F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_before"))
     joined = null_safe_join(local, offsets, ["_pid", *groups], "inner")
     cum = F.col("_before") + F.col("_run")
     prev = cum - F.col("_c")
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
     picked = joined.select(*groups,
-                           F.when((prev < k1) & (k1 <= cum), F.col("_v")).alias("_lo"),
-                           F.when((prev < k2) & (k2 <= cum), F.col("_v")).alias("_hi"))
+                           F.when((prev < F.col("_k1")) & (F.col("_k1") <= cum), F.col("_v")).alias("_lo"),
+                           F.when((prev < F.col("_k2")) & (F.col("_k2") <= cum), F.col("_v")).alias("_hi"))
     picked = picked.where(F.col("_lo").isNotNull() | F.col("_hi").isNotNull())
     lo, hi = F.max("_lo"), F.max("_hi")
     per_measure = picked.groupBy(*groups).agg((lo + (hi - lo) * 0.5).alias("_median"))
     return per_measure.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_m") == n, F.col("_median"))).alias(n) for n in columns])
+        *[F.max(F.when(F.col("_m") == i, F.col("_median"))).alias(n) for i, n in enumerate(columns)])
 
 
 def group_medians(df: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:

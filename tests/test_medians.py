@@ -1,8 +1,12 @@
 """Exact medians: the distributed selection path against the in-memory aggregate."""
 
+import math
+
 from pyspark.sql import functions as F
 
+from tessella.operators import aggregates
 from tessella.operators.aggregates import group_medians, ranked_medians
+from tessella.session import materialize
 
 
 def test_ranked_equals_in_memory(spark):
@@ -64,3 +68,27 @@ def test_groups_without_exchange_reuse(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert got == {"a": 4.0, "b": 2.5, None: 2.0}
+
+
+def test_values_far_from_the_middle_are_left_out_early(spark, monkeypatch):
+    """The stored tables hold a small part of the 20,000 different values, and both middle ones."""
+    stored = []
+    monkeypatch.setattr(aggregates, "materialize", lambda df, name: stored.append(materialize(df, name)) or stored[-1])
+    df = spark.range(20_000).select((F.col("id") % 2).alias("k"), F.exp(F.col("id") / 2_000).alias("v"), (-F.col("id")).alias("w"))
+    got = {r["k"]: (r["v"], r["w"]) for r in ranked_medians(df, ["k"], {"v": "v", "w": "w"}).collect()}
+    exact = df.groupBy("k").agg(F.median("v"), F.median("w")).collect()
+    assert got == {k: (v, w) for k, v, w in exact}
+    assert sum(table.count() for table in stored) < 5_000
+
+
+def test_odd_values_keep_their_order(spark):
+    """Infinite, undefined, tiny, repeated and crowded values; a middle pair far apart; groups and columns without values."""
+    inf, nan = float("inf"), float("nan")
+    groups = {"ends": [-inf, -1e300, -5.0, 1e-300, 7.0], "apart": [-1e9, -3.0, 1e6, inf], "nan": [1.0, nan, nan], "half": [1.0, 2.0, nan, nan],
+              "zeros": [-0.0, 0.0, 0.0, 3.0], "crowded": [1e6 + i / 64 for i in range(501)], None: [4.0, None, 6.0], "none": [None]}
+    df = spark.createDataFrame([(k, v, None) for k, vs in groups.items() for v in vs], "k string, v double, w double").repartition(5)
+    got = {r["k"]: (r["mv"], r["mw"]) for r in ranked_medians(df, ["k"], {"mv": "v", "mw": "w"}).collect()}
+    assert {k for k, (v, _) in got.items() if math.isnan(v)} == {"nan", "half"} and {w for _, w in got.values()} == {None}
+    assert {k: v for k, (v, _) in got.items() if not math.isnan(v)} == {
+        "ends": -5.0, "apart": (1e6 - 3) / 2, "zeros": 0.0, "crowded": 1e6 + 250 / 64, None: 5.0}
+    assert ranked_medians(df.limit(0), ["k"], "v", "m").collect() == []
