Exact medians: running counts without a join (cultural_pay_gaps)

Symptom: cultural_pay_gaps shuffles the values near its medians once more than it has to.
Evidence: The histogram of 480,000 values was shuffled for the running counts and again, in 6 MB, to join it with one small count per slice.
Fix: The count of the earlier slices is now a row at the start of each slice, so the running count includes it and the join is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 684 -> 285 s, shuffle 2.81 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.65 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 906 -> 138 MB; at 6 GB of input CPU 3541 -> 761 s, shuffle 6.14 -> 0.15 GB, spill 3.60 -> 0.00 GB, read 2.31 -> 3.44 GB, longest task 51 -> 8 s, peak JVM execution memory of a task 1040 -> 138 MB; with hot keys, at 1 GB of input CPU 762 -> 268 s, shuffle 2.81 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.65 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 906 -> 138 MB.

@@ -68,7 +68,7 @@ def ranked_medians(df: DataFrame, keys: list[str], column: str | dict[str, str],
     histogram ``(keys, measure, value) -> count``, so most values are never
     shuffled. The histogram is combined map-side, then
     range-partitioned on ``(keys, measure, value)`` so a large group spans
-    many tasks, even if all its values fall into one bucket. Running counts are taken inside each task's slice, offset by
+    many tasks, even if all its values fall into one bucket. Running counts are taken inside each task's slice and start from
     the counts of earlier slices (a tiny per-slice table), and the one or two
     middle values are picked. No task ever holds a whole group. NULLs are
     ignored; an even count averages the middle two like ``median``; a group
@@ -87,17 +87,16 @@ def ranked_medians(df: DataFrame, keys: list[str], column: str | dict[str, str],
     # Stored once: the running counts and the slice totals below must see the same slices.
     ranged = materialize(hist.repartitionByRange(*groups, "_v").withColumn("_pid", F.spark_partition_id()),
                          "median_histogram")
-    in_slice = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_run", F.sum("_c").over(in_slice))
-    slices = local.groupBy("_pid", *groups).agg(F.sum("_c").alias("_slice"))
+    slices = ranged.groupBy("_pid", *groups).agg(F.sum("_c").alias("_c"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("_pid", *groups, F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_before"))
-    joined = null_safe_join(local, offsets, ["_pid", *groups], "inner")
-    cum = F.col("_before") + F.col("_run")
-    prev = cum - F.col("_c")
-    picked = joined.select(*groups,
-                           F.when((prev < F.col("_k1")) & (F.col("_k1") <= cum), F.col("_v")).alias("_lo"),
-                           F.when((prev < F.col("_k2")) & (F.col("_k2") <= cum), F.col("_v")).alias("_hi"))
+    # The count of the earlier slices comes first in a slice, as a row without a value, so no join has to bring it there.
+    before = slices.withColumn("_c", F.sum("_c").over(earlier)).where(F.col("_c").isNotNull())
+    in_slice = Window.partitionBy("_pid", *groups).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    counted = ranged.unionByName(before, allowMissingColumns=True).withColumn("_cum", F.sum("_c").over(in_slice))
+    cum, prev = F.col("_cum"), F.col("_cum") - F.col("_c")
+    picked = counted.where(F.col("_v").isNotNull()).select(
+        *groups, F.when((prev < F.col("_k1")) & (F.col("_k1") <= cum), F.col("_v")).alias("_lo"),
+        F.when((prev < F.col("_k2")) & (F.col("_k2") <= cum), F.col("_v")).alias("_hi"))
     picked = picked.where(F.col("_lo").isNotNull() | F.col("_hi").isNotNull())
     lo, hi = F.max("_lo"), F.max("_hi")
     per_measure = picked.groupBy(*groups).agg((lo + (hi - lo) * 0.5).alias("_median"))

@@ -92,3 +92,18 @@ def test_odd_values_keep_their_order(spark):
     assert {k: v for k, (v, _) in got.items() if not math.isnan(v)} == {
         "ends": -5.0, "apart": (1e6 - 3) / 2, "zeros": 0.0, "crowded": 1e6 + 250 / 64, None: 5.0}
     assert ranked_medians(df.limit(0), ["k"], "v", "m").collect() == []
+
+
+def test_groups_that_span_many_slices(spark):
+    """Medians in any slice, with repeated rows, a NULL key and a column without values in one group; the values are joined with nothing at the end."""
+    df = spark.range(6_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("k"), (1e6 + F.col("id") / 64).alias("v"),
+                                   F.when(F.col("id") % 3 != 1, F.floor(F.col("id") / 50).cast("double")).alias("w"))
+    df = df.union(df.where("v < 1000040"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        medians = ranked_medians(df, ["k"], {"mv": "v", "mw": "w"})
+        got = {r["k"]: (r["mv"], r["mw"]) for r in medians.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {k: (v, w) for k, v, w in df.groupBy("k").agg(F.median("v"), F.median("w")).collect()}
+    assert "Join" not in medians._jdf.queryExecution().optimizedPlan().toString()
