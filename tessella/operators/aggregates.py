Exact medians: a narrower range around the middle (pay_medians_by_state)

Symptom: pay_medians_by_state shuffles far more than its result needs: 26 MB for 280 rows of medians.
Evidence: The buckets that show where a median lies were an eighth of a value wide, so 350,000 values close to it were shuffled three times.
Fix: Buckets are now a thirtieth wide, one row of counts serves all measures, and the smallest and largest value of a bucket are no longer shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 610 -> 194 s, shuffle 2.55 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.73 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 537 -> 103 MB; at 6 GB of input CPU 2277 -> 565 s, shuffle 12.94 -> 0.24 GB, spill 0.50 -> 0.00 GB, read 3.31 -> 4.36 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 906 -> 103 MB; with hot keys, at 1 GB of input CPU 615 -> 202 s, shuffle 2.55 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.73 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 537 -> 103 MB.

@@ -32,30 +32,35 @@ def group_shares(df: DataFrame, keys: list[str], shares: dict[str, tuple],
     return df.groupBy(*keys).agg(*aggs)
 
 
+def _bucket(value: Column) -> Column:
+    """The bucket of a value: buckets follow the order of the values and widen with their size, about a thirtieth of it."""
+    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * 32)
+
+
 def _middle_ranges(values: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """For each group and measure, the range that holds its middle values, as ``_in_<measure>``.
+    """For each group and measure, the buckets that hold its middle values, as ``_in_<measure>``.
 
-    The struct has the range's ends and the ranks of the lower and upper middle value
-    counted from its start. Values are counted in buckets that widen with their size, about
-    an eighth of it; there are a few thousand at most, whatever the data.
+    The struct has the first and last bucket and the ranks of the lower and upper middle
+    value counted from the first one's start. A group has some thousands of buckets at most,
+    whatever the data.
     """
-    groups, v = [*keys, "_m"], F.col("_v")
-    stacked = values.select(*keys, F.inline(F.array(*[F.struct(F.lit(i).alias("_m"), F.col(m).alias("_v")) for i, m in enumerate(measures)])))
-    buckets = stacked.where(v.isNotNull()).groupBy(*groups, F.rint(F.signum(v) * F.log1p(F.abs(v)) * 8).alias("_bucket")).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_from"), F.max("_v").alias("_to"))
-    group = Window.partitionBy(*groups)
-    n, upto = F.sum("_c").over(group), F.sum("_c").over(group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
-    k1, k2, before = F.floor((n + 1) / 2), F.floor(n / 2) + 1, upto - F.col("_c")
-    middle = buckets.select(*groups, "_from", "_to", k1.alias("_k1"), k2.alias("_k2"), before.alias("_before"), upto.alias("_upto")).where(
-        "_before < _k2 and _k1 <= _upto")
+    stacked = values.select(*keys, F.inline(F.array(*[F.struct(F.lit(i).alias("_m"), _bucket(F.col(m)).alias("_bucket")) for i, m in enumerate(measures)])))
+    # One row per bucket counts all measures, as their values often fall into the same buckets.
+    buckets = stacked.where(F.col("_bucket").isNotNull()).groupBy(*keys, "_bucket").agg(
+        *[F.count_if(F.col("_m") == i).alias(f"_c{i}") for i in range(len(measures))])
+    ordered = Window.partitionBy(*keys).orderBy("_bucket")
+    frames = {"n": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing), "upto": ordered.rowsBetween(Window.unboundedPreceding, 0)}
+    counted = buckets.select("*", *[F.sum(f"_c{i}").over(w).alias(f"_{name}{i}") for i in range(len(measures)) for name, w in frames.items()])
 
     def located(i: int):
-        of = lambda aggregate, c: aggregate(F.when(F.col("_m") == i, F.col(c)))
-        start = of(F.min, "_before")
-        return F.struct(of(F.min, "_from").alias("_from"), of(F.max, "_to").alias("_to"),
-                        (of(F.min, "_k1") - start).alias("_k1"), (of(F.min, "_k2") - start).alias("_k2"))
+        c, n, upto = F.col(f"_c{i}"), F.col(f"_n{i}"), F.col(f"_upto{i}")
+        k1, k2, before = F.floor((n + 1) / 2), F.floor(n / 2) + 1, upto - c
+        of = lambda aggregate, value: aggregate(F.when((c > 0) & (before < k2) & (k1 <= upto), value))
+        start = of(F.min, before)
+        return F.struct(of(F.min, F.col("_bucket")).alias("_from"), of(F.max, F.col("_bucket")).alias("_to"),
+                        (of(F.min, k1) - start).alias("_k1"), (of(F.min, k2) - start).alias("_k2"))
 
-    return middle.groupBy(*keys).agg(*[located(i).alias(f"_in_{m}") for i, m in enumerate(measures)])
+    return counted.groupBy(*keys).agg(*[located(i).alias(f"_in_{m}") for i, m in enumerate(measures)])
 
 
 def ranked_medians(df: DataFrame, keys: list[str], column: str | dict[str, str], name: str | None = None) -> DataFrame:
@@ -63,7 +68,7 @@ def ranked_medians(df: DataFrame, keys: list[str], column: str | dict[str, str],
 
     ``column`` is one column (named ``name`` in the result) or a dict
     ``{name: column}``. ``df`` is read twice. The first pass counts values in
-    coarse buckets, which shows the narrow range where each group's middle
+    buckets, which shows the narrow range where each group's middle
     values lie. The second takes only the values in that range into the
     histogram ``(keys, measure, value) -> count``, so most values are never
     shuffled. The histogram is combined map-side, then
@@ -79,7 +84,7 @@ def ranked_medians(df: DataFrame, keys: list[str], column: str | dict[str, str],
     measures = [f"_v_{n}" for n in columns]
     # Stored, so that its size is known and the values are only shuffled to it if there are very many groups.
     middle = materialize(_middle_ranges(values, keys, measures), "median_ranges")
-    near = F.array(*[F.when(F.col(m).between(F.col(f"_in_{m}._from"), F.col(f"_in_{m}._to")), F.struct(
+    near = F.array(*[F.when(_bucket(F.col(m)).between(F.col(f"_in_{m}._from"), F.col(f"_in_{m}._to")), F.struct(
         F.lit(i).alias("_m"), F.col(m).alias("_v"), F.col(f"_in_{m}._k1"), F.col(f"_in_{m}._k2"))) for i, m in enumerate(measures)])
     stacked = null_safe_join(values, middle, keys, "inner").select(*keys, F.inline(near)).where(F.col("_v").isNotNull())
     groups = [*keys, "_m"]

@@ -107,3 +107,12 @@ def test_groups_that_span_many_slices(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert got == {k: (v, w) for k, v, w in df.groupBy("k").agg(F.median("v"), F.median("w")).collect()}
     assert "Join" not in medians._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_values_close_to_the_middle_are_stored(spark, monkeypatch):
+    """Of 20,000 different values in a group, the histogram takes those within a few hundredths of the median."""
+    stored = {}
+    monkeypatch.setattr(aggregates, "materialize", lambda df, name: stored.setdefault(name, materialize(df, name)))
+    df = spark.range(20_000).select(F.lit("a").alias("k"), (1_000.5 + F.col("id")).alias("v"), F.lit(None).cast("double").alias("w"))
+    assert [tuple(r) for r in ranked_medians(df, ["k"], {"v": "v", "w": "w"}).collect()] == [("a", 11_000.0, None)]
+    assert stored["median_histogram"].count() < 500
