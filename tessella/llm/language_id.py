Language identification: look up each different sequence once (op10_language_id)

Symptom: op10_language_id spends most of its CPU time on scoring texts in Python.
Evidence: In a profile of the scoring, almost half the time went into searching the models for every character's sequence, though a text repeats most of them.
Fix: The different sequences of a piece of text are found first and looked up once each; their values are then added up text by text.
Effect: at 0.6 GB of input CPU 668 -> 531 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5201 -> 2769 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 62 -> 25 s, peak JVM execution memory of a task 43 -> 43 MB; with hot keys, at 0.6 GB of input CPU 388 -> 295 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 49 -> 49 MB.

@@ -64,11 +64,14 @@ class HeldModels:
         bounds = np.append(starts, len(grams))
         sums = np.zeros((2, len(texts), len(self.languages)))
         for at in range(0, len(grams), _SCORED_GRAMS):
-            piece = grams[at:at + _SCORED_GRAMS]
+            # Texts repeat their sequences a lot, so each different one is looked up once.
+            piece = pa.array(grams[at:at + _SCORED_GRAMS]).dictionary_encode()
+            different, places = piece.dictionary.to_numpy(), piece.indices.to_numpy()
             inside = np.clip(bounds - at, 0, len(piece))
-            for total, values in zip(sums, (self._log2(piece, ORDER), self._log2(piece & _last(1), 1))):
-                upto = np.concatenate((np.zeros((1, len(self.languages))), np.cumsum(values, axis=0, dtype=np.float64)))
-                total += upto[inside[1:]] - upto[inside[:-1]]
+            here = np.flatnonzero(np.diff(inside))
+            for total, values in zip(sums, (self._log2(different, ORDER), self._log2(different & _last(1), 1))):
+                for i, of_language in enumerate(values.T.astype(np.float64)):
+                    total[here, i] += np.add.reduceat(of_language[places], inside[here])
         return _decide(self.languages, *sums, np.diff(bounds), letters)
 
 

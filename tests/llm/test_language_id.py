@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tessella.llm import language_id
 from tessella.llm.language_id import _margin, fit_language_models, identify_languages
 
 ALPHABETS = {"aa": "abcdefghij", "bb": "fghijklmno", "cc": "".join(map(chr, range(0x4E00, 0x4F00)))}
@@ -42,6 +43,19 @@ def test_joined_models_give_the_same_verdicts(tables):
     assert [one[i]["name"] for i in range(60, 63)] == ["und"] * 3 and not one[67]["accepted"]
 
 
+def test_repeated_sequences_are_looked_up_once(tables, monkeypatch):
+    """Null, empty and repeated texts keep their verdicts, also when a text is scored in many pieces."""
+    held = fit_language_models(tables[0]).held
+    looked_up, find = [], language_id._find
+    monkeypatch.setattr(language_id, "_find", lambda keys, grams: looked_up.append(len(grams)) or find(keys, grams))
+    texts = [None, "", "12 ..", text("aa", 1), *[text("bb", 2)] * 200, ""]
+    names, scores, gains = held.predict(texts)
+    assert names == ["und"] * 3 + ["aa"] + ["bb"] * 200 + ["und"] and max(looked_up) < 600
+    monkeypatch.setattr(language_id, "_SCORED_GRAMS", 100)
+    again = held.predict(texts)
+    assert again[0] == names and again[1] == pytest.approx(scores) and again[2] == pytest.approx(gains, abs=1e-9, nan_ok=True)
+
+
 def test_empty_tables(spark, tables):
     learnt, asked = tables
     nothing = fit_language_models(learnt.limit(0))
